@@ -410,3 +410,34 @@ def survey_typed_responses_job(spark, root) -> DataFrame:
 
 def survey_duplicate_responses_job(spark, root) -> DataFrame:
     return survey_duplicate_responses(_responses(spark, root))
+
+
+# Effort from the merged export store.
+
+def _exports_store(spark: SparkSession, root: str, out: str | None) -> DataFrame:
+    """Decode every archive once, merge re-exports and write the store (one
+    folder per survey); the metric reads the written store, so the Python
+    decoding never runs twice."""
+    from tablero.sources.survey_exports import merge_responses, read_export_archives
+    exports = read_table(spark, root, "survey_exports",
+                         ["file_id", "survey", "exported_at", "archive"])
+    path = out or scratch_path(spark, "survey_response_store")
+    merge_responses(read_export_archives(exports)).write.mode("overwrite") \
+        .partitionBy("survey").parquet(path)
+    return spark.read.parquet(path)
+
+
+def survey_response_merge_job(spark, root, out: str | None = None) -> DataFrame:
+    """The merged export store: one row per (survey, ResponseId), newest values."""
+    return _exports_store(spark, root, out)
+
+
+def export_ces_monthly(merged: DataFrame) -> DataFrame:
+    """Effort shares per survey and month over the merged export store."""
+    from tablero.sources.survey_exports import as_landed
+    landed = as_landed(merged.withColumn("ResponseId", F.col("ResponseId")))
+    return ces_trend_all_months(landed)
+
+
+def export_ces_monthly_job(spark, root, out: str | None = None) -> DataFrame:
+    return export_ces_monthly(_exports_store(spark, root, out))

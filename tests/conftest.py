@@ -17,9 +17,10 @@ def data_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "tablero-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tablero-tests-"))
+    extra = {}
+    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
+        extra["spark.checkpoint.dir"] = tempfile.mkdtemp(prefix="tablero-tests-")
+    session = build_session("local[4]", "tablero-tests", shuffle_partitions=8, extra=extra)
     yield session
     session.stop()
 
