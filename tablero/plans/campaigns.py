@@ -285,25 +285,32 @@ def campaign_late_events(events: DataFrame) -> DataFrame:
     return agg.withColumn("pct_tardias", F.col("filas_tardias") * 100.0 / F.col("filas"))
 
 
-# Relative standard deviation of the HyperLogLog++ sketches: 0.5 % keeps a
-# 3 % error bound more than five standard deviations away.
-APPROX_RSD = 0.005
+# log2 of the number of HLL sketch buckets: 2^16 gives a relative standard
+# error near 0.4 %, so a 3 % error bound is several deviations away.  Small
+# groups stay in the sketch's exact list mode.
+SKETCH_LG_K = 16
+
+
+def distinct_estimate(col: Column, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated distinct non-NULL values from a mergeable HLL sketch (the
+    sketch's size is bounded whatever the group's size, and repeated values
+    cannot raise it)."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
 def approx_campaign_reach(campaigns: DataFrame, events: DataFrame,
-                          rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct users per stage and label over all history, from
-    fixed-size mergeable sketches (repeated rows cannot raise them)."""
+                          lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct users per stage and label over all history."""
     labelled = labelled_events(events, campaigns, FUNNEL_TYPES)
     etype, user = F.col("event_type"), F.col("user_id")
     return labelled.groupBy(*LABEL).agg(*[
-        F.approx_count_distinct(F.when(etype.isin(list(t)), user), rsd)
-        .cast("double").alias(f"{s}_est") for s, t in STAGES.items()])
+        distinct_estimate(F.when(etype.isin(list(t)), user), lg_k).alias(f"{s}_est")
+        for s, t in STAGES.items()])
 
 
-def approx_daily_active_users(tracks: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_daily_active_users(tracks: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
     return tracks.groupBy("ds").agg(
-        F.approx_count_distinct(F.col("usr.user_id"), rsd).cast("double").alias("usuarios_est"),
+        distinct_estimate(F.col("usr.user_id"), lg_k).alias("usuarios_est"),
         F.count(F.lit(1)).cast("double").alias("vistas"))
 
 

@@ -113,3 +113,12 @@ def test_open_rate_matrix_columns(spark, root):
     df = cp.open_rate_matrix_job(spark, root)
     assert df.columns[0] == "mes" and len(df.columns) > 1
     assert df.count() == cp.campaign_trend_job(spark, root).select("mes").distinct().count()
+
+
+def test_daily_active_users_within_bound(spark, root):
+    tracks = spark.read.parquet(f"{root}/page_tracks.parquet")
+    exact = {r.ds: (r.u, r.v) for r in tracks.groupBy("ds").agg(
+        F.countDistinct("usr.user_id").alias("u"), F.count(F.lit(1)).alias("v")).collect()}
+    for r in cp.approx_daily_active_users_job(spark, root).collect():
+        u, v = exact[r.ds]
+        assert abs(r.usuarios_est - u) <= 0.03 * max(u, 1) and r.vistas == v
