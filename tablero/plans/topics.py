@@ -270,23 +270,35 @@ def doubt_theme_clusters(responses: DataFrame, period: Period | str, k: int = 6,
     texts = with_folded(doubt_texts(responses, period, specs))
     stop = StopWordsRemover.loadDefaultStopWords("portuguese")
     folded_stop = sorted({w.encode("ascii", "ignore").decode() for w in stop} | set(stop))
-    pipeline = Pipeline(stages=[
+    features = Pipeline(stages=[
         RegexTokenizer(inputCol="_folded", outputCol="_words", pattern="[a-z0-9]+", gaps=False,
                        minTokenLength=3),
         StopWordsRemover(inputCol="_words", outputCol="_kept", stopWords=folded_stop),
         CountVectorizer(inputCol="_kept", outputCol="_tf", vocabSize=1 << 14),
         IDF(inputCol="_tf", outputCol="_tfidf"),
         Normalizer(inputCol="_tfidf", outputCol="_features"),
-        KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=30),
-    ])
-    model = pipeline.fit(texts)
-    vocab = model.stages[2].vocabulary
-    centers = model.stages[-1].clusterCenters()
-    names = [(i, " ".join(vocab[j] for j in c.argsort()[::-1][:terms_per_theme] if c[j] > 0))
+    ]).fit(texts)
+    featured = features.transform(texts)
+    # k-means cannot seed more centres than there are distinct points.
+    distinct_points = featured.select(F.array_sort("_kept")).distinct().limit(k).count()
+    if distinct_points == 0:
+        return responses.sparkSession.createDataFrame(
+            [], "survey string, cluster int, tema string, respuestas bigint, pct_total double")
+    model = KMeans(featuresCol="_features", predictionCol="cluster", k=max(2, distinct_points),
+                   seed=seed, maxIter=30).fit(featured) if distinct_points > 1 else None
+    vocab = features.stages[2].vocabulary
+    if model is None:
+        clustered = featured.withColumn("cluster", F.lit(0))
+        centers = [None]
+    else:
+        clustered = model.transform(featured)
+        centers = model.clusterCenters()
+    names = [(i, "" if c is None else
+              " ".join(vocab[j] for j in c.argsort()[::-1][:terms_per_theme] if c[j] > 0))
              for i, c in enumerate(centers)]
     spark = responses.sparkSession
     name_df = spark.createDataFrame(names, "cluster int, tema string")
-    counts = (model.transform(texts).groupBy("survey", "cluster")
+    counts = (clustered.groupBy("survey", "cluster")
               .agg(F.count(F.lit(1)).alias("respuestas")))
     shared = with_share(counts, "respuestas", "pct_total", by=["survey"], dp=1, half_even=True)
     return shared.join(F.broadcast(name_df), "cluster").select(
