@@ -104,15 +104,6 @@ def converted(opens: DataFrame, visits: DataFrame) -> DataFrame:
     return opens.join(visits.withColumnRenamed("ds", "day"), ["user_id", "day"])
 
 
-def conversion_counts(conv: DataFrame, keys: Sequence[str]) -> DataFrame:
-    section = F.col("section")
-    per_user = conv.groupBy(*keys, "user_id").agg(
-        F.max((section == "costos").cast("int")).alias("c"),
-        F.max((section == "pricing").cast("int")).alias("p"))
-    return per_user.groupBy(*keys).agg(F.sum("c").cast("long").alias("conv_costos"),
-                                       F.sum("p").cast("long").alias("conv_pricing"))
-
-
 def rates(df: DataFrame, with_conversion: bool) -> DataFrame:
     df = df.withColumn("pct_open_rate",
                        ratio_half_up(F.col("abiertos"), F.col("entregados"), 1, scale=100))
@@ -122,13 +113,38 @@ def rates(df: DataFrame, with_conversion: bool) -> DataFrame:
     return df
 
 
-def funnel(events: DataFrame, visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+def funnel(events: DataFrame, visits: DataFrame, keys: Sequence[str],
+           period_keys: Sequence[str] = ()) -> DataFrame:
     """Stage counts, open rate and same-day conversions per group of ``keys``
-    over labelled events (which carry ``ds_dt``) and distinct visits."""
-    stages = stage_counts(events, keys)
-    conv = conversion_counts(converted(open_days(events, keys), visits), keys)
-    joined = stages.join(conv, list(keys), "left").fillna(0, ["conv_costos", "conv_pricing"])
-    return rates(active_groups(joined, STAGE_COLS), with_conversion=True)
+    over labelled events (which carry ``ds_dt``) and distinct visits.
+
+    One pass per table: events collapse to one row per (keys, user) with a
+    flag per stage and the set of days the user opened; visits collapse to
+    one row per user with the sets of days of each section.  The two meet in
+    a single join on ``user_id`` and a conversion is an overlap of day sets.
+    Day sets hold at most one entry per day of the range, whatever the
+    number of events; ``period_keys`` (also present on ``visits``) narrow the
+    visit sets to one period each, e.g. the month."""
+    etype = F.col("event_type")
+    per_user = (events.filter(F.col("user_id").isNotNull())
+                .groupBy(*keys, "user_id")
+                .agg(*[F.max(etype.isin(list(types)).cast("int")).alias(stage)
+                       for stage, types in STAGES.items()],
+                     F.collect_set(F.when(etype == "open", F.col("ds_dt"))).alias("_open_days")))
+    section = F.col("section")
+    visit_days = visits.groupBy("user_id", *period_keys).agg(
+        F.collect_set(F.when(section == "costos", F.col("ds"))).alias("_costos_days"),
+        F.collect_set(F.when(section == "pricing", F.col("ds"))).alias("_pricing_days"))
+    joined = per_user.join(visit_days, ["user_id", *period_keys], "left")
+
+    def hit(days: str) -> Column:
+        return F.coalesce(F.arrays_overlap("_open_days", days), F.lit(False)).cast("int")
+
+    counts = joined.groupBy(*keys).agg(
+        *[F.sum(s).cast("long").alias(s) for s in STAGE_COLS],
+        F.sum(hit("_costos_days")).cast("long").alias("conv_costos"),
+        F.sum(hit("_pricing_days")).cast("long").alias("conv_pricing"))
+    return rates(active_groups(counts, STAGE_COLS), with_conversion=True)
 
 
 FUNNEL_COLUMNS = ["pais", "canal", "campana", "enviados", "entregados", "abiertos",
@@ -159,7 +175,8 @@ def campaign_funnel_monthly(campaigns: DataFrame, events: DataFrame,
     labelled = labelled_events(events, campaigns, FUNNEL_TYPES).withColumn(
         "mes", month_key(F.col("ds_dt")))
     keys = ["mes", *LABEL]
-    return funnel(labelled, section_visits(tracks), keys).select(
+    visits = section_visits(tracks).withColumn("mes", month_key(F.col("ds")))
+    return funnel(labelled, visits, keys, period_keys=["mes"]).select(
         "mes", "campana", "pais", "canal", *FUNNEL_COLUMNS[3:])
 
 
