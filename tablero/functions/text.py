@@ -60,11 +60,13 @@ def _expand_multi(col: Column) -> Column:
     keys = sorted(multi)
     mapping = F.map_from_arrays(F.array(*[F.lit(k) for k in keys]),
                                 F.array(*[F.lit(multi[k]) for k in keys]))
-    char_class = "[" + "".join(f"\\x{{{ord(k):X}}}" for k in keys) + "]"
     chars = F.regexp_extract_all(col, F.lit("(?s)."), 0)
     expanded = F.array_join(
         F.transform(chars, lambda c: F.coalesce(F.try_element_at(mapping, c), c)), "")
-    return F.when(col.rlike(char_class), expanded).otherwise(col)
+    # translate() looks characters up in a hash map, so deleting the expanding
+    # characters and comparing lengths is a linear-time presence test.
+    has_multi = F.length(F.translate(col, "".join(keys), "")) < F.length(col)
+    return F.when(has_multi, expanded).otherwise(col)
 
 
 def ascii_fold(col: Column | str) -> Column:

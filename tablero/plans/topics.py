@@ -21,9 +21,8 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (IDF, CountVectorizer, IndexToString, Normalizer, NGram,
-                                RegexTokenizer, StopWordsRemover, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.feature import (IDF, CountVectorizer, HashingTF, IndexToString, Normalizer,
+                                RegexTokenizer, StopWordsRemover, StringIndexer)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -205,16 +204,18 @@ def doubt_topics_from_replies(replies: DataFrame, period: Period | str) -> DataF
 
 # Labelling with a model trained on hand-labelled examples.
 
-def _features(text_col: str = "text") -> list:
-    """Folded words and word pairs, counted; a fitted pipeline stage list."""
-    return [
-        RegexTokenizer(inputCol="_folded", outputCol="_words", pattern="[a-z0-9]+", gaps=False,
-                       minTokenLength=2),
-        NGram(n=2, inputCol="_words", outputCol="_pairs"),
-        CountVectorizer(inputCol="_words", outputCol="_wv", minDF=1.0),
-        CountVectorizer(inputCol="_pairs", outputCol="_pv", minDF=1.0),
-        VectorAssembler(inputCols=["_wv", "_pv"], outputCol="_features"),
-    ]
+# Size of the hashed feature space of the theme labeller.
+HASHED_FEATURES = 1 << 16
+
+
+def with_tokens(df: DataFrame, text_col: str = "text") -> DataFrame:
+    """Add ``_tokens``: folded words of 2+ characters and adjacent word pairs."""
+    words = F.regexp_extract_all(F.lower(ascii_fold(F.col(text_col))), F.lit("[a-z0-9]{2,}"), 0)
+    with_words = df.withColumn("_words", words)
+    w = F.col("_words")
+    n = F.greatest(F.size(w) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(w, 1, n), F.slice(w, 2, n), lambda a, b: F.concat_ws(" ", a, b))
+    return with_words.withColumn("_tokens", F.concat(w, pairs)).drop("_words")
 
 
 def with_folded(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -222,22 +223,25 @@ def with_folded(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def train_theme_labeller(examples: DataFrame, smoothing: float = 0.5) -> PipelineModel:
-    """Multinomial naive Bayes over folded words and word pairs."""
+    """Multinomial naive Bayes over hashed folded words and word pairs.
+
+    Hashing needs no vocabulary pass, so training reads the examples twice:
+    once for the label index and once for the class-conditional counts."""
+    hashing = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=HASHED_FEATURES)
     indexer = StringIndexer(inputCol="theme", outputCol="_label", handleInvalid="skip")
     model = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                        smoothing=smoothing, modelType="multinomial")
-    fitted = Pipeline(stages=[*_features(), indexer, model]).fit(with_folded(examples))
-    *features, fitted_indexer, fitted_model = fitted.stages
+    fitted = Pipeline(stages=[hashing, indexer, model]).fit(with_tokens(examples))
+    fitted_hashing, fitted_indexer, fitted_model = fitted.stages
     to_theme = IndexToString(inputCol="_pred", outputCol="predicted", labels=fitted_indexer.labels)
     # The label indexer is only needed for training; scoring keeps every row.
-    return PipelineModel(stages=[*features, fitted_model, to_theme])
+    return PipelineModel(stages=[fitted_hashing, fitted_model, to_theme])
 
 
 def label_themes(model: PipelineModel, texts: DataFrame) -> DataFrame:
     """Add ``predicted`` to every text row (the labeller never drops a row)."""
-    scored = model.transform(with_folded(texts))
-    return scored.drop("_folded", "_words", "_pairs", "_wv", "_pv", "_features",
-                       "rawPrediction", "probability", "_pred")
+    scored = model.transform(with_tokens(texts))
+    return scored.drop("_tokens", "_features", "rawPrediction", "probability", "_pred")
 
 
 def doubt_theme_classifier(examples: DataFrame, holdout_every: int = 5) -> DataFrame:
