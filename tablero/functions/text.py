@@ -44,7 +44,9 @@ def _ascii_residues() -> tuple[dict[str, str], dict[str, str]]:
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
-        if unicodedata.category(ch) == "Cn":
+        # Without a decomposition NFKD leaves the character as it is, and a
+        # non-ASCII character alone leaves no ASCII residue.
+        if not unicodedata.decomposition(ch):
             continue
         residue = "".join(c for c in unicodedata.normalize("NFKD", ch) if ord(c) < 128)
         if len(residue) == 1:

@@ -6,6 +6,7 @@ report period bound.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,38 +147,46 @@ def read_kpi_store(spark: SparkSession, store: str) -> DataFrame:
     return df.withColumn("mes", F.col("mes").cast("string")).select(*KPI_COLUMNS)
 
 
+MONTHLY_CARDS = {
+    "revenue_mom": business.revenue_mom_job,
+    "top_categories": business.top_categories_job,
+    "daily_transactions": business.daily_transactions_job,
+    "nps_monthly": cx.nps_monthly_job,
+    "tickets_by_reason": cx.tickets_by_reason_job,
+    "campaign_funnel": campaigns.campaign_funnel_job,
+    "campaign_trend": campaigns.campaign_trend_job,
+    "ces_monthly_trend": surveys.ces_monthly_trend_job,
+    "response_time_stats": surveys.response_time_stats_job,
+    "awareness_distribution": surveys.awareness_distribution_job,
+    "doubt_volume": topics.doubt_volume_job,
+    "doubt_topics": topics.doubt_topics_job,
+}
+
+
+def write_period_snapshot(df: DataFrame, path: str, period: Period | str) -> None:
+    """Store ``df`` as the ``period=YYYY-MM`` partition of ``path``, replacing
+    that partition only (dynamic partition overwrite, committed atomically)."""
+    p = Period.parse(period)
+    (df.withColumn("period", F.lit(p.key)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(path))
+
+
 def monthly_kpi_report(spark: SparkSession, root: str, period: Period | str,
-                       store: str) -> DataFrame:
+                       store: str, parallelism: int = 4) -> DataFrame:
     """Run every monthly card for ``period`` and store each under
     ``<store>/<card>/period=YYYY-MM``; a rerun replaces only that month.
-    Returns the stored row count of each card."""
+    Cards are independent Spark jobs and are submitted ``parallelism`` at a
+    time.  Returns the stored row count of each card."""
     p = Period.parse(period)
-    cards = {
-        "revenue_mom": business.revenue_mom_job,
-        "top_categories": business.top_categories_job,
-        "daily_transactions": business.daily_transactions_job,
-        "nps_monthly": cx.nps_monthly_job,
-        "tickets_by_reason": cx.tickets_by_reason_job,
-        "campaign_funnel": campaigns.campaign_funnel_job,
-        "campaign_trend": campaigns.campaign_trend_job,
-        "ces_monthly_trend": surveys.ces_monthly_trend_job,
-        "response_time_stats": surveys.response_time_stats_job,
-        "awareness_distribution": surveys.awareness_distribution_job,
-        "doubt_volume": topics.doubt_volume_job,
-        "doubt_topics": topics.doubt_topics_job,
-    }
-    summary = []
-    for card, job in cards.items():
+
+    def run(card: str) -> tuple[str, str, int]:
         path = f"{store.rstrip('/')}/{card}"
-        (job(spark, root, p.key).withColumn("period", F.lit(p.key)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(path))
-        stored = spark.read.parquet(f"{path}/period={p.key}")
-        summary.append(stored.agg(F.count(F.lit(1)).alias("filas"))
-                       .select(F.lit(card).alias("card"), F.lit(p.key).alias("period"), "filas"))
-    out = summary[0]
-    for df in summary[1:]:
-        out = out.unionByName(df)
-    return out
+        write_period_snapshot(MONTHLY_CARDS[card](spark, root, p.key), path, p)
+        return card, p.key, spark.read.parquet(f"{path}/period={p.key}").count()
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(run, MONTHLY_CARDS))
+    return spark.createDataFrame(counts, "card string, period string, filas bigint")
 
 
 # Example SQL over the report tables with the period bound as parameters:

@@ -18,6 +18,7 @@ import json
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
@@ -282,7 +283,9 @@ def doubt_theme_clusters(responses: DataFrame, period: Period | str, k: int = 6,
         IDF(inputCol="_tf", outputCol="_tfidf"),
         Normalizer(inputCol="_tfidf", outputCol="_features"),
     ]).fit(texts)
-    featured = features.transform(texts)
+    # k-means passes over the vectors once per iteration; keep them instead
+    # of recomputing the text pipeline each time.
+    featured = features.transform(texts).persist(StorageLevel.MEMORY_AND_DISK)
     # k-means cannot seed more centres than there are distinct points.
     distinct_points = featured.select(F.array_sort("_kept")).distinct().limit(k).count()
     if distinct_points == 0:
@@ -291,6 +294,7 @@ def doubt_theme_clusters(responses: DataFrame, period: Period | str, k: int = 6,
     model = KMeans(featuresCol="_features", predictionCol="cluster", k=max(2, distinct_points),
                    seed=seed, maxIter=30).fit(featured) if distinct_points > 1 else None
     vocab = features.stages[2].vocabulary
+    featured.unpersist()
     if model is None:
         clustered = featured.withColumn("cluster", F.lit(0))
         centers = [None]
