@@ -51,3 +51,12 @@ def in_days(df: DataFrame, name: str, first: dt.date, last: dt.date) -> Column:
 def ts_in_days(col: Column, first: dt.date, last: dt.date) -> Column:
     """Like ``in_days`` for a computed timestamp_ntz column."""
     return (col >= ntz(first)) & (col < ntz(last + dt.timedelta(days=1)))
+
+
+def month_bounds(year: Column, month: Column) -> Column:
+    """First and last day of a month and of the month before, as a struct of
+    columns, so a table of many periods can be bound in one pass."""
+    start = F.make_date(year, month, F.lit(1))
+    prev = F.add_months(start, -1)
+    return F.struct(start.alias("start_date"), F.last_day(start).alias("end_date"),
+                    prev.alias("prev_start_date"), F.last_day(prev).alias("prev_end_date"))

@@ -50,6 +50,15 @@ PRICING_STEP = "101"
 LABEL = ["campana", "pais", "canal"]
 
 
+DIMENSION_SCHEMA = "campaign_id bigint, nombre string, pais string, canal string"
+
+
+def campaign_dimension(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
+    """The tracked-campaign dimension from literal (id, flow, country,
+    channel) rows, for deployments that keep the list in code or config."""
+    return spark.createDataFrame(list(rows), DIMENSION_SCHEMA)
+
+
 def labelled_events(events: DataFrame, campaigns: DataFrame,
                     types: Sequence[str] | None = None) -> DataFrame:
     """Events of tracked campaigns, labelled campana/pais/canal.

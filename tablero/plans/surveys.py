@@ -12,6 +12,7 @@ them to common roles so every metric runs over all surveys in one pass.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -100,10 +101,26 @@ def valid_responses(df: DataFrame) -> DataFrame:
             .filter(F.col("start_ts").isNotNull()))
 
 
+def start_text_between(first, last) -> Column:
+    """Pushdown-friendly prefilter on the raw ``start_date`` text.
+
+    Only text of the exact shape ``yyyy-MM-dd HH:mm:ss`` is ever valid, and
+    for that shape text order is time order, so a string range on the stored
+    column keeps every valid row of the days [first, last] and lets Parquet
+    skip row groups (the parsed filter still decides)."""
+    nxt = last + dt.timedelta(days=1)
+    col = F.col("start_date")
+    return (col >= F.lit(first.isoformat())) & (col < F.lit(nxt.isoformat()))
+
+
+def responses_between(df: DataFrame, first, last) -> DataFrame:
+    valid = valid_responses(df.filter(start_text_between(first, last)))
+    return valid.filter(ts_in_days(F.col("start_ts"), first, last))
+
+
 def month_responses(df: DataFrame, period: Period | str) -> DataFrame:
     p = Period.parse(period)
-    valid = valid_responses(df)
-    return valid.filter(ts_in_days(F.col("start_ts"), p.start, p.end))
+    return responses_between(df, p.start, p.end)
 
 
 def survey_clean_responses(responses: DataFrame, period: Period | str,
@@ -150,8 +167,7 @@ def ces_monthly_trend(responses: DataFrame, period: Period | str, months: int =
     ``months`` back to the end of the report month.  Unclassified answers are
     left out of the denominator; an absent class is NULL, not 0."""
     p = Period.parse(period)
-    valid = valid_responses(responses).filter(
-        ts_in_days(F.col("start_ts"), p.trailing_start_of_month(months), p.end))
+    valid = responses_between(responses, p.trailing_start_of_month(months), p.end)
     classified = _classified(valid)
     shares = _ces_shares(classified, ["survey", "mes"], with_counts=False)
     label = month_label(F.to_date(F.concat(F.col("mes"), F.lit("-01"))))

@@ -26,7 +26,7 @@ from pyspark.ml.feature import (IDF, CountVectorizer, HashingTF, IndexToString,
                                 RegexTokenizer, StopWordsRemover, StringIndexer)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tablero.functions.dates import in_days
 from tablero.functions.text import ascii_fold, strip_ws
@@ -245,6 +245,22 @@ def label_themes(model: PipelineModel, texts: DataFrame) -> DataFrame:
     return scored.drop("_tokens", "_features", "rawPrediction", "probability", "_pred")
 
 
+def label_with_batch_model(texts: DataFrame, predict, text_col: str = "text",
+                           out: str = "predicted") -> DataFrame:
+    """Label texts with a caller's batch model on the executors.
+
+    ``predict`` takes a pandas Series of texts and returns a Series of themes
+    of the same length; it runs once per Arrow batch (``mapInPandas``), so a
+    model loaded inside it is reused across the batch's rows."""
+    schema = StructType([*texts.schema.fields, StructField(out, StringType())])
+
+    def apply(batches):
+        for batch in batches:
+            batch[out] = list(predict(batch[text_col]))
+            yield batch
+    return texts.mapInPandas(apply, schema)
+
+
 def doubt_theme_classifier(examples: DataFrame, holdout_every: int = 5) -> DataFrame:
     """Train on examples whose id is not a multiple of ``holdout_every`` and
     label the held-out ones."""

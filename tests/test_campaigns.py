@@ -122,3 +122,13 @@ def test_daily_active_users_within_bound(spark, root):
     for r in cp.approx_daily_active_users_job(spark, root).collect():
         u, v = exact[r.ds]
         assert abs(r.usuarios_est - u) <= 0.03 * max(u, 1) and r.vistas == v
+
+
+def test_dimension_from_rows_matches_table(spark, root):
+    table = spark.read.parquet(f"{root}/campaigns.parquet")
+    rows = [tuple(r) for r in table.collect()]
+    dim = cp.campaign_dimension(spark, rows)
+    _, events, tracks = cp._tables(spark, root)
+    a = cp.campaign_funnel(dim, events, tracks, "2026-03").collect()
+    b = cp.campaign_funnel(table, events, tracks, "2026-03").collect()
+    assert sorted(a) == sorted(b)

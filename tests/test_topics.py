@@ -76,3 +76,14 @@ def test_top_n_per_group_matches_plain_window(spark):
     slow = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy("v", "id"))) \
         .filter("rank <= 25")
     assert sorted(fast.collect()) == sorted(slow.collect())
+
+
+def test_batch_model_hook_labels_every_row(spark, root):
+    texts = tp.doubt_texts_job(spark, root, "2026-03")
+
+    def predict(series):
+        return series.str.contains("prazo|receber", case=False).map(
+            {True: "prazos", False: "outros"})
+    labelled = tp.label_with_batch_model(texts, predict)
+    assert labelled.count() == texts.count()
+    assert {r.predicted for r in labelled.collect()} <= {"prazos", "outros"}
