@@ -13,14 +13,17 @@ not read again and state is restored, so nothing is counted twice.
   month ever closed.
 * ``campaign_conversion_stream`` needs opens and visits that may arrive far
   apart; streaming joins cannot feed an aggregation, so each micro-batch
-  appends its new distinct facts to a fact store (idempotently, keyed by the
-  batch id) and the funnel is recomputed from the compact store.
+  appends its new distinct facts to stores split by day or month (and by
+  batch id, so a replay rewrites only its own files), finds the conversions
+  it creates by joining its new opens and visits against the other side for
+  the same days only, and rewrites the funnel of the months it touched.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -155,40 +158,127 @@ def conversion_facts(events: DataFrame, tracks: DataFrame, campaigns: DataFrame)
     return stages.unionByName(opens).unionByName(visits).dropDuplicates(FACT_COLUMNS)
 
 
-def funnel_from_facts(facts: DataFrame) -> DataFrame:
-    """The monthly funnel from the distinct fact store."""
+def funnel_from_facts(stage_facts: DataFrame, conv_facts: DataFrame) -> DataFrame:
+    """The monthly funnel from distinct stage facts (mes, label, user, tag)
+    and distinct conversion facts (mes, label, user, section)."""
     keys = ["mes", *LABEL]
-    kind, tag = F.col("kind"), F.col("tag")
-    stages = facts.filter(kind == "stage").groupBy(*keys).agg(
-        *[F.count_if(tag == s).alias(s) for s in STAGE_COLS])
-    opens = facts.filter(kind == "open").select(*keys, "user_id", "day")
-    visits = facts.filter(kind == "visit").select("user_id", "day", F.col("tag").alias("section"))
-    conv = (opens.join(visits, ["user_id", "day"]).select(*keys, "section", "user_id").distinct()
-            .groupBy(*keys).agg(F.count_if(F.col("section") == "costos").alias("conv_costos"),
-                                F.count_if(F.col("section") == "pricing").alias("conv_pricing")))
+    tag = F.col("tag")
+    stages = stage_facts.groupBy(*keys).agg(*[F.count_if(tag == s).alias(s) for s in STAGE_COLS])
+    conv = conv_facts.groupBy(*keys).agg(
+        F.count_if(F.col("section") == "costos").alias("conv_costos"),
+        F.count_if(F.col("section") == "pricing").alias("conv_pricing"))
     joined = stages.join(conv, keys, "left").fillna(0, ["conv_costos", "conv_pricing"])
     return rates(active_groups(joined, STAGE_COLS), with_conversion=True).select(
         "mes", "campana", "pais", "canal", *STAGE_COLS, "pct_open_rate", "conv_costos",
         "conv_pricing", "pct_conv_seccion")
 
 
-def run_conversion_stream(facts: DataFrame, fact_store: str, result: str, checkpoint: str,
+class ConversionStore:
+    """Fact and result folders of the conversion stream.
+
+    ``stages`` holds distinct stage facts by month, ``opens`` and ``visits``
+    distinct open and visit days by day, ``conversions`` distinct converted
+    (month, label, user, section) facts by month; every folder is also split
+    by the micro-batch that wrote it, so replaying a batch rewrites exactly
+    its own files.  ``result`` holds the funnel by month."""
+
+    def __init__(self, base: str):
+        self.base = base.rstrip("/")
+
+    def path(self, name: str) -> str:
+        return f"{self.base}/{name}"
+
+    def write(self, df: DataFrame, name: str, by: str, batch_id: int) -> None:
+        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(by, "batch_id")
+         .parquet(self.path(name)))
+
+    def read(self, name: str, by: str, values: list, before_batch: int | None = None,
+             schema: str | None = None) -> DataFrame:
+        spark = SparkSession.getActiveSession()
+        if not _is_dir(spark, self.path(name)):
+            return spark.createDataFrame([], schema)
+        df = spark.read.option("basePath", self.path(name)).parquet(self.path(name))
+        df = df.filter(F.col(by).isin(values))
+        if before_batch is not None:
+            df = df.filter(F.col("batch_id") < before_batch)
+        return df.drop("batch_id")
+
+
+OPEN_SCHEMA = "campana string, pais string, canal string, user_id bigint, mes string, day date"
+VISIT_SCHEMA = "user_id bigint, tag string, day date"
+CONV_SCHEMA = ("campana string, pais string, canal string, user_id bigint, section string, "
+               "mes string")
+STAGE_SCHEMA = "campana string, pais string, canal string, user_id bigint, tag string, mes string"
+
+
+def process_conversion_batch(batch: DataFrame, batch_id: int, store: ConversionStore) -> None:
+    """Fold one micro-batch of new distinct facts into the stores.
+
+    New conversions are new opens against all visits of the same days plus
+    all opens of those days against new visits, minus conversions already
+    stored by earlier batches; only the days and months the batch touches
+    are read, and only its months of the result are rewritten."""
+    kind = F.col("kind")
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        days = [r[0] for r in batch.filter(kind != "stage").select("day").distinct().collect()]
+        months = {r[0] for r in batch.filter(kind == "stage").select("mes").distinct().collect()}
+        stages = batch.filter(kind == "stage").select(*LABEL, "user_id", "tag", "mes")
+        opens = batch.filter(kind == "open").select(*LABEL, "user_id", "mes", "day")
+        visits = batch.filter(kind == "visit").select("user_id", "tag", "day")
+        store.write(stages, "stages", "mes", batch_id)
+        store.write(opens, "opens", "day", batch_id)
+        store.write(visits, "visits", "day", batch_id)
+        new_conv = None
+        if days:
+            all_opens = store.read("opens", "day", days, schema=OPEN_SCHEMA)
+            all_visits = store.read("visits", "day", days, schema=VISIT_SCHEMA)
+            pairs = (opens.join(all_visits, ["user_id", "day"])
+                     .unionByName(all_opens.join(visits, ["user_id", "day"])))
+            new_conv = (pairs.select(*LABEL, "user_id", F.col("tag").alias("section"), "mes")
+                        .distinct())
+            conv_months = [r[0] for r in new_conv.select("mes").distinct().collect()]
+            earlier = store.read("conversions", "mes", conv_months, before_batch=batch_id,
+                                 schema=CONV_SCHEMA)
+            new_conv = new_conv.join(earlier, [*LABEL, "user_id", "section", "mes"], "left_anti")
+            months |= set(conv_months)
+        store.write(new_conv if new_conv is not None else
+                    batch.sparkSession.createDataFrame([], CONV_SCHEMA),
+                    "conversions", "mes", batch_id)
+        if months:
+            month_list = sorted(months)
+            result = funnel_from_facts(
+                store.read("stages", "mes", month_list, schema=STAGE_SCHEMA),
+                store.read("conversions", "mes", month_list, schema=CONV_SCHEMA))
+            (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("mes").parquet(store.path("result")))
+    finally:
+        batch.unpersist()
+
+
+def run_conversion_stream(facts: DataFrame, base: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
-    spark = facts.sparkSession
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Replaying a batch rewrites the same folder, so facts never double.
-        batch.write.mode("overwrite").parquet(f"{fact_store}/batch_id={batch_id}")
-        store = spark.read.parquet(fact_store)
-        funnel_from_facts(store.select(*FACT_COLUMNS)).write.mode("overwrite").parquet(result)
-
+    store = ConversionStore(base)
     writer = (facts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-              .foreachBatch(write))
+              .foreachBatch(lambda batch, batch_id: process_conversion_batch(
+                  batch, batch_id, store)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
 
 
+def read_conversion_result(spark: SparkSession, base: str) -> DataFrame:
+    path = ConversionStore(base).path("result")
+    cols = ["mes", "campana", "pais", "canal", *STAGE_COLS, "pct_open_rate", "conv_costos",
+            "conv_pricing", "pct_conv_seccion"]
+    if not _is_dir(spark, path):
+        return spark.createDataFrame([], funnel_from_facts(
+            spark.createDataFrame([], STAGE_SCHEMA), spark.createDataFrame([], CONV_SCHEMA)).schema)
+    return (spark.read.option("basePath", path).parquet(path)
+            .withColumn("mes", F.col("mes").cast("string")).select(*cols))
+
+
 # Jobs: run to the end of the available rows and return the current result.
 
 def _paths(spark: SparkSession, name: str, root: str) -> tuple[str, str]:
@@ -230,11 +320,11 @@ def campaign_conversion_stream_job(spark: SparkSession, root: str,
                                    base: str | None = None) -> DataFrame:
     checkpoint, result = _paths(spark, "campaign_conversion_stream", root) if base is None else (
         f"{base}/checkpoint", f"{base}/result")
-    store = result.rsplit("/", 1)[0] + "/facts"
+    store = result.rsplit("/", 1)[0] + "/store"
     campaigns = read_table(spark, root, "campaigns", ["campaign_id", "nombre", "pais", "canal"])
     events = stream_table(spark, root, "campaign_events",
                           ["campaign_id", "user_id", "event_type", "ds_dt"])
     tracks = stream_table(spark, root, "page_tracks", ["usr", "ds", "path", "event_data"])
     facts = conversion_facts(events, tracks, campaigns)
-    run_conversion_stream(facts, store, result, checkpoint).awaitTermination()
-    return spark.read.parquet(result)
+    run_conversion_stream(facts, store, checkpoint).awaitTermination()
+    return read_conversion_result(spark, store)
