@@ -211,10 +211,11 @@ def response_time_stats(responses: DataFrame, period: Period | str,
 
     The exact median keeps one counter per distinct duration of a survey,
     and durations are bounded to [20 s, 1 h], so its state stays small."""
-    rows = _minutes(month_responses(responses, period))
+    names = survey_names(specs)
+    rows = _minutes(month_responses(responses.filter(F.col("survey").isin(names)), period))
+    # At most one row per configured survey, so broadcasting it is bounded.
     stats = rows.groupBy("survey").agg(F.count(F.lit(1)).alias("_valid"), *_time_stats(["survey"]))
-    spine = responses.sparkSession.createDataFrame([(n,) for n in survey_names(specs)],
-                                                   "survey string")
+    spine = responses.sparkSession.createDataFrame([(n,) for n in names], "survey string")
     joined = spine.join(F.broadcast(stats), "survey", "left")
     return joined.select(
         "survey", "promedio_min", "mediana_min", "min_min", "max_min",

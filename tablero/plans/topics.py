@@ -84,11 +84,12 @@ def doubt_volume(responses: DataFrame, period: Period | str,
                  specs: Sequence[SurveySpec] = SURVEYS) -> DataFrame:
     """Per configured survey: number of doubt texts in the month, the report's
     card when no theme labeller is available."""
-    valid = month_responses(responses, period)
+    names = survey_names(specs)
+    valid = month_responses(responses.filter(F.col("survey").isin(names)), period)
+    # At most one row per configured survey, so broadcasting it is bounded.
     per_survey = valid.select("survey", F.size(_texts_of_row(specs)).alias("k")).groupBy(
         "survey").agg(F.count(F.lit(1)).alias("_rows"), F.sum("k").alias("_texts"))
-    spine = responses.sparkSession.createDataFrame([(n,) for n in survey_names(specs)],
-                                                   "survey string")
+    spine = responses.sparkSession.createDataFrame([(n,) for n in names], "survey string")
     j = spine.join(F.broadcast(per_survey), "survey", "left")
     n = F.coalesce(F.col("_texts"), F.lit(0)).cast("long")
     rows = F.coalesce(F.col("_rows"), F.lit(0))

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job here relies on: UTC so timestamp_ntz casts are stable,
 # AQE for runtime coalescing and skew splitting, Arrow for the few Python paths.
+# On a cluster, also raise spark.sql.shuffle.partitions (AQE coalesces the
+# small ones) so each shuffle partition stays a few hundred MB at most.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +20,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streaming state (distinct users per month) can grow large: keep it in
+    # RocksDB off the JVM heap, checkpointed as changelogs.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

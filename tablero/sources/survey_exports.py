@@ -40,46 +40,84 @@ _META = [StructField("file_id", LongType()), StructField("survey", StringType())
 RECORD_SCHEMA = StructType(_META + [StructField(c, StringType()) for c in EXPORT_COLUMNS])
 
 
-def csv_records(text: str) -> list[dict[str, str]]:
-    """Response records of one export's CSV text, keyed by column name.
+# Records handed back to Spark per Arrow batch while decoding one file.
+RECORDS_PER_BATCH = 20_000
+
+
+def iter_records(lines) -> Iterator[dict[str, str]]:
+    """Response records of one export, keyed by column name, from an
+    iterable of text lines (quoted cells may span lines).
 
     Fewer than four records means no responses; short records are padded
-    with empty cells."""
-    rows = list(csv.reader(io.StringIO(text, newline="")))
-    if len(rows) <= HEADER_RECORDS:
-        return []
-    names = rows[0]
-    out = []
-    for row in rows[HEADER_RECORDS:]:
+    with empty cells.  Records are produced one at a time, so a file of any
+    size is decoded in bounded memory."""
+    reader = csv.reader(lines)
+    names = next(reader, None)
+    if names is None:
+        return
+    for _ in range(HEADER_RECORDS - 1):
+        if next(reader, None) is None:
+            return
+    for row in reader:
         if not row:
             continue
-        padded = row + [""] * (len(names) - len(row))
-        out.append(dict(zip(names, padded)))
-    return out
+        yield dict(zip(names, row + [""] * (len(names) - len(row))))
+
+
+def csv_records(text: str) -> list[dict[str, str]]:
+    """All response records of one export's CSV text."""
+    return list(iter_records(io.StringIO(text, newline="")))
+
+
+def _open_text(payload: bytes, zipped: bool):
+    """A text stream over a file's CSV: the first member of a zip archive, or
+    the bytes themselves; UTF-8 with an optional byte-order mark."""
+    if zipped:
+        zf = zipfile.ZipFile(io.BytesIO(payload))
+        names = zf.namelist()
+        if not names:
+            return io.StringIO("")
+        raw = zf.open(names[0])
+    else:
+        raw = io.BytesIO(payload)
+    return io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
 
 
 def archive_text(payload: bytes) -> str:
     """The first member of a zip archive, decoded as UTF-8 (BOM tolerated)."""
-    with zipfile.ZipFile(io.BytesIO(payload)) as zf:
-        names = zf.namelist()
-        return zf.read(names[0]).decode("utf-8-sig") if names else ""
+    return _open_text(payload, zipped=True).read()
+
+
+def _frames(records: Iterator[dict[str, str]], meta: tuple) -> Iterator[pd.DataFrame]:
+    file_id, survey, exported_at = meta
+    chunk: list[list[str | None]] = []
+    start = 0
+    for record in records:
+        chunk.append([record.get(c) for c in EXPORT_COLUMNS])
+        if len(chunk) == RECORDS_PER_BATCH:
+            yield _frame(chunk, start, meta)
+            start += len(chunk)
+            chunk = []
+    if chunk:
+        yield _frame(chunk, start, meta)
+
+
+def _frame(rows: list, start: int, meta: tuple) -> pd.DataFrame:
+    file_id, survey, exported_at = meta
+    frame = pd.DataFrame.from_records(rows, columns=EXPORT_COLUMNS)
+    frame.insert(0, "record_no", range(start, start + len(rows)))
+    frame.insert(0, "exported_at", exported_at)
+    frame.insert(0, "survey", survey)
+    frame.insert(0, "file_id", file_id)
+    return frame
 
 
 def _decode(batches: Iterator[pd.DataFrame], zipped: bool) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for row in batch.itertuples(index=False):
-            payload = bytes(row.content)
-            text = archive_text(payload) if zipped else payload.decode("utf-8-sig")
-            records = csv_records(text)
-            if not records:
-                continue
-            frame = pd.DataFrame.from_records(
-                [[r.get(c) for c in EXPORT_COLUMNS] for r in records], columns=EXPORT_COLUMNS)
-            frame.insert(0, "record_no", range(len(records)))
-            frame.insert(0, "exported_at", row.exported_at)
-            frame.insert(0, "survey", row.survey)
-            frame.insert(0, "file_id", row.file_id)
-            yield frame
+            with _open_text(bytes(row.content), zipped) as text:
+                yield from _frames(iter_records(text), (row.file_id, row.survey,
+                                                        row.exported_at))
 
 
 def read_export_archives(exports: DataFrame) -> DataFrame:
