@@ -176,10 +176,9 @@ def funnel_from_facts(stage_facts: DataFrame, conv_facts: DataFrame) -> DataFram
 class ConversionStore:
     """Fact and result folders of the conversion stream.
 
-    ``stages`` holds distinct stage facts by month, ``opens`` and ``visits``
-    distinct open and visit days by day, ``conversions`` distinct converted
-    (month, label, user, section) facts by month; every folder is also split
-    by the micro-batch that wrote it, so replaying a batch rewrites exactly
+    ``stages``, ``opens``, ``visits`` and ``conversions`` hold distinct facts
+    split by month (days filter rows inside through Parquet statistics) and
+    by the micro-batch that wrote them, so replaying a batch rewrites exactly
     its own files.  ``result`` holds the funnel by month."""
 
     def __init__(self, base: str):
@@ -188,25 +187,28 @@ class ConversionStore:
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
-    def write(self, df: DataFrame, name: str, by: str, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(by, "batch_id")
+    def write(self, df: DataFrame, name: str, batch_id: int) -> None:
+        # One task per month, so each (month, batch) is written as one file.
+        (df.withColumn("batch_id", F.lit(batch_id)).repartition("mes").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("mes", "batch_id")
          .parquet(self.path(name)))
 
-    def read(self, name: str, by: str, values: list, before_batch: int | None = None,
-             schema: str | None = None) -> DataFrame:
+    def read(self, name: str, months: list, days: list | None = None,
+             before_batch: int | None = None, schema: str | None = None) -> DataFrame:
         spark = SparkSession.getActiveSession()
         if not _is_dir(spark, self.path(name)):
             return spark.createDataFrame([], schema)
         df = spark.read.option("basePath", self.path(name)).parquet(self.path(name))
-        df = df.filter(F.col(by).isin(values))
+        df = df.withColumn("mes", F.col("mes").cast("string")).filter(F.col("mes").isin(months))
+        if days is not None:
+            df = df.filter(F.col("day").isin(days))
         if before_batch is not None:
             df = df.filter(F.col("batch_id") < before_batch)
         return df.drop("batch_id")
 
 
 OPEN_SCHEMA = "campana string, pais string, canal string, user_id bigint, mes string, day date"
-VISIT_SCHEMA = "user_id bigint, tag string, day date"
+VISIT_SCHEMA = "user_id bigint, tag string, day date, mes string"
 CONV_SCHEMA = ("campana string, pais string, canal string, user_id bigint, section string, "
                "mes string")
 STAGE_SCHEMA = "campana string, pais string, canal string, user_id bigint, tag string, mes string"
@@ -222,35 +224,36 @@ def process_conversion_batch(batch: DataFrame, batch_id: int, store: ConversionS
     kind = F.col("kind")
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        days = [r[0] for r in batch.filter(kind != "stage").select("day").distinct().collect()]
-        months = {r[0] for r in batch.filter(kind == "stage").select("mes").distinct().collect()}
+        batch = batch.withColumn("mes", F.coalesce(F.col("mes"), month_key(F.col("day"))))
+        # The days (and months) a batch touches: at most one row per day.
+        touched = [(r[0], r[1]) for r in
+                   batch.select("day", "mes").distinct().collect()]
+        days = sorted({d for d, _ in touched if d is not None})
+        day_months = sorted({m for d, m in touched if d is not None})
+        months = {m for _, m in touched}
         stages = batch.filter(kind == "stage").select(*LABEL, "user_id", "tag", "mes")
         opens = batch.filter(kind == "open").select(*LABEL, "user_id", "mes", "day")
-        visits = batch.filter(kind == "visit").select("user_id", "tag", "day")
-        store.write(stages, "stages", "mes", batch_id)
-        store.write(opens, "opens", "day", batch_id)
-        store.write(visits, "visits", "day", batch_id)
-        new_conv = None
+        visits = batch.filter(kind == "visit").select("user_id", "tag", "day", "mes")
+        store.write(stages, "stages", batch_id)
+        store.write(opens, "opens", batch_id)
+        store.write(visits, "visits", batch_id)
+        new_conv = batch.sparkSession.createDataFrame([], CONV_SCHEMA)
         if days:
-            all_opens = store.read("opens", "day", days, schema=OPEN_SCHEMA)
-            all_visits = store.read("visits", "day", days, schema=VISIT_SCHEMA)
+            all_opens = store.read("opens", day_months, days, schema=OPEN_SCHEMA)
+            all_visits = store.read("visits", day_months, days, schema=VISIT_SCHEMA).drop("mes")
             pairs = (opens.join(all_visits, ["user_id", "day"])
-                     .unionByName(all_opens.join(visits, ["user_id", "day"])))
-            new_conv = (pairs.select(*LABEL, "user_id", F.col("tag").alias("section"), "mes")
-                        .distinct())
-            conv_months = [r[0] for r in new_conv.select("mes").distinct().collect()]
-            earlier = store.read("conversions", "mes", conv_months, before_batch=batch_id,
+                     .unionByName(all_opens.join(visits.drop("mes"), ["user_id", "day"])))
+            found = (pairs.select(*LABEL, "user_id", F.col("tag").alias("section"), "mes")
+                     .distinct())
+            earlier = store.read("conversions", day_months, before_batch=batch_id,
                                  schema=CONV_SCHEMA)
-            new_conv = new_conv.join(earlier, [*LABEL, "user_id", "section", "mes"], "left_anti")
-            months |= set(conv_months)
-        store.write(new_conv if new_conv is not None else
-                    batch.sparkSession.createDataFrame([], CONV_SCHEMA),
-                    "conversions", "mes", batch_id)
+            new_conv = found.join(earlier, [*LABEL, "user_id", "section", "mes"], "left_anti")
+        store.write(new_conv, "conversions", batch_id)
         if months:
             month_list = sorted(months)
             result = funnel_from_facts(
-                store.read("stages", "mes", month_list, schema=STAGE_SCHEMA),
-                store.read("conversions", "mes", month_list, schema=CONV_SCHEMA))
+                store.read("stages", month_list, schema=STAGE_SCHEMA),
+                store.read("conversions", month_list, schema=CONV_SCHEMA))
             (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("mes").parquet(store.path("result")))
     finally:

@@ -1,4 +1,3 @@
-import pytest
 from pyspark.sql import functions as F
 
 from tablero.plans import business, expected_sql, report
