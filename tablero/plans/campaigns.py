@@ -17,6 +17,7 @@ campaign over all its users.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -433,6 +434,7 @@ def approx_daily_active_users_job(spark: SparkSession, root: str) -> DataFrame:
 def funnel_json_export_job(spark: SparkSession, root: str, month: str = DEFAULT_MONTH,
                            out: str | None = None) -> DataFrame:
     """Export the month's funnel; by default into a folder of the shared
-    checkpoint area named for the month."""
-    path = out or stable_path(spark, "funnel_json_export", Period.parse(month).key)
+    checkpoint area named for the source tables and the month."""
+    key = hashlib.sha1(root.encode()).hexdigest()[:16]
+    path = out or stable_path(spark, "funnel_json_export", key, Period.parse(month).key)
     return write_funnel_json(campaign_funnel_job(spark, root, month), path)

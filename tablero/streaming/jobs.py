@@ -218,7 +218,7 @@ def process_conversion_batch(batch: DataFrame, batch_id: int, store: ConversionS
     """Fold one micro-batch of new distinct facts into the stores.
 
     New conversions are new opens against all visits of the same days plus
-    all opens of those days against new visits, minus conversions already
+    earlier opens of those days against new visits, minus conversions already
     stored by earlier batches; only the days and months the batch touches
     are read, and only its months of the result are rewritten."""
     kind = F.col("kind")
@@ -239,10 +239,13 @@ def process_conversion_batch(batch: DataFrame, batch_id: int, store: ConversionS
         store.write(visits, "visits", batch_id)
         new_conv = batch.sparkSession.createDataFrame([], CONV_SCHEMA)
         if days:
-            all_opens = store.read("opens", day_months, days, schema=OPEN_SCHEMA)
+            # New opens meet every visit of their days (new ones included);
+            # earlier opens only need the new visits.
+            earlier_opens = store.read("opens", day_months, days, before_batch=batch_id,
+                                       schema=OPEN_SCHEMA)
             all_visits = store.read("visits", day_months, days, schema=VISIT_SCHEMA).drop("mes")
             pairs = (opens.join(all_visits, ["user_id", "day"])
-                     .unionByName(all_opens.join(visits.drop("mes"), ["user_id", "day"])))
+                     .unionByName(earlier_opens.join(visits.drop("mes"), ["user_id", "day"])))
             found = (pairs.select(*LABEL, "user_id", F.col("tag").alias("section"), "mes")
                      .distinct())
             earlier = store.read("conversions", day_months, before_batch=batch_id,
