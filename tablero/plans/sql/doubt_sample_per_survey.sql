@@ -27,7 +27,7 @@ UNION ALL
 SELECT survey, response_id, 'other', 0, o FROM v WHERE survey = 'fees' AND length(o) > 5
 ) x
 ), st AS (
-    SELECT DISTINCT survey, response_id, strptime(start_date, '%Y-%m-%d %H:%M:%S') AS ts
+    SELECT DISTINCT survey, response_id, try_strptime(start_date, '%Y-%m-%d %H:%M:%S') AS ts
     FROM survey_responses
     WHERE regexp_full_match(start_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
       AND try_strptime(start_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL

@@ -1,6 +1,6 @@
 -- Valid responses of the month with each survey's columns mapped to roles.
 SELECT survey, response_id,
-       CAST(strptime(start_date, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS start_ts,
+       CAST(try_strptime(start_date, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS start_ts,
        q1 AS ces,
        CASE WHEN survey = 'fees' THEN q2 ELSE q3 END AS doubts,
        CASE WHEN survey = 'fees' THEN q2_6_text END AS other_text,

@@ -10,12 +10,18 @@ MONTHLY = {
     "ces_monthly_trend": sv.ces_monthly_trend_job,
     "response_time_stats": sv.response_time_stats_job,
     "awareness_distribution": sv.awareness_distribution_job,
+    "answer_frequencies": sv.answer_frequencies_job,
 }
 WHOLE = {
     "ces_labels": sv.ces_labels_job,
     "survey_quality_report": sv.survey_quality_report_job,
     "survey_rejects": sv.survey_rejects_job,
     "survey_duplicate_responses": sv.survey_duplicate_responses_job,
+    "ces_trend_all_months": sv.ces_trend_all_months_job,
+    "ces_pooled_monthly": sv.ces_pooled_monthly_job,
+    "response_time_monthly": sv.response_time_monthly_job,
+    "awareness_monthly": sv.awareness_monthly_job,
+    "survey_typed_responses": sv.survey_typed_responses_job,
 }
 
 
