@@ -87,3 +87,12 @@ def test_conversion_stream_matches_monthly_funnel(spark, root, tmp_path):
     again = jobs.campaign_conversion_stream_job(spark, land, base)
     want = campaigns.campaign_funnel_monthly_job(spark, root)
     assert _rows(got) == _rows(want.select(*got.columns)) == _rows(again)
+
+
+@pytest.mark.parametrize("name", ["nps_stream", "daily_transactions_stream",
+                                  "campaign_trend_stream", "campaign_conversion_stream"])
+def test_stream_results_match_sql(spark, duck, root, tmp_path, name):
+    from tablero.plans import expected_sql
+    from tests.compare import assert_same_rows
+    job = getattr(jobs, f"{name}_job")
+    assert_same_rows(job(spark, root, str(tmp_path / name)), duck, expected_sql(name))
