@@ -48,7 +48,7 @@ def dimension_keys(dim: DataFrame, key: str, limit: int = BROADCAST_ROW_LIMIT) -
     """The distinct keys of a dimension when it has at most ``limit`` rows.
 
     Reading at most ``limit + 1`` rows is the size check: an oversized
-    dimension returns None and never reaches the driver whole."""
+    dimension returns None and never reaches the Spark driver whole."""
     rows = dim.select(key).distinct().limit(limit + 1).collect()
     if len(rows) > limit:
         return None
