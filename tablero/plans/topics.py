@@ -14,10 +14,8 @@ texts, or from replies of an external text model stored in ``theme_replies``.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -26,7 +24,7 @@ from pyspark.ml.feature import (IDF, CountVectorizer, HashingTF, IndexToString,
                                 RegexTokenizer, StopWordsRemover, StringIndexer)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablero.functions.dates import in_days
 from tablero.functions.text import ascii_fold, strip_ws
@@ -157,33 +155,34 @@ def multichoice_option_counts(responses: DataFrame, period: Period | str,
 
 # Replies of an external text model.
 
-REPLY_SCHEMA = "array<struct<categoria:string,cantidad:bigint,porcentaje:double>>"
-
-
-@F.pandas_udf(BooleanType())
-def _is_object_array(spans: pd.Series) -> pd.Series:
-    """Strict check that a span is exactly one JSON array of objects (Spark's
-    JSON reader stops after the first value and ignores trailing text)."""
-    def check(span):
-        if span is None or not span:
-            return False
-        try:
-            value = json.loads(span)
-        except ValueError:
-            return False
-        return isinstance(value, list) and all(isinstance(e, dict) for e in value)
-    return spans.map(check).astype(bool)
+REPLY_SCHEMA = "struct<a:array<struct<categoria:string,cantidad:bigint,porcentaje:double>>>"
+RAW_SCHEMA = "struct<a:array<string>>"
+# Strict JSON: no single-quoted strings (Spark's reader allows them by default).
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
 def parse_theme_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows (reply_id, survey, position, categoria, cantidad, porcentaje) of
     the JSON array between a reply's first '[' and last ']', and the
-    reply_id values that hold no such array."""
+    reply_id values that hold no such array.
+
+    Spark's JSON reader stops after the first complete value, so the span is
+    parsed as the only member of an object, ``{"a": <span>}``: text after the
+    array then breaks the object and the row is rejected, and a second
+    top-level key shows up in ``json_object_keys``.  Every element must be an
+    object; missing fields default to '', 0 and 0.0."""
     span = F.regexp_extract(F.col("reply"), r"(?s)\[.*\]", 0)
-    checked = replies.select("reply_id", "survey", "requested_at", span.alias("span")).withColumn(
-        "ok", _is_object_array(F.col("span")))
-    good = checked.filter("ok").select("reply_id", "survey", "requested_at",
-                                       F.posexplode(F.from_json("span", REPLY_SCHEMA)))
+    wrapped = F.concat(F.lit('{"a":'), span, F.lit("}"))
+    raw = F.from_json(wrapped, RAW_SCHEMA, JSON_OPTIONS)["a"]
+    ok = ((span != "")
+          & F.coalesce(F.size(F.json_object_keys(wrapped)) == 1, F.lit(False))
+          & raw.isNotNull()
+          & F.coalesce(F.forall(raw, lambda e: F.coalesce(e.startswith("{"), F.lit(False))),
+                       F.lit(False)))
+    checked = replies.select("reply_id", "survey", "requested_at", wrapped.alias("_wrapped"),
+                             ok.alias("ok"))
+    items = F.from_json(F.col("_wrapped"), REPLY_SCHEMA, JSON_OPTIONS)["a"]
+    good = checked.filter("ok").select("reply_id", "survey", "requested_at", F.posexplode(items))
     rows = good.select("reply_id", "survey", "requested_at", F.col("pos").cast("int").alias("position"),
                        F.coalesce(F.col("col.categoria"), F.lit("")).alias("categoria"),
                        F.coalesce(F.col("col.cantidad"), F.lit(0)).cast("long").alias("cantidad"),

@@ -35,14 +35,18 @@ def test_reply_edge_cases(spark):
                (4, "[]"),
                (5, "[{\"categoria\": \"Acreditaci\\u00f3n\", \"porcentaje\": 5}, {\"extra\": 1}]"),
                (6, "[1, {\"categoria\": \"B\"}]"),
-               (7, "[{\"categoria\": \"C\", \"cantidad\": 2")]
+               (7, "[{\"categoria\": \"C\", \"cantidad\": 2"),
+               (8, "[{'categoria': 'D'}]"),
+               (9, "[{\"categoria\": \"E\"}], \"b\": [2]"),
+               (10, "[null]"),
+               (11, "texto [{\"categoria\": \"F\", \"cantidad\": 1}] ] fin")]
     df = spark.createDataFrame([(i, "s", r) for i, r in replies],
                                "reply_id long, survey string, reply string") \
         .withColumn("requested_at", F.lit("2026-03-01 00:00:00").cast("timestamp_ntz"))
     rows, rejected = tp.parse_theme_replies(df)
     got = sorted((r.reply_id, r.position, r.categoria, r.cantidad, r.porcentaje) for r in rows.collect())
     assert got == [(1, 0, "A", 3, 0.0), (5, 0, "Acreditación", 0, 5.0), (5, 1, "", 0, 0.0)]
-    assert sorted(r.reply_id for r in rejected.collect()) == [2, 3, 6, 7]
+    assert sorted(r.reply_id for r in rejected.collect()) == [2, 3, 6, 7, 8, 9, 10, 11]
 
 
 def test_classifier_quality(spark, root):
