@@ -271,10 +271,27 @@ def doubt_theme_classifier(examples: DataFrame, holdout_every: int = 5) -> DataF
                                             "predicted")
 
 
+def theme_labeller(examples: DataFrame, model_path: str | None = None) -> PipelineModel:
+    """The labeller saved at ``model_path`` if there is one; otherwise train
+    it on ``examples`` and save it there, so later runs skip training."""
+    spark = examples.sparkSession
+    if model_path is not None:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(model_path)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            return PipelineModel.load(model_path)
+    model = train_theme_labeller(examples)
+    if model_path is not None:
+        model.write().overwrite().save(model_path)
+    return model
+
+
 def doubt_topics(responses: DataFrame, examples: DataFrame, period: Period | str,
-                 specs: Sequence[SurveySpec] = SURVEYS) -> DataFrame:
+                 specs: Sequence[SurveySpec] = SURVEYS,
+                 model: PipelineModel | None = None) -> DataFrame:
     """Per survey, count and share of the month's doubt texts by theme."""
-    model = train_theme_labeller(examples)
+    model = model or train_theme_labeller(examples)
     texts = doubt_texts(responses, period, specs)
     labelled = label_themes(model, texts)
     counts = labelled.groupBy("survey", F.col("predicted").alias("tema")).agg(
@@ -378,8 +395,11 @@ def doubt_theme_classifier_job(spark, root) -> DataFrame:
     return doubt_theme_classifier(_examples(spark, root))
 
 
-def doubt_topics_job(spark, root, month: str = DEFAULT_MONTH) -> DataFrame:
-    return doubt_topics(_responses(spark, root), _examples(spark, root), month)
+def doubt_topics_job(spark, root, month: str = DEFAULT_MONTH,
+                     model_path: str | None = None) -> DataFrame:
+    examples = _examples(spark, root)
+    model = theme_labeller(examples, model_path) if model_path else None
+    return doubt_topics(_responses(spark, root), examples, month, model=model)
 
 
 def doubt_theme_clusters_job(spark, root, month: str = DEFAULT_MONTH) -> DataFrame:

@@ -91,3 +91,13 @@ def test_batch_model_hook_labels_every_row(spark, root):
     labelled = tp.label_with_batch_model(texts, predict)
     assert labelled.count() == texts.count()
     assert {r.predicted for r in labelled.collect()} <= {"prazos", "outros"}
+
+
+def test_saved_labeller_is_reused(spark, root, tmp_path):
+    path = str(tmp_path / "labeller")
+    first = tp.doubt_topics_job(spark, root, "2026-03", model_path=path).collect()
+    examples = spark.read.parquet(f"{root}/theme_examples.parquet").filter(F.lit(False))
+    # An empty training set cannot train: the saved model must be the one used.
+    again = tp.doubt_topics(spark.read.parquet(f"{root}/survey_responses.parquet"), examples,
+                            "2026-03", model=tp.theme_labeller(examples, path)).collect()
+    assert sorted(first) == sorted(again)
