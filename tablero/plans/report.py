@@ -17,7 +17,7 @@ from tablero.functions.numbers import ratio_half_up, round_half_up
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH, business, campaigns, cx, surveys, topics
 from tablero.plans.business import MONEY, money_mean
-from tablero.session import stable_path
+from tablero.session import list_dirs, stable_path
 from tablero.sources.tables import read_table, table_path
 
 PROJECT_TABLES = ["payments", "nps_responses", "support_tickets", "campaigns", "campaign_events",
@@ -99,13 +99,7 @@ def _month_range(first: dt.date, last: dt.date) -> list[Period]:
 
 
 def _written_months(spark: SparkSession, store: str) -> set[str]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return set()
-    return {s.getPath().getName()[len("mes="):] for s in fs.listStatus(path)
-            if s.isDirectory() and s.getPath().getName().startswith("mes=")}
+    return {name[len("mes="):] for name in list_dirs(spark, store) if name.startswith("mes=")}
 
 
 def kpi_backfill(spark: SparkSession, payments: DataFrame, nps: DataFrame, tickets: DataFrame,

@@ -26,7 +26,8 @@ from tablero.functions.text import strip_ws
 from tablero.operators.relational import with_share
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH
-from tablero.session import scratch_path
+from tablero.session import path_exists, scratch_path
+from tablero.sources.survey_exports import as_landed, merge_responses, read_export_archives
 from tablero.sources.tables import read_table
 
 # Accepted spellings of a finished response, and status values of previews.
@@ -325,20 +326,13 @@ def write_valid_and_rejects(responses: DataFrame, path: str) -> tuple[DataFrame,
         "estado", F.when(F.col("motivo").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
     routed.write.mode("overwrite").partitionBy("estado").parquet(path)
     spark = responses.sparkSession
-    valid = spark.read.parquet(f"{path}/estado=valid") if _exists(spark, f"{path}/estado=valid") \
+    valid = spark.read.parquet(f"{path}/estado=valid") if path_exists(spark, f"{path}/estado=valid") \
         else routed.limit(0).drop("estado")
     rejected = spark.read.parquet(f"{path}/estado=rejected") \
-        if _exists(spark, f"{path}/estado=rejected") else routed.limit(0).drop("estado")
+        if path_exists(spark, f"{path}/estado=rejected") else routed.limit(0).drop("estado")
     return valid, rejected
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def survey_typed_responses(responses: DataFrame) -> DataFrame:
     return responses.select(
         "survey", "response_id",
@@ -435,7 +429,6 @@ def _exports_store(spark: SparkSession, root: str, out: str | None) -> DataFrame
     """Decode every archive once, merge re-exports and write the store (one
     folder per survey); the metric reads the written store, so the Python
     decoding never runs twice."""
-    from tablero.sources.survey_exports import merge_responses, read_export_archives
     exports = read_table(spark, root, "survey_exports",
                          ["file_id", "survey", "exported_at", "archive"])
     path = out or scratch_path(spark, "survey_response_store")
@@ -451,9 +444,7 @@ def survey_response_merge_job(spark, root, out: str | None = None) -> DataFrame:
 
 def export_ces_monthly(merged: DataFrame) -> DataFrame:
     """Effort shares per survey and month over the merged export store."""
-    from tablero.sources.survey_exports import as_landed
-    landed = as_landed(merged.withColumn("ResponseId", F.col("ResponseId")))
-    return ces_trend_all_months(landed)
+    return ces_trend_all_months(as_landed(merged))
 
 
 def export_ces_monthly_job(spark, root, out: str | None = None) -> DataFrame:

@@ -32,7 +32,7 @@ from tablero.operators.relational import rank_within, with_share
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH
 from tablero.plans.surveys import SURVEYS, SurveySpec, doubts_mode, month_responses, role, survey_names
-from tablero.session import scratch_path
+from tablero.session import path_exists, scratch_path
 from tablero.sources.tables import read_table
 
 # Minimum lengths (exclusive) of kept doubt texts.
@@ -274,13 +274,8 @@ def doubt_theme_classifier(examples: DataFrame, holdout_every: int = 5) -> DataF
 def theme_labeller(examples: DataFrame, model_path: str | None = None) -> PipelineModel:
     """The labeller saved at ``model_path`` if there is one; otherwise train
     it on ``examples`` and save it there, so later runs skip training."""
-    spark = examples.sparkSession
-    if model_path is not None:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(model_path)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(path):
-            return PipelineModel.load(model_path)
+    if model_path is not None and path_exists(examples.sparkSession, model_path):
+        return PipelineModel.load(model_path)
     model = train_theme_labeller(examples)
     if model_path is not None:
         model.write().overwrite().save(model_path)

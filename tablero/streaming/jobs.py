@@ -35,17 +35,10 @@ from tablero.plans.business import MONEY
 from tablero.plans.campaigns import (FUNNEL_TYPES, LABEL, STAGE_COLS, STAGES, rates,
                                      section_visits)
 from tablero.plans.cx import nps_shares
-from tablero.session import stable_path
+from tablero.session import is_dir, stable_path
 from tablero.sources.tables import read_table, table_path
 
 
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def stream_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read ``<root>/<name>.parquet`` as a stream: a folder of files, or a
@@ -55,7 +48,7 @@ def stream_table(spark: SparkSession, root: str, name: str, columns: list[str] |
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         df = reader.parquet(path)
     else:
         df = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
@@ -196,7 +189,7 @@ class ConversionStore:
     def read(self, name: str, months: list, days: list | None = None,
              before_batch: int | None = None, schema: str | None = None) -> DataFrame:
         spark = SparkSession.getActiveSession()
-        if not _is_dir(spark, self.path(name)):
+        if not is_dir(spark, self.path(name)):
             return spark.createDataFrame([], schema)
         df = spark.read.option("basePath", self.path(name)).parquet(self.path(name))
         df = df.withColumn("mes", F.col("mes").cast("string")).filter(F.col("mes").isin(months))
@@ -278,7 +271,7 @@ def read_conversion_result(spark: SparkSession, base: str) -> DataFrame:
     path = ConversionStore(base).path("result")
     cols = ["mes", "campana", "pais", "canal", *STAGE_COLS, "pct_open_rate", "conv_costos",
             "conv_pricing", "pct_conv_seccion"]
-    if not _is_dir(spark, path):
+    if not is_dir(spark, path):
         return spark.createDataFrame([], funnel_from_facts(
             spark.createDataFrame([], STAGE_SCHEMA), spark.createDataFrame([], CONV_SCHEMA)).schema)
     return (spark.read.option("basePath", path).parquet(path)
