@@ -164,6 +164,15 @@ def revenue_monthly_series(payments: DataFrame) -> DataFrame:
     ).orderBy("mes")
 
 
+def payments_by_method(payments: DataFrame) -> DataFrame:
+    """Count, revenue and share of the month's payments per month and payment
+    method (as stored, NULL one group)."""
+    rows = payments.withColumn("mes", month_key(F.col("created_at")))
+    grouped = rows.groupBy("mes", "payment_method").agg(
+        F.count(F.lit(1)).alias("transacciones"), money_sum(F.col("amount")).alias("revenue_total"))
+    return with_share(grouped, "transacciones", "pct_transacciones", by=["mes"], dp=2)
+
+
 # Jobs over the tables under ``root``.
 
 def revenue_mom_job(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
@@ -193,3 +202,8 @@ def daily_transactions_job(spark: SparkSession, root: str,
 
 def revenue_monthly_series_job(spark: SparkSession, root: str) -> DataFrame:
     return revenue_monthly_series(_payments(spark, root))
+
+
+def payments_by_method_job(spark: SparkSession, root: str) -> DataFrame:
+    return payments_by_method(read_table(spark, root, "payments",
+                                         ["created_at", "amount", "payment_method"]))

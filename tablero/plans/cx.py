@@ -83,6 +83,13 @@ def nps_monthly_series(nps: DataFrame) -> DataFrame:
             .select("mes", "respuestas_totales", *_share_cols()))
 
 
+def nps_by_touchpoint(nps: DataFrame) -> DataFrame:
+    """NPS and class shares per month and touchpoint."""
+    return (nps.groupBy(month_key(F.col("response_date")).alias("mes"), "touchpoint")
+            .agg(*nps_counts())
+            .select("mes", "touchpoint", "respuestas_totales", *_share_cols()))
+
+
 def _ticket_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("tickets"),
@@ -130,6 +137,16 @@ def ticket_resolution_quantiles(tickets: DataFrame) -> DataFrame:
                     F.col("_q")[0].alias("p50_hs"), F.col("_q")[1].alias("p90_hs"), "max_hs"))
 
 
+def tickets_by_channel_status(tickets: DataFrame) -> DataFrame:
+    """Tickets per month, support channel and status, with the share of the
+    month and mean resolution hours (NULL for tickets still open)."""
+    rows = tickets.withColumn("mes", month_key(F.col("created_at")))
+    grouped = with_share(_ticket_groups(rows, ["mes", "channel", "status"]), "tickets",
+                         "pct_total", by=["mes"], dp=2)
+    return grouped.select("mes", "channel", "status", "tickets", "pct_total",
+                          "tiempo_resolucion_promedio_hs")
+
+
 def approx_ticket_resolution_quantiles(tickets: DataFrame,
                                        accuracy: int = APPROX_ACCURACY) -> DataFrame:
     """Median and 90th percentile from a mergeable quantile sketch, for groups
@@ -185,3 +202,14 @@ def ticket_resolution_quantiles_job(spark: SparkSession, root: str) -> DataFrame
 
 def approx_ticket_resolution_quantiles_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_ticket_resolution_quantiles(_tickets(spark, root))
+
+
+def nps_by_touchpoint_job(spark: SparkSession, root: str) -> DataFrame:
+    return nps_by_touchpoint(read_table(spark, root, "nps_responses",
+                                        ["response_date", "score", "touchpoint"]))
+
+
+def tickets_by_channel_status_job(spark: SparkSession, root: str) -> DataFrame:
+    return tickets_by_channel_status(read_table(
+        spark, root, "support_tickets",
+        ["created_at", "channel", "status", "resolution_time_hours"]))

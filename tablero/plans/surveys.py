@@ -449,3 +449,11 @@ def export_ces_monthly(merged: DataFrame) -> DataFrame:
 
 def export_ces_monthly_job(spark, root, out: str | None = None) -> DataFrame:
     return export_ces_monthly(_exports_store(spark, root, out))
+
+
+def survey_export_records_job(spark, root) -> DataFrame:
+    """Every response record of every export archive, before merging, with
+    its file, export time and position: the audit trail of re-exports."""
+    exports = read_table(spark, root, "survey_exports",
+                         ["file_id", "survey", "exported_at", "archive"])
+    return read_export_archives(exports)

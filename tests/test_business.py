@@ -13,6 +13,7 @@ WHOLE = {
     "top_categories_monthly": business.top_categories_monthly_job,
     "category_monthly_share": business.category_monthly_share_job,
     "revenue_monthly_series": business.revenue_monthly_series_job,
+    "payments_by_method": business.payments_by_method_job,
 }
 
 

@@ -14,6 +14,8 @@ WHOLE = {
     "nps_monthly_series": cx.nps_monthly_series_job,
     "tickets_by_reason_monthly": cx.tickets_by_reason_monthly_job,
     "ticket_resolution_quantiles": cx.ticket_resolution_quantiles_job,
+    "nps_by_touchpoint": cx.nps_by_touchpoint_job,
+    "tickets_by_channel_status": cx.tickets_by_channel_status_job,
 }
 
 

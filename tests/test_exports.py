@@ -103,3 +103,15 @@ def test_header_only_and_short_records():
     assert records[0]["Q2"] == "a\nb" and records[0]["Q1"] == "Fácil, sim"
     assert records[1]["Q1"] == "" and records[1]["Q2"] == ""
     assert se.csv_records(text.split("2026")[0]) == []
+
+
+def test_export_records_match_brute_force(spark, root):
+    want = []
+    for r in pq.read_table(f"{root}/survey_exports.parquet").to_pylist():
+        with zipfile.ZipFile(io.BytesIO(r["archive"])) as zf:
+            text = zf.read(zf.namelist()[0]).decode("utf-8-sig")
+        for i, rec in enumerate(se.csv_records(text)):
+            want.append((r["file_id"], i, rec.get("ResponseId"), rec.get("Q1"), rec.get("Q3")))
+    got = [(r.file_id, r.record_no, r.ResponseId, r.Q1, r.Q3)
+           for r in sv.survey_export_records_job(spark, root).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
