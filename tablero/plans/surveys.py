@@ -285,14 +285,14 @@ def answer_frequencies(responses: DataFrame, period: Period | str) -> DataFrame:
 
 # Data quality.
 
-def _checks(df: DataFrame) -> DataFrame:
+def _validity_flags(df: DataFrame) -> DataFrame:
     start = parse_start(F.col("start_date"))
     return df.select("*", (~is_finished()).alias("_nf"), is_preview().alias("_pv"),
                      start.isNull().alias("_bad_date"), month_key(start).alias("mes"))
 
 
 def survey_quality_report(responses: DataFrame) -> DataFrame:
-    checked = _checks(responses)
+    checked = _validity_flags(responses)
     return checked.groupBy("survey", "mes").agg(
         F.count(F.lit(1)).alias("filas"),
         F.count_if("_nf").alias("no_finalizadas"),
@@ -303,7 +303,7 @@ def survey_quality_report(responses: DataFrame) -> DataFrame:
 
 def with_reject_reason(responses: DataFrame) -> DataFrame:
     """Add ``motivo`` (first failing test, NULL when valid) and ``valor``."""
-    checked = _checks(responses)
+    checked = _validity_flags(responses)
     motivo = (F.when(F.col("_nf"), F.lit("no_finalizada"))
               .when(F.col("_pv"), F.lit("previa"))
               .when(F.col("_bad_date"), F.lit("fecha_invalida")))
