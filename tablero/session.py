@@ -72,10 +72,15 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), *parts, uuid.uuid4().hex])
 
 
+# Layout version of the stores and checkpoints kept under stable paths; a
+# change of layout gets fresh folders instead of reading incompatible state.
+STORE_LAYOUT = "v1"
+
+
 def stable_path(spark: SparkSession, *parts: str) -> str:
     """A deterministic path under the checkpoint root (state that must be
     found again after a restart, such as a streaming checkpoint)."""
-    return "/".join([checkpoint_root(spark), *parts])
+    return "/".join([checkpoint_root(spark), STORE_LAYOUT, *parts])
 
 
 def local_path(path: str) -> str:
