@@ -204,6 +204,24 @@ def campaign_funnel_by_campaign(campaigns: DataFrame, events: DataFrame, tracks:
                     "abiertos", "pct_open_rate", "conv_costos", "conv_pricing"))
 
 
+def campaign_funnel_by_platform(campaigns: DataFrame, events: DataFrame, tracks: DataFrame,
+                                period: Period | str) -> DataFrame:
+    """The month's funnel per flow, country, channel and the platform that
+    logged the events; an open counts for the platform it was logged on."""
+    p = Period.parse(period)
+    labelled = _month_events(events, campaigns, p.start, p.end)
+    keys = [*LABEL, "platform"]
+    return (funnel(labelled, section_visits(tracks, p.start, p.end), keys)
+            .select("pais", "canal", "campana", "platform", *FUNNEL_COLUMNS[3:])
+            .orderBy("pais", "canal", "campana", "platform"))
+
+
+def section_visitors_daily(tracks: DataFrame) -> DataFrame:
+    """Exact distinct signed-in visitors per day and target section."""
+    return (section_visits(tracks).groupBy("ds", "section")
+            .agg(F.count(F.lit(1)).alias("usuarios")))
+
+
 def campaign_trend(campaigns: DataFrame, events: DataFrame, period: Period | str,
                    months: int = 5) -> DataFrame:
     """Monthly stage users and open rate per country and channel over the
@@ -438,3 +456,15 @@ def funnel_json_export_job(spark: SparkSession, root: str, month: str = DEFAULT_
     key = hashlib.sha1(root.encode()).hexdigest()[:16]
     path = out or stable_path(spark, "funnel_json_export", key, Period.parse(month).key)
     return write_funnel_json(campaign_funnel_job(spark, root, month), path)
+
+
+def campaign_funnel_by_platform_job(spark: SparkSession, root: str,
+                                    month: str = DEFAULT_MONTH) -> DataFrame:
+    campaigns, _, tracks = _tables(spark, root)
+    events = read_table(spark, root, "campaign_events",
+                        ["campaign_id", "user_id", "event_type", "ds_dt", "platform"])
+    return campaign_funnel_by_platform(campaigns, events, tracks, month)
+
+
+def section_visitors_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return section_visitors_daily(_tables(spark, root)[2])

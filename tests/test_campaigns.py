@@ -17,10 +17,12 @@ MONTHLY = {
     "open_user_days": cp.open_user_days_job,
     "converted_openers": cp.converted_openers_job,
     "campaign_unmapped_events": cp.campaign_unmapped_events_job,
+    "campaign_funnel_by_platform": cp.campaign_funnel_by_platform_job,
 }
 WHOLE = {
     "campaign_funnel_monthly": cp.campaign_funnel_monthly_job,
     "campaign_late_events": cp.campaign_late_events_job,
+    "section_visitors_daily": cp.section_visitors_daily_job,
 }
 
 
