@@ -89,3 +89,16 @@ def test_month_filters_reach_the_scan(spark, root):
     assert "LessThan(created_at" in _plan(business.top_categories_job(spark, root))
     assert "GreaterThanOrEqual(start_date" in _plan(surveys.response_time_stats_job(spark, root))
     assert "GreaterThanOrEqual(response_date" in _plan(cx.nps_monthly_job(spark, root))
+
+
+def _scans(df, table):
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    return sum(1 for i in range(leaves.size())
+               if f"{table}.parquet" in leaves.apply(i).toString())
+
+
+def test_funnel_reads_each_table_once(spark, root):
+    for df in [campaigns.campaign_funnel_job(spark, root),
+               campaigns.campaign_funnel_monthly_job(spark, root)]:
+        assert _scans(df, "campaign_events") == 1
+        assert _scans(df, "page_tracks") == 1
