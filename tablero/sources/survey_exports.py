@@ -15,14 +15,21 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+# The decoder runs in Python workers; shipping this module's code with the
+# tasks (instead of a reference to it) means executors only need pandas, not
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Export columns, in the order the survey tool writes them.
 EXPORT_COLUMNS = ["StartDate", "EndDate", "Status", "Progress", "Duration (in seconds)",
                   "Finished", "RecordedDate", "ResponseId", "Q1", "Q2", "Q3", "Q2_6_TEXT"]
