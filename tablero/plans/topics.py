@@ -301,6 +301,10 @@ def doubt_theme_clusters(responses: DataFrame, period: Period | str, k: int = 6,
     stop words removed); each theme is named by its heaviest centre terms and
     counts its texts per survey."""
     texts = with_folded(doubt_texts(responses, period, specs))
+    empty = responses.sparkSession.createDataFrame(
+        [], "survey string, cluster int, tema string, respuestas bigint, pct_total double")
+    if texts.limit(1).count() == 0:
+        return empty
     stop = StopWordsRemover.loadDefaultStopWords("portuguese")
     folded_stop = sorted({w.encode("ascii", "ignore").decode() for w in stop} | set(stop))
     features = Pipeline(stages=[
@@ -317,8 +321,7 @@ def doubt_theme_clusters(responses: DataFrame, period: Period | str, k: int = 6,
     # k-means cannot seed more centres than there are distinct points.
     distinct_points = featured.select(F.array_sort("_kept")).distinct().limit(k).count()
     if distinct_points == 0:
-        return responses.sparkSession.createDataFrame(
-            [], "survey string, cluster int, tema string, respuestas bigint, pct_total double")
+        return empty
     model = KMeans(featuresCol="_features", predictionCol="cluster", k=max(2, distinct_points),
                    seed=seed, maxIter=30).fit(featured) if distinct_points > 1 else None
     vocab = features.stages[2].vocabulary

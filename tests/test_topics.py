@@ -101,3 +101,7 @@ def test_saved_labeller_is_reused(spark, root, tmp_path):
     again = tp.doubt_topics(spark.read.parquet(f"{root}/survey_responses.parquet"), examples,
                             "2026-03", model=tp.theme_labeller(examples, path)).collect()
     assert sorted(first) == sorted(again)
+
+
+def test_clusters_of_an_empty_month(spark, root):
+    assert tp.doubt_theme_clusters_job(spark, root, "2030-01").count() == 0
