@@ -17,7 +17,7 @@ from tablero.functions.numbers import ratio_half_up, round_half_up
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH, business, campaigns, cx, surveys, topics
 from tablero.plans.business import MONEY, money_mean
-from tablero.session import list_dirs, stable_path
+from tablero.session import list_dirs, path_exists, stable_path
 from tablero.sources.tables import read_table, table_path
 
 PROJECT_TABLES = ["payments", "nps_responses", "support_tickets", "campaigns", "campaign_events",
@@ -176,7 +176,9 @@ def monthly_kpi_report(spark: SparkSession, root: str, period: Period | str,
     def run(card: str) -> tuple[str, str, int]:
         path = f"{store.rstrip('/')}/{card}"
         write_period_snapshot(MONTHLY_CARDS[card](spark, root, p.key), path, p)
-        return card, p.key, spark.read.parquet(f"{path}/period={p.key}").count()
+        stored = f"{path}/period={p.key}"
+        # An empty card writes no partition folder.
+        return card, p.key, spark.read.parquet(stored).count() if path_exists(spark, stored) else 0
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         counts = list(pool.map(run, MONTHLY_CARDS))

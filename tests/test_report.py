@@ -41,3 +41,9 @@ def test_monthly_report_replaces_only_its_month(spark, root, tmp_path):
     counts = {r.period: r["count"] for r in stored.groupBy("period").count().collect()}
     assert counts == {"2026-02": 2, "2026-03": 2}
     assert first["revenue_mom"] == 2
+
+
+def test_monthly_report_of_an_empty_month(spark, root, tmp_path):
+    counts = {r.card: r.filas for r in
+              report.monthly_kpi_report(spark, root, "2030-01", str(tmp_path / "r")).collect()}
+    assert counts["revenue_mom"] == 2 and counts["top_categories"] == 0
