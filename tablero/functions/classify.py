@@ -38,9 +38,3 @@ def is_neutral(score: Column) -> Column:
 def is_detractor(score: Column) -> Column:
     """Anything below 7, and a NULL score, detracts."""
     return ~is_promoter(score) & ~is_neutral(score)
-
-
-def nps_class(score: Column) -> Column:
-    return (F.when(is_promoter(score), F.lit(PROMOTOR))
-            .when(is_neutral(score), F.lit(NEUTRO_NPS))
-            .otherwise(F.lit(DETRACTOR)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # An optional sign, digits with an optional fraction (or a bare fraction), and
 # an optional exponent.  Anything else, including NaN and Infinity, is not a number.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def lenient_double(col: Column) -> Column:
@@ -62,7 +62,3 @@ def round_half_up(col: Column, dp: int) -> Column:
 def round_half_even(col: Column, dp: int) -> Column:
     """Round a double with halves to even (on its decimal form)."""
     return F.bround(col, dp)
-
-
-def nullif_zero(col: Column) -> Column:
-    return F.when(col != 0, col)

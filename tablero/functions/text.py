@@ -83,8 +83,3 @@ def ascii_fold(col: Column | str) -> Column:
 def fold_text(col: Column | str) -> Column:
     """NFKD, delete non-ASCII, lower case, strip outer white space."""
     return strip_ws(F.lower(ascii_fold(col)))
-
-
-def longer_than(col: Column, n: int) -> Column:
-    """Length in code points strictly greater than ``n``."""
-    return F.length(col) > n

@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 
 from tablero.functions.numbers import ratio_half_even, ratio_half_up
 
-# A dimension is broadcast (and its keys pushed into the fact scan) only when
-# it has at most this many rows; bigger ones take a shuffled join.
-BROADCAST_ROW_LIMIT = 200_000
-
-
 def with_share(df: DataFrame, count_col: str, out: str, by: Sequence[str] = (),
                dp: int = 2, half_even: bool = False) -> DataFrame:
     """Add ``out`` = 100 * count / total count of the rows sharing ``by``,
@@ -27,45 +22,27 @@ def with_share(df: DataFrame, count_col: str, out: str, by: Sequence[str] = (),
     return df.withColumn(out, rounder(F.col(count_col), total, dp, scale=100))
 
 
+def with_share_of_many(df: DataFrame, count_col: str, out: str, by: Sequence[str] = (),
+                       dp: int = 2) -> DataFrame:
+    """``with_share`` (halves to even) for groups that grow with the data, such as
+    free texts: totals are summed apart and joined back, so no task has to hold
+    all groups that share ``by``."""
+    whole = df.groupBy(*[F.col(c).alias(f"_{c}") for c in by]).agg(F.sum(count_col).alias("_total"))
+    if by:
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by]
+        df, total = df.join(whole, same), F.col("_total")
+    else:
+        total = whole.scalar()
+    return df.withColumn(out, ratio_half_even(F.col(count_col), total, dp, scale=100)).drop(
+        "_total", *[f"_{c}" for c in by])
+
+
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column],
                 out: str = "rank") -> DataFrame:
     """Add a 1-based ``row_number`` within each ``by`` group."""
     return df.withColumn(out, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
 
 
-def top_k_within(df: DataFrame, by: Sequence[str], order: Sequence[Column], k: int,
-                 out: str = "rank") -> DataFrame:
-    """Keep the first ``k`` rows of each group in ``order`` (a total order)."""
-    return rank_within(df, by, order, out).filter(F.col(out) <= k)
-
-
 def active_groups(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep groups where any of ``cols`` is above zero."""
     return df.filter(F.greatest(*[F.col(c) for c in cols]) > 0)
-
-
-def dimension_keys(dim: DataFrame, key: str, limit: int = BROADCAST_ROW_LIMIT) -> list | None:
-    """The distinct keys of a dimension when it has at most ``limit`` rows.
-
-    Reading at most ``limit + 1`` rows is the size check: an oversized
-    dimension returns None and never reaches the Spark driver whole."""
-    rows = dim.select(key).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return [r[0] for r in rows]
-
-
-def join_dimension(facts: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join facts to a small dimension on ``key``.
-
-    When the dimension is proven small, its keys are pushed into the fact
-    scan as an ``IN`` filter (row groups without them are skipped) and the
-    dimension is broadcast, so the fact side is never shuffled for the join.
-    Otherwise it is an ordinary join that Spark plans on its own statistics."""
-    keys = dimension_keys(dim, key, limit)
-    if keys is None:
-        return facts.join(dim, key, how)
-    if how == "inner":
-        facts = facts.filter(F.col(key).isin(keys))
-    return facts.join(F.broadcast(dim), key, how)

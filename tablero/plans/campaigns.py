@@ -28,7 +28,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField,
 from tablero.functions.dates import in_days, month_key
 from tablero.functions.json import top_level_equals
 from tablero.functions.numbers import ratio_half_up
-from tablero.operators.relational import active_groups, dimension_keys, join_dimension
+from tablero.operators.relational import active_groups
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH
 from tablero.session import stable_path
@@ -68,7 +68,7 @@ def labelled_events(events: DataFrame, campaigns: DataFrame,
     if types is not None:
         events = events.filter(F.col("event_type").isin(list(types)))
     dim = campaigns.select("campaign_id", F.col("nombre").alias("campana"), "pais", "canal")
-    return join_dimension(events, dim, "campaign_id")
+    return events.join(dim, "campaign_id")
 
 
 def stage_counts(events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -123,32 +123,37 @@ def rates(df: DataFrame, with_conversion: bool) -> DataFrame:
     return df
 
 
+def _day_bits(day: str, kept: Column) -> Column:
+    """Days of the month on which ``kept`` held, one bit each."""
+    return F.bit_or(F.when(kept, F.expr(f"shiftleft(1L, day({day}) - 1)")))
+
+
 def funnel(events: DataFrame, visits: DataFrame, keys: Sequence[str],
            period_keys: Sequence[str] = ()) -> DataFrame:
     """Stage counts, open rate and same-day conversions per group of ``keys``
     over labelled events (which carry ``ds_dt``) and distinct visits.
 
     One pass per table: events collapse to one row per (keys, user) with a
-    flag per stage and the set of days the user opened; visits collapse to
-    one row per user with the sets of days of each section.  The two meet in
-    a single join on ``user_id`` and a conversion is an overlap of day sets.
-    Day sets hold at most one entry per day of the range, whatever the
-    number of events; ``period_keys`` (also present on ``visits``) narrow the
-    visit sets to one period each, e.g. the month."""
+    flag per stage and a bit for each day of the month the user opened on;
+    visits collapse to one row per user with such bits for each section.  The
+    two meet in a single join on ``user_id`` and a conversion is a common bit.
+    Events and visits must span one month, unless ``period_keys`` (also present
+    on ``visits``) hold the month."""
     etype = F.col("event_type")
     per_user = (events.filter(F.col("user_id").isNotNull())
                 .groupBy(*keys, "user_id")
                 .agg(*[F.max(etype.isin(list(types)).cast("int")).alias(stage)
                        for stage, types in STAGES.items()],
-                     F.collect_set(F.when(etype == "open", F.col("ds_dt"))).alias("_open_days")))
+                     _day_bits("ds_dt", etype == "open").alias("_open_days")))
     section = F.col("section")
     visit_days = visits.groupBy("user_id", *period_keys).agg(
-        F.collect_set(F.when(section == "costos", F.col("ds"))).alias("_costos_days"),
-        F.collect_set(F.when(section == "pricing", F.col("ds"))).alias("_pricing_days"))
+        _day_bits("ds", section == "costos").alias("_costos_days"),
+        _day_bits("ds", section == "pricing").alias("_pricing_days"))
     joined = per_user.join(visit_days, ["user_id", *period_keys], "left")
 
     def hit(days: str) -> Column:
-        return F.coalesce(F.arrays_overlap("_open_days", days), F.lit(False)).cast("int")
+        common = F.col("_open_days").bitwiseAND(F.col(days))
+        return F.coalesce(common != 0, F.lit(False)).cast("int")
 
     counts = joined.groupBy(*keys).agg(
         *[F.sum(s).cast("long").alias(s) for s in STAGE_COLS],
@@ -196,7 +201,7 @@ def campaign_funnel_by_campaign(campaigns: DataFrame, events: DataFrame, tracks:
     p = Period.parse(period)
     rows = events.filter(in_days(events, "ds_dt", p.start, p.end)
                          & F.col("event_type").isin(FUNNEL_TYPES))
-    keyed = join_dimension(rows, campaigns.select("campaign_id"), "campaign_id")
+    keyed = rows.join(campaigns.select("campaign_id"), "campaign_id", "left_semi")
     visits = section_visits(tracks, p.start, p.end)
     counts = funnel(keyed, visits, ["campaign_id"])
     return (campaigns.join(counts, "campaign_id")
@@ -240,12 +245,10 @@ def open_rate_matrix(campaigns: DataFrame, trend: DataFrame) -> DataFrame:
     """Month x "pais canal" matrix of the trend's open rate, falling back to
     opens where the rate is missing, NULL where a series has no row.
 
-    The series come from the (size-checked) dimension, so the columns are the
+    The series come from the dimension, one column each, so the columns are the
     same whatever months the trend covers."""
     series = sorted(f"{r.pais} {r.canal}" for r in
-                    campaigns.select("pais", "canal").distinct().limit(10_001).collect())
-    if len(series) > 10_000:
-        raise ValueError("too many country/channel series for a matrix")
+                    campaigns.select("pais", "canal").distinct().collect())
     value = F.coalesce(F.col("pct_open_rate"), F.col("abiertos").cast("double"))
     return (trend.withColumn("serie", F.concat_ws(" ", "pais", "canal"))
             .groupBy("mes").pivot("serie", series).agg(F.first(value))
@@ -259,9 +262,6 @@ def campaign_event_counts(campaigns: DataFrame, events: DataFrame,
     dimension, so the join sees one row per campaign."""
     p = Period.parse(period)
     rows = events.filter(in_days(events, "ds_dt", p.start, p.end))
-    keys = dimension_keys(campaigns, "campaign_id")
-    if keys is not None:
-        rows = rows.filter(F.col("campaign_id").isin(keys))
     etype = F.col("event_type")
     agg = rows.groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("eventos"),
@@ -297,10 +297,7 @@ def campaign_unmapped_events(campaigns: DataFrame, events: DataFrame,
     """Campaign ids with events in the month that the dimension lacks."""
     p = Period.parse(period)
     rows = events.filter(in_days(events, "ds_dt", p.start, p.end))
-    dim = campaigns.select("campaign_id")
-    if dimension_keys(dim, "campaign_id") is not None:
-        dim = F.broadcast(dim)
-    unmapped = rows.join(dim, "campaign_id", "left_anti")
+    unmapped = rows.join(campaigns.select("campaign_id"), "campaign_id", "left_anti")
     per_user = unmapped.groupBy("campaign_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.max((F.col("event_type") == "open").cast("int")).alias("o"),
@@ -345,8 +342,9 @@ def distinct_estimate(col: Column, lg_k: int = SKETCH_LG_K) -> Column:
 
 def approx_campaign_reach(campaigns: DataFrame, events: DataFrame,
                           lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Estimated distinct users per stage and label over all history."""
-    labelled = labelled_events(events, campaigns, FUNNEL_TYPES)
+    """Estimated distinct users per stage and label over all history, zero for
+    labels whose events are all of other types."""
+    labelled = labelled_events(events, campaigns)
     etype, user = F.col("event_type"), F.col("user_id")
     return labelled.groupBy(*LABEL).agg(*[
         distinct_estimate(F.when(etype.isin(list(t)), user), lg_k).alias(f"{s}_est")

@@ -17,7 +17,7 @@ from tablero.functions.numbers import ratio_half_up, round_half_up
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH, business, campaigns, cx, surveys, topics
 from tablero.plans.business import MONEY, money_mean
-from tablero.session import list_dirs, path_exists, stable_path
+from tablero.session import list_dirs, make_dir, stable_path
 from tablero.sources.tables import read_table, table_path
 
 PROJECT_TABLES = ["payments", "nps_responses", "support_tickets", "campaigns", "campaign_events",
@@ -98,8 +98,8 @@ def _month_range(first: dt.date, last: dt.date) -> list[Period]:
     return out
 
 
-def _written_months(spark: SparkSession, store: str) -> set[str]:
-    return {name[len("mes="):] for name in list_dirs(spark, store) if name.startswith("mes=")}
+# Entry of a backfill run's log once all its months are stored.
+FINISHED = "finished"
 
 
 def kpi_backfill(spark: SparkSession, payments: DataFrame, nps: DataFrame, tickets: DataFrame,
@@ -108,8 +108,8 @@ def kpi_backfill(spark: SparkSession, payments: DataFrame, nps: DataFrame, ticke
     """Write one partition per month of the headline figures into ``store``.
 
     Without ``months``, every month from the earliest to the latest with data
-    is due, and months already in the store are skipped, so a stopped run
-    resumes where it left off.  Given ``months``, exactly those are
+    is computed anew.  A log beside the partitions holds what each run has done,
+    so that a run which was stopped is resumed where it left off.  Given ``months``, exactly those are
     recomputed and replace their own partitions only (dynamic overwrite).
     Months are written in contiguous chunks whose date range is pushed into
     the scans; each chunk commits atomically."""
@@ -120,9 +120,16 @@ def kpi_backfill(spark: SparkSession, payments: DataFrame, nps: DataFrame, ticke
                   .agg(F.min("d"), F.max("d")).first())
         if bounds[0] is None:
             return spark.createDataFrame([], monthly_kpis(payments, nps, tickets, []).schema)
-        due = [p for p in _month_range(bounds[0], bounds[1])
-               if p.key not in _written_months(spark, store)]
+        runs = f"{store.rstrip('/')}/_runs"
+        known = sorted(list_dirs(spark, runs))
+        done = set(list_dirs(spark, f"{runs}/{known[-1]}")) if known else {FINISHED}
+        if FINISHED in done:
+            log, done = f"{runs}/{len(known):08d}", set()
+        else:
+            log = f"{runs}/{known[-1]}"
+        due = [p for p in _month_range(bounds[0], bounds[1]) if p.key not in done]
     else:
+        log = None
         due = sorted({Period.parse(m) for m in months}, key=lambda p: (p.year, p.month))
     for i in range(0, len(due), months_per_job):
         chunk = due[i:i + months_per_job]
@@ -133,6 +140,10 @@ def kpi_backfill(spark: SparkSession, payments: DataFrame, nps: DataFrame, ticke
                                [p.key for p in chunk])
         (figures.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("mes").parquet(store))
+        for p in chunk if log else []:
+            make_dir(spark, f"{log}/{p.key}")
+    if log:
+        make_dir(spark, f"{log}/{FINISHED}")
     return read_kpi_store(spark, store)
 
 
@@ -159,10 +170,8 @@ MONTHLY_CARDS = {
 
 def write_period_snapshot(df: DataFrame, path: str, period: Period | str) -> None:
     """Store ``df`` as the ``period=YYYY-MM`` partition of ``path``, replacing
-    that partition only (dynamic partition overwrite, committed atomically)."""
-    p = Period.parse(period)
-    (df.withColumn("period", F.lit(p.key)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(path))
+    that partition only, also when ``df`` is empty."""
+    df.write.mode("overwrite").parquet(f"{path}/period={Period.parse(period).key}")
 
 
 def monthly_kpi_report(spark: SparkSession, root: str, period: Period | str,
@@ -177,8 +186,7 @@ def monthly_kpi_report(spark: SparkSession, root: str, period: Period | str,
         path = f"{store.rstrip('/')}/{card}"
         write_period_snapshot(MONTHLY_CARDS[card](spark, root, p.key), path, p)
         stored = f"{path}/period={p.key}"
-        # An empty card writes no partition folder.
-        return card, p.key, spark.read.parquet(stored).count() if path_exists(spark, stored) else 0
+        return card, p.key, spark.read.parquet(stored).count()
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         counts = list(pool.map(run, MONTHLY_CARDS))

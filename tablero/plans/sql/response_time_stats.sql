@@ -16,18 +16,18 @@ WITH s AS (
     SELECT survey,
            CASE WHEN regexp_full_match(d, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
                      AND CAST(d AS DOUBLE) BETWEEN 20 AND 3600
-                THEN CAST(d AS DOUBLE) / 60 END AS minutes
+                THEN CAST(round(CAST(d AS DOUBLE) * 1000) AS BIGINT) END AS ms
     FROM v
 ), g AS (
-    SELECT survey, count(*) AS n_valid, avg(minutes) AS a, median(minutes) AS md,
-           min(minutes) AS lo, max(minutes) AS hi, count(minutes) AS k
+    SELECT survey, count(*) AS n_valid, count(ms) AS k,
+           sum(ms) AS total, CAST(2 * median(ms) AS BIGINT) AS twice, min(ms) AS lo, max(ms) AS hi
     FROM m GROUP BY survey
 )
 SELECT s.survey,
-       CAST(round_even(CAST(CAST(a AS VARCHAR) AS DECIMAL(38,20)), 1) AS DOUBLE) AS promedio_min,
-       CAST(round_even(CAST(CAST(md AS VARCHAR) AS DECIMAL(38,20)), 1) AS DOUBLE) AS mediana_min,
-       CAST(round_even(CAST(CAST(lo AS VARCHAR) AS DECIMAL(38,20)), 1) AS DOUBLE) AS min_min,
-       CAST(round_even(CAST(CAST(hi AS VARCHAR) AS DECIMAL(38,20)), 1) AS DOUBLE) AS max_min,
+       CAST(((10 * total) // ((60000 * k)) + CASE WHEN 2 * ((10 * total) % ((60000 * k))) > (60000 * k) OR (2 * ((10 * total) % ((60000 * k))) = (60000 * k) AND ((10 * total) // ((60000 * k))) % 2 = 1) THEN 1 ELSE 0 END) AS DOUBLE) / 10 AS promedio_min,
+       CAST(((10 * twice) // (120000) + CASE WHEN 2 * ((10 * twice) % (120000)) > 120000 OR (2 * ((10 * twice) % (120000)) = 120000 AND ((10 * twice) // (120000)) % 2 = 1) THEN 1 ELSE 0 END) AS DOUBLE) / 10 AS mediana_min,
+       CAST(((10 * lo) // (60000) + CASE WHEN 2 * ((10 * lo) % (60000)) > 60000 OR (2 * ((10 * lo) % (60000)) = 60000 AND ((10 * lo) // (60000)) % 2 = 1) THEN 1 ELSE 0 END) AS DOUBLE) / 10 AS min_min,
+       CAST(((10 * hi) // (60000) + CASE WHEN 2 * ((10 * hi) % (60000)) > 60000 OR (2 * ((10 * hi) % (60000)) = 60000 AND ((10 * hi) // (60000)) % 2 = 1) THEN 1 ELSE 0 END) AS DOUBLE) / 10 AS max_min,
        coalesce(k, 0) AS respuestas,
        CASE WHEN coalesce(n_valid, 0) = 0 THEN 'Sin datos de duracion' END AS nota
 FROM s LEFT JOIN g USING (survey)

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from tablero.functions.classify import DIFICIL, FACIL, NEUTRO, UNCLASSIFIED, ces_class
 from tablero.functions.dates import month_key, month_label, parse_start, ts_in_days
-from tablero.functions.numbers import lenient_double, ratio_half_even, round_half_even
+from tablero.functions.numbers import lenient_double, ratio_half_even
 from tablero.functions.text import strip_ws
-from tablero.operators.relational import with_share
+from tablero.operators.relational import with_share, with_share_of_many
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH
 from tablero.session import path_exists, scratch_path
@@ -192,17 +192,18 @@ def ces_pooled_monthly(responses: DataFrame) -> DataFrame:
 
 def _minutes(valid: DataFrame) -> DataFrame:
     seconds = lenient_double(F.col("duration_seconds"))
-    kept = F.when(seconds.between(MIN_SECONDS, MAX_SECONDS), seconds / 60)
-    return valid.withColumn("minutes", kept)
+    kept = F.when(seconds.between(MIN_SECONDS, MAX_SECONDS), seconds)
+    return valid.withColumns({"minutes": kept / 60, "_ms": F.round(kept * 1000).cast("long")})
 
 
 def _time_stats(keys: Sequence[str]) -> list[Column]:
-    m = F.col("minutes")
-    return [round_half_even(F.avg(m), 1).alias("promedio_min"),
-            round_half_even(F.median(m), 1).alias("mediana_min"),
-            round_half_even(F.min(m), 1).alias("min_min"),
-            round_half_even(F.max(m), 1).alias("max_min"),
-            F.count(m).alias("respuestas")]
+    """Minutes rounded from whole milliseconds, so that ties are exact."""
+    ms, minute = F.col("_ms"), F.lit(60_000)
+    return [ratio_half_even(F.sum(ms), F.count(ms) * minute, 1).alias("promedio_min"),
+            ratio_half_even((F.median(ms) * 2).cast("long"), 2 * minute, 1).alias("mediana_min"),
+            ratio_half_even(F.min(ms), minute, 1).alias("min_min"),
+            ratio_half_even(F.max(ms), minute, 1).alias("max_min"),
+            F.count(ms).alias("respuestas")]
 
 
 def response_time_stats(responses: DataFrame, period: Period | str,
@@ -255,7 +256,7 @@ def awareness_distribution(responses: DataFrame, period: Period | str,
     answers = rows.select(_kept_answer(F.col(column)).alias("respuesta")).filter(
         F.col("respuesta").isNotNull())
     counts = answers.groupBy("respuesta").agg(F.count(F.lit(1)).alias("respuestas"))
-    return (with_share(counts, "respuestas", "pct_total", dp=1, half_even=True)
+    return (with_share_of_many(counts, "respuestas", "pct_total", dp=1)
             .orderBy(F.col("respuestas").desc(), "respuesta"))
 
 
@@ -279,8 +280,7 @@ def answer_frequencies(responses: DataFrame, period: Period | str) -> DataFrame:
         F.col("respuesta").isNotNull())
     counts = long.groupBy("survey", "pregunta", "respuesta").agg(
         F.count(F.lit(1)).alias("respuestas"))
-    return with_share(counts, "respuestas", "pct_total", by=["survey", "pregunta"], dp=1,
-                      half_even=True)
+    return with_share_of_many(counts, "respuestas", "pct_total", by=["survey", "pregunta"], dp=1)
 
 
 # Data quality.
@@ -324,7 +324,8 @@ def write_valid_and_rejects(responses: DataFrame, path: str) -> tuple[DataFrame,
     in one scan and one write, and return both stores read back."""
     routed = with_reject_reason(responses).withColumn(
         "estado", F.when(F.col("motivo").isNull(), F.lit("valid")).otherwise(F.lit("rejected")))
-    routed.write.mode("overwrite").partitionBy("estado").parquet(path)
+    (routed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("estado").parquet(path))
     spark = responses.sparkSession
     valid = spark.read.parquet(f"{path}/estado=valid") if path_exists(spark, f"{path}/estado=valid") \
         else routed.limit(0).drop("estado")
@@ -432,8 +433,8 @@ def _exports_store(spark: SparkSession, root: str, out: str | None) -> DataFrame
     exports = read_table(spark, root, "survey_exports",
                          ["file_id", "survey", "exported_at", "archive"])
     path = out or scratch_path(spark, "survey_response_store")
-    merge_responses(read_export_archives(exports)).write.mode("overwrite") \
-        .partitionBy("survey").parquet(path)
+    (merge_responses(read_export_archives(exports)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "static").partitionBy("survey").parquet(path))
     return spark.read.parquet(path)
 
 

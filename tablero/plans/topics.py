@@ -14,21 +14,23 @@ texts, or from replies of an external text model stored in ``theme_replies``.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (IDF, CountVectorizer, HashingTF, IndexToString, Normalizer,
+from pyspark.ml.feature import (IDF, HashingTF, IndexToString, Normalizer,
                                 RegexTokenizer, StopWordsRemover, StringIndexer)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablero.functions.dates import in_days
+from tablero.functions.json import is_one_json_value
 from tablero.functions.text import ascii_fold, strip_ws
-from tablero.operators.relational import rank_within, with_share
+from tablero.operators.relational import rank_within, with_share, with_share_of_many
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH
 from tablero.plans.surveys import SURVEYS, SurveySpec, doubts_mode, month_responses, role, survey_names
@@ -149,7 +151,7 @@ def multichoice_option_counts(responses: DataFrame, period: Period | str,
         F.count(F.lit(1)).alias("k"))
     counts = per_resp.groupBy("opcion").agg(F.sum("k").alias("menciones"),
                                             F.count(F.lit(1)).alias("respondentes"))
-    return with_share(counts, "menciones", "pct_menciones", dp=1, half_even=True).select(
+    return with_share_of_many(counts, "menciones", "pct_menciones", dp=1).select(
         "opcion", "menciones", "pct_menciones", "respondentes")
 
 
@@ -166,16 +168,14 @@ def parse_theme_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     the JSON array between a reply's first '[' and last ']', and the
     reply_id values that hold no such array.
 
-    Spark's JSON reader stops after the first complete value, so the span is
-    parsed as the only member of an object, ``{"a": <span>}``: text after the
-    array then breaks the object and the row is rejected, and a second
-    top-level key shows up in ``json_object_keys``.  Every element must be an
-    object; missing fields default to '', 0 and 0.0."""
+    The span must be one strict JSON value, an array whose elements are all
+    objects; missing fields default to '', 0 and 0.0."""
     span = F.regexp_extract(F.col("reply"), r"(?s)\[.*\]", 0)
     wrapped = F.concat(F.lit('{"a":'), span, F.lit("}"))
     raw = F.from_json(wrapped, RAW_SCHEMA, JSON_OPTIONS)["a"]
     ok = ((span != "")
-          & F.coalesce(F.size(F.json_object_keys(wrapped)) == 1, F.lit(False))
+          & is_one_json_value(span)
+          & F.coalesce(F.schema_of_variant(F.try_parse_json(span)).rlike("^ARRAY<(OBJECT|VOID)"), F.lit(False))
           & raw.isNotNull()
           & F.coalesce(F.forall(raw, lambda e: F.coalesce(e.startswith("{"), F.lit(False))),
                        F.lit(False)))
@@ -298,50 +298,47 @@ def doubt_theme_clusters(responses: DataFrame, period: Period | str, k: int = 6,
                          seed: int = 7, terms_per_theme: int = 3,
                          specs: Sequence[SurveySpec] = SURVEYS) -> DataFrame:
     """Unsupervised themes: k-means over TF-IDF of folded words (Portuguese
-    stop words removed); each theme is named by its heaviest centre terms and
+    stop words removed); each theme is named by the words most of its texts hold and
     counts its texts per survey."""
-    texts = with_folded(doubt_texts(responses, period, specs))
-    empty = responses.sparkSession.createDataFrame(
-        [], "survey string, cluster int, tema string, respuestas bigint, pct_total double")
-    if texts.limit(1).count() == 0:
-        return empty
-    stop = StopWordsRemover.loadDefaultStopWords("portuguese")
-    folded_stop = sorted({w.encode("ascii", "ignore").decode() for w in stop} | set(stop))
-    features = Pipeline(stages=[
+    spark = responses.sparkSession
+    schema = "survey string, cluster int, tema string, respuestas bigint"
+    stop = sorted({unicodedata.normalize("NFKD", w).encode("ascii", "ignore").decode()
+                   for w in StopWordsRemover.loadDefaultStopWords("portuguese")})
+    words = Pipeline(stages=[
         RegexTokenizer(inputCol="_folded", outputCol="_words", pattern="[a-z0-9]+", gaps=False,
                        minTokenLength=3),
-        StopWordsRemover(inputCol="_words", outputCol="_kept", stopWords=folded_stop),
-        CountVectorizer(inputCol="_kept", outputCol="_tf", vocabSize=1 << 14),
-        IDF(inputCol="_tf", outputCol="_tfidf"),
-        Normalizer(inputCol="_tfidf", outputCol="_features"),
-    ]).fit(texts)
+        StopWordsRemover(inputCol="_words", outputCol="_kept", stopWords=stop),
+        HashingTF(inputCol="_kept", outputCol="_tf", numFeatures=HASHED_FEATURES)])
+    texts = with_folded(doubt_texts(responses, period, specs))
     # k-means passes over the vectors once per iteration; keep them instead
     # of recomputing the text pipeline each time.
-    featured = features.transform(texts).persist(StorageLevel.MEMORY_AND_DISK)
-    # k-means cannot seed more centres than there are distinct points.
-    distinct_points = featured.select(F.array_sort("_kept")).distinct().limit(k).count()
-    if distinct_points == 0:
-        return empty
-    model = KMeans(featuresCol="_features", predictionCol="cluster", k=max(2, distinct_points),
-                   seed=seed, maxIter=30).fit(featured) if distinct_points > 1 else None
-    vocab = features.stages[2].vocabulary
-    featured.unpersist()
-    if model is None:
-        clustered = featured.withColumn("cluster", F.lit(0))
-        centers = [None]
-    else:
-        clustered = model.transform(featured)
-        centers = model.clusterCenters()
-    names = [(i, "" if c is None else
-              " ".join(vocab[j] for j in c.argsort()[::-1][:terms_per_theme] if c[j] > 0))
-             for i, c in enumerate(centers)]
-    spark = responses.sparkSession
-    name_df = spark.createDataFrame(names, "cluster int, tema string")
-    counts = (clustered.groupBy("survey", "cluster")
-              .agg(F.count(F.lit(1)).alias("respuestas")))
-    shared = with_share(counts, "respuestas", "pct_total", by=["survey"], dp=1, half_even=True)
-    return shared.join(F.broadcast(name_df), "cluster").select(
-        "survey", "cluster", "tema", "respuestas", "pct_total")
+    featured = words.fit(texts).transform(texts).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # k-means cannot seed more centres than there are distinct points.
+        points = featured.select(F.array_sort("_kept")).distinct().limit(k).count()
+        if points > 1:
+            model = Pipeline(stages=[
+                IDF(inputCol="_tf", outputCol="_tfidf"), Normalizer(inputCol="_tfidf", outputCol="_features"),
+                KMeans(featuresCol="_features", predictionCol="cluster", k=points, seed=seed, maxIter=30),
+            ]).fit(featured)
+            clustered = model.transform(featured)
+        else:
+            clustered = featured.withColumn("cluster", F.lit(0))
+        terms = (clustered.select("cluster", F.explode(F.array_distinct("_kept")).alias("term"))
+                 .groupBy("cluster", "term").agg(F.count(F.lit(1)).alias("n")))
+        named = rank_within(terms, ["cluster"], [F.desc("n"), F.col("term")]).filter(
+            F.col("rank") <= terms_per_theme).groupBy("cluster").agg(
+            F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "term"))),
+                                     lambda t: t["term"]), " ").alias("tema"))
+        counts = clustered.groupBy("survey", "cluster").agg(F.count(F.lit(1)).alias("respuestas"))
+        # One row per survey and theme; computed before the vectors are released.
+        rows = counts.join(named, "cluster", "left").select(
+            "survey", "cluster", F.coalesce("tema", F.lit("")), "respuestas").collect()
+    finally:
+        featured.unpersist()
+    shared = with_share(spark.createDataFrame(rows, schema), "respuestas", "pct_total", by=["survey"],
+                        dp=1, half_even=True)
+    return shared.select("survey", "cluster", "tema", "respuestas", "pct_total")
 
 
 # Jobs over the tables under ``root``.

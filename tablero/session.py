@@ -116,3 +116,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Make a folder on its (Hadoop) file system."""
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)

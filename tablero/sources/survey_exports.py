@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -90,11 +90,6 @@ def _open_text(payload: bytes, zipped: bool):
     return io.TextIOWrapper(raw, encoding="utf-8-sig", newline="")
 
 
-def archive_text(payload: bytes) -> str:
-    """The first member of a zip archive, decoded as UTF-8 (BOM tolerated)."""
-    return _open_text(payload, zipped=True).read()
-
-
 def _frames(records: Iterator[dict[str, str]], meta: tuple) -> Iterator[pd.DataFrame]:
     file_id, survey, exported_at = meta
     chunk: list[list[str | None]] = []
@@ -120,6 +115,7 @@ def _frame(rows: list, start: int, meta: tuple) -> pd.DataFrame:
 
 
 def _decode(batches: Iterator[pd.DataFrame], zipped: bool) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(2**31 - 1)  # cells may be of any length
     for batch in batches:
         for row in batch.itertuples(index=False):
             with _open_text(bytes(row.content), zipped) as text:
@@ -163,9 +159,3 @@ def as_landed(records: DataFrame) -> DataFrame:
     """Rename export columns to the landed spreadsheet names."""
     return records.select("survey", *[F.col(f"`{c}`").alias(LANDED_NAMES[c])
                                       for c in EXPORT_COLUMNS])
-
-
-def latest_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Keep the first row per key in ``order`` (for small keyed tables)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")

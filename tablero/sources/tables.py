@@ -19,7 +19,3 @@ def read_table(spark: SparkSession, root: str, name: str,
     """Read one table, keeping only ``columns`` when given."""
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
-
-
-def table_schema(spark: SparkSession, root: str, name: str):
-    return spark.read.parquet(table_path(root, name)).schema

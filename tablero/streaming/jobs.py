@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablero.functions.classify import is_detractor, is_neutral, is_promoter
 from tablero.functions.dates import month_key
-from tablero.operators.relational import active_groups, join_dimension
+from tablero.operators.relational import active_groups
 from tablero.plans.business import MONEY
 from tablero.plans.campaigns import (FUNNEL_TYPES, LABEL, STAGE_COLS, STAGES, rates,
                                      section_visits)
@@ -102,8 +102,8 @@ def daily_payments_aggregate(payments: DataFrame) -> DataFrame:
 
 def trend_stage_facts(events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Distinct (mes, pais, canal, user_id, stage) of tracked campaigns."""
-    labelled = join_dimension(events.filter(F.col("event_type").isin(FUNNEL_TYPES)),
-                              campaigns.select("campaign_id", "pais", "canal"), "campaign_id")
+    labelled = events.filter(F.col("event_type").isin(FUNNEL_TYPES)).join(
+        campaigns.select("campaign_id", "pais", "canal"), "campaign_id")
     etype = F.col("event_type")
     stage = F.lit(None).cast("string")
     for name, types in STAGES.items():
@@ -132,8 +132,8 @@ FACT_COLUMNS = ["kind", "mes", "campana", "pais", "canal", "user_id", "day", "ta
 def conversion_facts(events: DataFrame, tracks: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Distinct stage, open and visit facts from both streams, unioned."""
     dim = campaigns.select("campaign_id", F.col("nombre").alias("campana"), "pais", "canal")
-    labelled = join_dimension(events.filter(F.col("event_type").isin(FUNNEL_TYPES)
-                                            & F.col("user_id").isNotNull()), dim, "campaign_id")
+    labelled = events.filter(F.col("event_type").isin(FUNNEL_TYPES)
+                             & F.col("user_id").isNotNull()).join(dim, "campaign_id")
     etype = F.col("event_type")
     stage = F.lit(None).cast("string")
     for name, types in STAGES.items():
@@ -181,8 +181,8 @@ class ConversionStore:
         return f"{self.base}/{name}"
 
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
-        # One task per month, so each (month, batch) is written as one file.
-        (df.withColumn("batch_id", F.lit(batch_id)).repartition("mes").write.mode("overwrite")
+        # Rows of a month go to as many tasks as their size asks for.
+        (df.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "mes").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("mes", "batch_id")
          .parquet(self.path(name)))
 

@@ -114,7 +114,12 @@ def test_approx_reach_within_bound(spark, root):
 def test_open_rate_matrix_columns(spark, root):
     df = cp.open_rate_matrix_job(spark, root)
     assert df.columns[0] == "mes" and len(df.columns) > 1
-    assert df.count() == cp.campaign_trend_job(spark, root).select("mes").distinct().count()
+    trend = cp.campaign_trend_job(spark, root).collect()
+    want = {(r.mes, f"{r.pais} {r.canal}"): r.abiertos if r.pct_open_rate is None else r.pct_open_rate
+            for r in trend}
+    rows = df.collect()
+    assert {r.mes for r in rows} == {r.mes for r in trend}
+    assert all(r[c] == want.get((r.mes, c)) for r in rows for c in df.columns[1:])
 
 
 def test_daily_active_users_within_bound(spark, root):

@@ -51,5 +51,11 @@ def test_approx_quantiles_close_to_exact(spark, root):
     for r in approx:
         e = exact[(r.mes, r.motivo)]
         assert r.n == e.n
-        assert e.p50_hs is not None and r.p50_hs is not None
-        assert r.p50_hs <= e.max_hs
+    tickets = spark.read.parquet(f"{root}/support_tickets.parquet").filter(
+        "resolution_time_hours is not null").toPandas()
+    tickets["mes"] = tickets["created_at"].dt.strftime("%Y-%m")
+    for r in approx:
+        hours = tickets.loc[tickets["mes"] == r.mes, "resolution_time_hours"]
+        assert hours.min() <= r.p50_hs <= r.p90_hs <= hours.max()
+        e = exact[(r.mes, r.motivo)]
+        assert r.n < 30 or (abs(r.p50_hs - e.p50_hs) <= 0.15 * e.p50_hs and abs(r.p90_hs - e.p90_hs) <= 0.15 * e.p90_hs)

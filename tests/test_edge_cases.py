@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tablero.functions.json import top_level_equals
 from tablero.plans import business, campaigns, cx, surveys, topics
 
 COLS = ["survey", "response_id", "start_date", "status", "finished", "duration_seconds",
@@ -102,3 +103,51 @@ def test_funnel_reads_each_table_once(spark, root):
                campaigns.campaign_funnel_monthly_job(spark, root)]:
         assert _scans(df, "campaign_events") == 1
         assert _scans(df, "page_tracks") == 1
+
+
+def test_response_times_round_exact_ties_to_even(spark):
+    # 279 s and 39 s average 2.65 minutes.
+    rows = [("fees", str(i), "2026-03-05 09:00:00", None, "1", d, "", "", None, None)
+            for i, d in enumerate(["279", "39", "30\n", "NaN"])]
+    for df in (surveys.response_time_monthly(_responses(spark, rows)),
+               surveys.response_time_stats(_responses(spark, rows), "2026-03").filter("survey = 'fees'")):
+        r = df.first()
+        assert (r.promedio_min, r.mediana_min, r.min_min, r.max_min, r.respuestas) == (2.6, 2.6, 0.6, 4.6, 2)
+
+
+def test_only_strict_json_events_match(spark):
+    # Corrupted event data, made up for the test.
+    good = ['{"step":101}', '{"step":"101"}', ' {"a":{"b":[1]},"step":101} ']
+    bad = ["{'step':101}", '{"step":101} xyz', '{"step":101}}', '{"step":101},{"a":1}', '{"a":{"step":101}}', "", None]
+    df = spark.createDataFrame([(t,) for t in good + bad], "t string")
+    assert [r[0] for r in df.select(top_level_equals(F.col("t"), "step", "101")).collect()] == [True] * 3 + [False] * 7
+
+
+def test_theme_replies_are_rows_or_empty_or_rejected(spark):
+    # Model replies made up for the test.
+    one = '{"categoria":"x","cantidad":1,"porcentaje":2.5}'
+    replies = ["[" + one + "]", "text [" + one + "," + one + "] text", "[]", '{"temas":[' + one + "]} Nota [1]", '["{x}"]',
+               '["{\\"a\\":1}"]', "[" + one + ",3]", "none", "[" + one]
+    df = spark.createDataFrame([(i, "fees", None, r) for i, r in enumerate(replies)],
+                               "reply_id long, survey string, requested_at timestamp_ntz, reply string")
+    rows, rejected = topics.parse_theme_replies(df)
+    assert sorted(r.reply_id for r in rows.collect()) == [0, 1, 1]
+    assert sorted(r.reply_id for r in rejected.collect()) == [3, 4, 5, 6, 7, 8]
+
+
+def test_reach_keeps_labels_without_funnel_events(spark):
+    dim = campaigns.campaign_dimension(spark, [(1, "flow", "AR", "PUSH")])
+    events = spark.createDataFrame([(1, 5, "click")], "campaign_id long, user_id long, event_type string")
+    assert [tuple(r) for r in campaigns.approx_campaign_reach(dim, events).collect()] == [("flow", "AR", "PUSH", 0, 0, 0)]
+
+
+def test_an_empty_rerun_leaves_no_old_rejects(spark, tmp_path):
+    rows = _responses(spark, [("fees", "1", "n/a", None, "1", "60", "", "", None, None)])
+    assert surveys.write_valid_and_rejects(rows, str(tmp_path / "q"))[1].count() == 1
+    assert surveys.write_valid_and_rejects(rows.limit(0), str(tmp_path / "q"))[1].count() == 0
+
+
+def test_plans_of_funnel_and_free_text_shares(spark, root):
+    funnel = campaigns.campaign_funnel_monthly_job(spark, root)._jdf.queryExecution().toString()
+    assert "ObjectHashAggregate" not in funnel
+    assert "Window" not in surveys.answer_frequencies_job(spark, root)._jdf.queryExecution().toString()

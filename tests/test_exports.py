@@ -115,3 +115,14 @@ def test_export_records_match_brute_force(spark, root):
     got = [(r.file_id, r.record_no, r.ResponseId, r.Q1, r.Q3)
            for r in sv.survey_export_records_job(spark, root).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_cells_of_any_length(spark):
+    out = io.StringIO()
+    csv.writer(out).writerows([["ResponseId", "Q1"], ["q", "q"], ["{}", "{}"], ["r1", "x" * 200_000]])
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as z:
+        z.writestr("a.csv", out.getvalue())
+    df = spark.createDataFrame([(1, "fees", None, bytearray(packed.getvalue()))],
+                               "file_id long, survey string, exported_at timestamp_ntz, archive binary")
+    assert [len(r.Q1) for r in se.read_export_archives(df).collect()] == [200_000]

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tablero.plans import business, expected_sql, report
@@ -15,20 +16,43 @@ def test_period_query_binds_parameters(spark, duck, root):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_backfill_resume_and_rerun(spark, duck, root, tmp_path):
+def test_backfill_resumes_a_stopped_run_and_recomputes_after_a_finished_one(
+        spark, duck, root, tmp_path, monkeypatch):
     store = str(tmp_path / "kpis")
     payments, nps, tickets = report._sources(spark, root)
-    # A first run that only gets two months done, as if it had stopped.
-    report.kpi_backfill(spark, payments, nps, tickets, store, months=["2025-01", "2025-02"])
-    assert report._written_months(spark, store) == {"2025-01", "2025-02"}
+    figures, asked = report.monthly_kpis, []
+
+    def stopping(*args):
+        if len(asked) == 2:
+            raise KeyboardInterrupt
+        asked.append(args[3])
+        return figures(*args)
+    monkeypatch.setattr(report, "monthly_kpis", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        report.kpi_backfill(spark, payments, nps, tickets, store, months_per_job=5)
+    monkeypatch.setattr(report, "monthly_kpis", lambda *args: asked.append(args[3]) or figures(*args))
     full = report.kpi_backfill(spark, payments, nps, tickets, store, months_per_job=5)
+    assert len(sum(asked, [])) == len(set(sum(asked, []))) == full.count()
     assert_same_rows(full, duck, expected_sql("kpi_backfill"))
     before = {r.mes: r for r in full.collect()}
-    report.kpi_backfill(spark, payments.filter(F.lit(False)), nps, tickets, store,
-                        months=["2025-03"])
+
+    late = payments.filter("txn_id is not null and created_at >= '2025-03-01'").limit(1)
+    month = late.first().created_at.strftime("%Y-%m")
+    again = {r.mes: r for r in report.kpi_backfill(spark, payments.union(late), nps, tickets, store).collect()}
+    assert again[month].transacciones == before[month].transacciones + 1
+    report.kpi_backfill(spark, payments.filter(F.lit(False)), nps, tickets, store, months=["2025-04"])
     after = {r.mes: r for r in report.read_kpi_store(spark, store).collect()}
-    assert after["2025-03"].transacciones == 0
-    assert all(after[m] == before[m] for m in before if m != "2025-03")
+    assert after["2025-04"].transacciones == 0
+    assert all(after[m] == again[m] for m in again if m != "2025-04")
+
+
+def test_an_empty_rerun_replaces_the_stored_month(spark, tmp_path):
+    path = str(tmp_path / "card")
+    rows = spark.createDataFrame([(1,)], "n int")
+    for month in ("2026-02", "2026-03"):
+        report.write_period_snapshot(rows, path, month)
+    report.write_period_snapshot(rows.limit(0), path, "2026-03")
+    assert [r.period for r in spark.read.parquet(path).collect()] == ["2026-02"]
 
 
 def test_monthly_report_replaces_only_its_month(spark, root, tmp_path):

@@ -23,6 +23,13 @@ def _land(files, root, name, upto):
         shutil.copy(f, target)
 
 
+def _copy_tables(root, land, *names):
+    """Copy whole tables into a new folder of its own, whatever the mode of ``root``."""
+    os.makedirs(land)
+    for name in names:
+        shutil.copyfile(f"{root}/{name}.parquet", f"{land}/{name}.parquet")
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
@@ -53,7 +60,7 @@ def test_aggregation_streams_resume_without_double_counting(spark, root, tmp_pat
 
 def test_trend_stream_matches_batch(spark, root, tmp_path):
     land = str(tmp_path / "land")
-    shutil.copytree(root, land, ignore=shutil.ignore_patterns("campaign_events.parquet"))
+    _copy_tables(root, land, "campaigns")
     files = _split_table(spark, root, "campaign_events", str(tmp_path), parts=5)
     base = str(tmp_path / "stream")
     _land(files, land, "campaign_events", 3)
@@ -71,8 +78,7 @@ def test_trend_stream_matches_batch(spark, root, tmp_path):
 
 def test_conversion_stream_matches_monthly_funnel(spark, root, tmp_path):
     land = str(tmp_path / "land")
-    shutil.copytree(root, land, ignore=shutil.ignore_patterns("campaign_events.parquet",
-                                                              "page_tracks.parquet"))
+    _copy_tables(root, land, "campaigns")
     ev = _split_table(spark, root, "campaign_events", str(tmp_path / "e"), parts=3)
     tr = _split_table(spark, root, "page_tracks", str(tmp_path / "t"), parts=3)
     base = str(tmp_path / "stream")

@@ -88,7 +88,15 @@ def test_typed_and_approx(spark, root):
     exact = {(r.survey, r.mes): r for r in sv.response_time_monthly_job(spark, root).collect()}
     for r in sv.approx_response_time_quantiles_job(spark, root).collect():
         assert r.respuestas == exact[(r.survey, r.mes)].respuestas
-        assert exact[(r.survey, r.mes)].min_min - 0.05 <= r.p50_min <= exact[(r.survey, r.mes)].max_min + 0.05
+    durations = {}
+    for r in sv._minutes(sv.valid_responses(spark.read.parquet(f"{root}/survey_responses.parquet"))).filter(
+            "minutes is not null").select("survey", F.date_format("start_ts", "yyyy-MM").alias("mes"), "minutes").collect():
+        durations.setdefault((r.survey, r.mes), []).append(r.minutes)
+    for r in sv.approx_response_time_quantiles_job(spark, root).collect():
+        kept = durations[r.survey, r.mes]
+        for value, share in ((r.p50_min, 0.5), (r.p90_min, 0.9)):
+            below, upto = sum(m < value for m in kept), sum(m <= value for m in kept)
+            assert below <= share * len(kept) + 1 and upto >= share * len(kept) - 1
 
 
 def test_shares_add_up(spark, root):
