@@ -25,7 +25,7 @@ MOST_COPIES = 2       # a source gives at most this many times its words
 
 # Documents of one source that are balanced in one task.  The few that stay
 # undecided in each meet in a further pass.
-UNITS = 20_000
+UNITS = 2_000
 EPS = 1e-9
 
 
