@@ -35,7 +35,9 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.tokens[rank] = token
         self.longest = max(map(len, ranks))
         self.parts = {rank: self._parts(token, rank) for token, rank in ranks.items()}
         self.merged = {parts: rank for rank, parts in self.parts.items() if parts[0] != rank}
@@ -142,10 +144,11 @@ class PrefixEncoding:
         return len(self.data) - start
 
     def tokens(self) -> list[int]:
-        found, end = [], len(self.data)
+        found, end, last, known = [], len(self.data), self.last, self.vocabulary.tokens
         while end:
-            found.append(self.last[end])
-            end -= len(self.vocabulary.tokens[self.last[end]])
+            token = last[end]
+            found.append(token)
+            end -= len(known[token])
         return found[::-1]
 
 
@@ -154,10 +157,10 @@ class Encoder:
 
     The split pattern always parts a text before a space that has a character
     other than white space before or after it.  So texts are cut there first, and
-    only new words go through the pattern."""
+    only new words go through the pattern, unless they are letters alone."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = PATTERN):
-        self.vocabulary, self.pattern = vocabulary, pattern
+        self.vocabulary, self.pattern = vocabulary, regex.compile(pattern)
         self.known: dict[str, bytes] = {}  # words without the space before them
 
     def encode(self, text: str) -> bytes:
@@ -190,16 +193,18 @@ class Encoder:
             yield first + b"".join(map(known.__getitem__, words))
 
     def _parts(self, text: str, coder: PrefixEncoding) -> bytes:
-        ids = array("I")
-        for part in regex.findall(self.pattern, text):
+        # A space and letters are one part.
+        parts = [text] if text[1:].isalpha() and text[0] == " " else self.pattern.findall(text)
+        ids = []
+        for part in parts:
             data = part.encode()
             rank = self.vocabulary.ranks.get(data)
             if rank is None:
                 coder.turn_to(data)
-                ids.extend(coder.tokens())
+                ids += coder.tokens()
             else:
                 ids.append(rank)
-        return ids.tobytes()
+        return array("I", ids).tobytes()
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.vocabulary.tokens.__getitem__, array("I", ids)))
