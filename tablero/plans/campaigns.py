@@ -83,11 +83,16 @@ def stage_counts(events: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def section_visits(tracks: DataFrame, first: dt.date | None = None,
                    last: dt.date | None = None) -> DataFrame:
-    """Distinct (user_id, ds, section) visits to the target sections.
-
-    Paths match exactly; the pricing section also needs top-level step 101."""
+    """Distinct (user_id, ds, section) visits to the target sections."""
     if first is not None:
         tracks = tracks.filter(in_days(tracks, "ds", first, last))
+    return section_views(tracks).distinct()
+
+
+def section_views(tracks: DataFrame) -> DataFrame:
+    """(user_id, ds, section) of every view of a target section, repeats included.
+
+    Paths match exactly; the pricing section also needs top-level step 101."""
     path = F.col("path")
     section = (F.when(path == COSTOS_PATH, F.lit("costos"))
                .when((path == PRICING_PATH)
@@ -95,8 +100,7 @@ def section_visits(tracks: DataFrame, first: dt.date | None = None,
                      F.lit("pricing")))
     return (tracks.filter(path.isin(COSTOS_PATH, PRICING_PATH))
             .select(F.col("usr.user_id").alias("user_id"), "ds", section.alias("section"))
-            .filter(F.col("user_id").isNotNull() & F.col("section").isNotNull())
-            .distinct())
+            .filter(F.col("user_id").isNotNull() & F.col("section").isNotNull()))
 
 
 def open_days(events: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -228,12 +232,14 @@ def section_visitors_daily(tracks: DataFrame) -> DataFrame:
 
 
 def campaign_trend(campaigns: DataFrame, events: DataFrame, period: Period | str,
-                   months: int = 5) -> DataFrame:
+                   months: int = 5, whole_months: bool = False) -> DataFrame:
     """Monthly stage users and open rate per country and channel over the
     window from ``end - months`` (same day, clamped) to the month's end, so
-    the first month of the window is partial."""
+    the first month of the window is partial.  With ``whole_months`` the window
+    starts on that month's first day."""
     p = Period.parse(period)
-    labelled = _month_events(events, campaigns, p.trailing_start_from_end(months), p.end)
+    start = p.trailing_start_of_month(months) if whole_months else p.trailing_start_from_end(months)
+    labelled = _month_events(events, campaigns, start, p.end)
     keyed = labelled.withColumn("mes", month_key(F.col("ds_dt")))
     counts = active_groups(stage_counts(keyed, ["mes", "pais", "canal"]), STAGE_COLS)
     return (rates(counts, with_conversion=False)

@@ -213,12 +213,15 @@ def register_tables(spark: SparkSession, root: str, names: list[str] = PROJECT_T
         spark.read.parquet(table_path(root, name)).createOrReplaceTempView(name)
 
 
-def period_query(spark: SparkSession, root: str, sql: str, period: Period | str) -> DataFrame:
+def period_query(spark: SparkSession, root: str, sql: str, period: Period | str,
+                 table: str | None = None) -> DataFrame:
     """Run ``sql`` over the tables with ``:year``, ``:month``, ``:start_date``,
     ``:end_date``, ``:prev_start_date`` and ``:prev_end_date`` bound as typed
-    parameters (never spliced into the text)."""
+    parameters (never spliced into the text).  SQL that serves several tables
+    reads ``IDENTIFIER(:table)``."""
     register_tables(spark, root)
-    return spark.sql(sql, args=Period.parse(period).sql_args())
+    args = Period.parse(period).sql_args()
+    return spark.sql(sql, args=args | {"table": table} if table else args)
 
 
 # Jobs over the tables under ``root``.

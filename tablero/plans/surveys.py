@@ -13,6 +13,7 @@ them to common roles so every metric runs over all surveys in one pass.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,8 +27,9 @@ from tablero.functions.text import strip_ws
 from tablero.operators.relational import with_share, with_share_of_many
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH
-from tablero.session import path_exists, scratch_path
-from tablero.sources.survey_exports import as_landed, merge_responses, read_export_archives
+from tablero.session import path_exists, scratch_path, stable_path
+from tablero.sources.survey_exports import (as_landed, merge_responses, read_export_archives,
+                                            stored_records)
 from tablero.sources.tables import read_table
 
 # Accepted spellings of a finished response, and status values of previews.
@@ -424,32 +426,29 @@ def survey_duplicate_responses_job(spark, root) -> DataFrame:
     return survey_duplicate_responses(_responses(spark, root))
 
 
-# Effort from the merged export store.
+# Responses from the export archives.
 
-def _exports_store(spark: SparkSession, root: str, out: str | None) -> DataFrame:
-    """Decode every archive once, merge re-exports and write the store (one
-    folder per survey); the metric reads the written store, so the Python
-    decoding never runs twice."""
+def _merged_exports(spark: SparkSession, root: str, store: str | None) -> DataFrame:
+    """Merged responses of all exports.  Jobs over the same tables share one
+    store of decoded records, so each archive is decoded once."""
     exports = read_table(spark, root, "survey_exports",
                          ["file_id", "survey", "exported_at", "archive"])
-    path = out or scratch_path(spark, "survey_response_store")
-    (merge_responses(read_export_archives(exports)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("survey").parquet(path))
-    return spark.read.parquet(path)
+    key = hashlib.sha1(root.encode()).hexdigest()[:16]
+    return merge_responses(stored_records(exports, store or stable_path(spark, "survey_exports", key)))
 
 
-def survey_response_merge_job(spark, root, out: str | None = None) -> DataFrame:
-    """The merged export store: one row per (survey, ResponseId), newest values."""
-    return _exports_store(spark, root, out)
+def survey_response_merge_job(spark, root, store: str | None = None) -> DataFrame:
+    """One row per (survey, ResponseId) of all exports, with the newest values."""
+    return _merged_exports(spark, root, store)
 
 
 def export_ces_monthly(merged: DataFrame) -> DataFrame:
-    """Effort shares per survey and month over the merged export store."""
+    """Effort shares per survey and month over merged exports."""
     return ces_trend_all_months(as_landed(merged))
 
 
-def export_ces_monthly_job(spark, root, out: str | None = None) -> DataFrame:
-    return export_ces_monthly(_exports_store(spark, root, out))
+def export_ces_monthly_job(spark, root, store: str | None = None) -> DataFrame:
+    return export_ces_monthly(_merged_exports(spark, root, store))
 
 
 def survey_export_records_job(spark, root) -> DataFrame:

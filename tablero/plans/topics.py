@@ -126,16 +126,21 @@ def doubt_sample_per_survey(responses: DataFrame, period: Period | str, n: int =
 def doubt_term_frequencies(responses: DataFrame, period: Period | str, top: int = TOP_TERMS,
                            specs: Sequence[SurveySpec] = SURVEYS) -> DataFrame:
     """Per survey, the ``top`` folded terms (runs of a-z0-9, 3+ characters)
-    by mentions, with the number of texts holding each."""
-    texts = doubt_texts_of(month_responses(responses, period), specs).withColumn(
-        "_text_id", F.monotonically_increasing_id())
+    by mentions, with the number of texts holding each.
+
+    A text's terms are sorted, so that the first of equal ones stands for the
+    text: both counts then come from one aggregation that combines before it
+    shuffles."""
+    texts = doubt_texts_of(month_responses(responses, period), specs)
     terms = F.filter(F.regexp_extract_all(F.lower(ascii_fold(F.col("text"))),
                                           F.lit("[a-z0-9]+"), 0),
                      lambda t: F.length(t) >= MIN_TERM)
-    per_text = (texts.select("survey", "_text_id", F.explode(terms).alias("term"))
-                .groupBy("survey", "term", "_text_id").agg(F.count(F.lit(1)).alias("k")))
-    counts = per_text.groupBy("survey", "term").agg(F.sum("k").alias("menciones"),
-                                                    F.count(F.lit(1)).alias("textos"))
+    # Each term, and whether it is the first of its kind in the text.
+    marked = F.transform("terms", lambda t, i: F.struct(
+        t.alias("term"), (~t.eqNullSafe(F.get("terms", i - 1))).alias("first")))
+    counts = (texts.select("survey", F.array_sort(terms).alias("terms"))
+              .select("survey", F.inline(marked)).groupBy("survey", "term")
+              .agg(F.count(F.lit(1)).alias("menciones"), F.count_if("first").alias("textos")))
     ranked = top_n_per_group(counts, ["survey"], [F.col("menciones").desc(), F.col("term")],
                              top, F.xxhash64("term"))
     return ranked.select("survey", F.col("rank").cast("int").alias("rank"), "term",

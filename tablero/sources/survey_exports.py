@@ -14,10 +14,12 @@ a survey does not have is NULL.
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import io
 import sys
+import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -25,6 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from tablero.session import list_dirs, make_dir, path_exists
+
 # The decoder runs in Python workers; shipping this module's code with the
 # tasks (instead of a reference to it) means executors only need pandas, not
 # this package.
@@ -45,6 +49,7 @@ LANDED_NAMES = {"StartDate": "start_date", "EndDate": "end_date", "Status": "sta
 _META = [StructField("file_id", LongType()), StructField("survey", StringType()),
          StructField("exported_at", TimestampNTZType()), StructField("record_no", LongType())]
 RECORD_SCHEMA = StructType(_META + [StructField(c, StringType()) for c in EXPORT_COLUMNS])
+STORED_SCHEMA = StructType([StructField("digest", LongType()), *RECORD_SCHEMA])
 
 
 # Records handed back to Spark per Arrow batch while decoding one file.
@@ -119,8 +124,8 @@ def _decode(batches: Iterator[pd.DataFrame], zipped: bool) -> Iterator[pd.DataFr
     for batch in batches:
         for row in batch.itertuples(index=False):
             with _open_text(bytes(row.content), zipped) as text:
-                yield from _frames(iter_records(text), (row.file_id, row.survey,
-                                                        row.exported_at))
+                for frame in _frames(iter_records(text), (row.file_id, row.survey, row.exported_at)):
+                    yield frame.assign(digest=row.digest) if "digest" in batch else frame
 
 
 def read_export_archives(exports: DataFrame) -> DataFrame:
@@ -129,6 +134,43 @@ def read_export_archives(exports: DataFrame) -> DataFrame:
     return files.mapInPandas(lambda it: _decode(it, zipped=True), RECORD_SCHEMA)
 
 
+def select_exports(exports: DataFrame, first: dt.date | None = None, last: dt.date | None = None,
+                   surveys: Sequence[str] | None = None) -> DataFrame:
+    """Exports whose range of days meets ``first`` to ``last``, of some surveys or
+    of all.  Chosen before decoding, so the other archives are never opened."""
+    if first is not None:
+        exports = exports.filter(F.col("range_end") >= F.lit(first))
+    if last is not None:
+        exports = exports.filter(F.col("range_start") <= F.lit(last))
+    return exports if surveys is None else exports.filter(F.col("survey").isin(list(surveys)))
+
+
+def stored_records(exports: DataFrame, store: str) -> DataFrame:
+    """Response records of ``exports`` from ``store``, a folder of decoded records
+    that first gets those of the archives it does not know yet.
+
+    An archive is known by a digest of its bytes and of what the table says about
+    it, so a changed archive is decoded anew and what is no longer in ``exports``
+    does not count.  A run that was stopped leaves nothing that is read."""
+    spark, store = exports.sparkSession, store.rstrip("/")
+    keyed = exports.withColumn("digest", F.xxhash64("file_id", "survey", "exported_at", "archive"))
+
+    def read(part: str, schema: StructType | str) -> DataFrame:
+        paths = [f"{store}/{run}/{part}" for run in list_dirs(spark, store)
+                 if path_exists(spark, f"{store}/{run}/complete")]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+    new = keyed.join(read("archives", "digest bigint"), "digest", "left_anti")
+    if not new.isEmpty():
+        run = f"{store}/{uuid.uuid4().hex}"
+        new.select("digest").write.parquet(f"{run}/archives")
+        (new.select(*[F.col(c) for c in ("file_id", "survey", "exported_at", "digest")],
+                    F.col("archive").alias("content"))
+         .mapInPandas(lambda it: _decode(it, zipped=True), STORED_SCHEMA).write.parquet(f"{run}/records"))
+        make_dir(spark, f"{run}/complete")
+    return read("records", STORED_SCHEMA).join(keyed.select("digest"), "digest", "left_semi").drop("digest")
+
+
 def read_export_folder(spark: SparkSession, path: str, survey: Column | str,
                        zipped: bool = False) -> DataFrame:
     """Response records of export files landed in a folder (plain CSV by

@@ -16,7 +16,7 @@ not read again and state is restored, so nothing is counted twice.
   appends its new distinct facts to stores split by day or month (and by
   batch id, so a replay rewrites only its own files), finds the conversions
   it creates by joining its new opens and visits against the other side for
-  the same days only, and rewrites the funnel of the months it touched.
+  the same days only, and adds its counts to the funnel of the months it touched.
 """
 
 from __future__ import annotations
@@ -33,21 +33,23 @@ from tablero.functions.dates import month_key
 from tablero.operators.relational import active_groups
 from tablero.plans.business import MONEY
 from tablero.plans.campaigns import (FUNNEL_TYPES, LABEL, STAGE_COLS, STAGES, rates,
-                                     section_visits)
+                                     section_views)
 from tablero.plans.cx import nps_shares
 from tablero.session import is_dir, stable_path
 from tablero.sources.tables import read_table, table_path
 
 
+# New files that one micro-batch takes, so that a long history arrives in steps.
+MAX_FILES = 1000
+
+
 def stream_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Read ``<root>/<name>.parquet`` as a stream: a folder of files, or a
     single file picked out of ``root`` by name."""
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if is_dir(spark, path):
         df = reader.parquet(path)
     else:
@@ -144,24 +146,32 @@ def conversion_facts(events: DataFrame, tracks: DataFrame, campaigns: DataFrame)
     opens = labelled.filter(etype == "open").select(
         F.lit("open").alias("kind"), mes.alias("mes"), *LABEL, "user_id",
         F.col("ds_dt").alias("day"), F.lit(None).cast("string").alias("tag"))
-    visits = section_visits(tracks.select("usr", "ds", "path", "event_data"))
+    visits = section_views(tracks.select("usr", "ds", "path", "event_data"))
     visits = visits.select(F.lit("visit").alias("kind"), F.lit(None).cast("string").alias("mes"),
                            *[F.lit(None).cast("string").alias(c) for c in LABEL], "user_id",
                            F.col("ds").alias("day"), F.col("section").alias("tag"))
     return stages.unionByName(opens).unionByName(visits).dropDuplicates(FACT_COLUMNS)
 
 
-def funnel_from_facts(stage_facts: DataFrame, conv_facts: DataFrame) -> DataFrame:
-    """The monthly funnel from distinct stage facts (mes, label, user, tag)
-    and distinct conversion facts (mes, label, user, section)."""
+SECTION_COUNTS = {"costos": "conv_costos", "pricing": "conv_pricing"}
+
+
+def fact_counts(stage_facts: DataFrame, conv_facts: DataFrame) -> DataFrame:
+    """Users per month, label, stage and section, from distinct stage facts (mes,
+    label, user, tag) and distinct conversion facts (mes, label, user, section)."""
     keys = ["mes", *LABEL]
-    tag = F.col("tag")
-    stages = stage_facts.groupBy(*keys).agg(*[F.count_if(tag == s).alias(s) for s in STAGE_COLS])
-    conv = conv_facts.groupBy(*keys).agg(
-        F.count_if(F.col("section") == "costos").alias("conv_costos"),
-        F.count_if(F.col("section") == "pricing").alias("conv_pricing"))
-    joined = stages.join(conv, keys, "left").fillna(0, ["conv_costos", "conv_pricing"])
-    return rates(active_groups(joined, STAGE_COLS), with_conversion=True).select(
+    facts = stage_facts.select(*keys, "tag").unionByName(
+        conv_facts.select(*keys, F.col("section").alias("tag")))
+    names = {s: s for s in STAGE_COLS} | SECTION_COUNTS
+    return facts.groupBy(*keys).agg(*[F.count_if(F.col("tag") == tag).alias(name)
+                                      for tag, name in names.items()])
+
+
+def funnel_from_counts(counts: DataFrame) -> DataFrame:
+    """The monthly funnel from the counts that each batch added."""
+    columns = [*STAGE_COLS, *SECTION_COUNTS.values()]
+    total = counts.groupBy("mes", *LABEL).agg(*[F.sum(c).alias(c) for c in columns])
+    return rates(active_groups(total, STAGE_COLS), with_conversion=True).select(
         "mes", "campana", "pais", "canal", *STAGE_COLS, "pct_open_rate", "conv_costos",
         "conv_pricing", "pct_conv_seccion")
 
@@ -169,10 +179,11 @@ def funnel_from_facts(stage_facts: DataFrame, conv_facts: DataFrame) -> DataFram
 class ConversionStore:
     """Fact and result folders of the conversion stream.
 
-    ``stages``, ``opens``, ``visits`` and ``conversions`` hold distinct facts
-    split by month (days filter rows inside through Parquet statistics) and
-    by the micro-batch that wrote them, so replaying a batch rewrites exactly
-    its own files.  ``result`` holds the funnel by month."""
+    ``opens``, ``visits`` and ``conversions`` hold distinct facts split by
+    month (days filter rows inside through Parquet statistics) and by the
+    micro-batch that wrote them, so replaying a batch rewrites exactly its own
+    files.  ``counts`` holds what each batch adds to the funnel, ``result`` the
+    funnel by month."""
 
     def __init__(self, base: str):
         self.base = base.rstrip("/")
@@ -186,17 +197,19 @@ class ConversionStore:
          .option("partitionOverwriteMode", "dynamic").partitionBy("mes", "batch_id")
          .parquet(self.path(name)))
 
-    def read(self, name: str, months: list, days: list | None = None,
-             before_batch: int | None = None, schema: str | None = None) -> DataFrame:
+    def read(self, name: str, schema: str, months: list, days: list | None = None,
+             before_batch: int | None = None, batch: int | None = None) -> DataFrame:
         spark = SparkSession.getActiveSession()
         if not is_dir(spark, self.path(name)):
             return spark.createDataFrame([], schema)
-        df = spark.read.option("basePath", self.path(name)).parquet(self.path(name))
-        df = df.withColumn("mes", F.col("mes").cast("string")).filter(F.col("mes").isin(months))
+        df = (spark.read.schema(f"{schema}, batch_id bigint").option("basePath", self.path(name))
+              .parquet(self.path(name)).filter(F.col("mes").isin(months)))
         if days is not None:
             df = df.filter(F.col("day").isin(days))
         if before_batch is not None:
             df = df.filter(F.col("batch_id") < before_batch)
+        if batch is not None:
+            df = df.filter(F.col("batch_id") == batch)
         return df.drop("batch_id")
 
 
@@ -204,7 +217,9 @@ OPEN_SCHEMA = "campana string, pais string, canal string, user_id bigint, mes st
 VISIT_SCHEMA = "user_id bigint, tag string, day date, mes string"
 CONV_SCHEMA = ("campana string, pais string, canal string, user_id bigint, section string, "
                "mes string")
-STAGE_SCHEMA = "campana string, pais string, canal string, user_id bigint, tag string, mes string"
+COUNT_SCHEMA = ("campana string, pais string, canal string, "
+                + "".join(f"{c} bigint, " for c in [*STAGE_COLS, *SECTION_COUNTS.values()])
+                + "mes string")
 
 
 def process_conversion_batch(batch: DataFrame, batch_id: int, store: ConversionStore) -> None:
@@ -213,7 +228,8 @@ def process_conversion_batch(batch: DataFrame, batch_id: int, store: ConversionS
     New conversions are new opens against all visits of the same days plus
     earlier opens of those days against new visits, minus conversions already
     stored by earlier batches; only the days and months the batch touches
-    are read, and only its months of the result are rewritten."""
+    are read, and only its months of the result are rewritten.  Facts never
+    repeat across batches, so the counts of all batches add up."""
     kind = F.col("kind")
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -227,29 +243,27 @@ def process_conversion_batch(batch: DataFrame, batch_id: int, store: ConversionS
         stages = batch.filter(kind == "stage").select(*LABEL, "user_id", "tag", "mes")
         opens = batch.filter(kind == "open").select(*LABEL, "user_id", "mes", "day")
         visits = batch.filter(kind == "visit").select("user_id", "tag", "day", "mes")
-        store.write(stages, "stages", batch_id)
         store.write(opens, "opens", batch_id)
         store.write(visits, "visits", batch_id)
         new_conv = batch.sparkSession.createDataFrame([], CONV_SCHEMA)
         if days:
             # New opens meet every visit of their days (new ones included);
             # earlier opens only need the new visits.
-            earlier_opens = store.read("opens", day_months, days, before_batch=batch_id,
-                                       schema=OPEN_SCHEMA)
-            all_visits = store.read("visits", day_months, days, schema=VISIT_SCHEMA).drop("mes")
+            earlier_opens = store.read("opens", OPEN_SCHEMA, day_months, days,
+                                       before_batch=batch_id)
+            all_visits = store.read("visits", VISIT_SCHEMA, day_months, days).drop("mes")
             pairs = (opens.join(all_visits, ["user_id", "day"])
                      .unionByName(earlier_opens.join(visits.drop("mes"), ["user_id", "day"])))
             found = (pairs.select(*LABEL, "user_id", F.col("tag").alias("section"), "mes")
                      .distinct())
-            earlier = store.read("conversions", day_months, before_batch=batch_id,
-                                 schema=CONV_SCHEMA)
+            earlier = store.read("conversions", CONV_SCHEMA, day_months, before_batch=batch_id)
             new_conv = found.join(earlier, [*LABEL, "user_id", "section", "mes"], "left_anti")
         store.write(new_conv, "conversions", batch_id)
         if months:
             month_list = sorted(months)
-            result = funnel_from_facts(
-                store.read("stages", month_list, schema=STAGE_SCHEMA),
-                store.read("conversions", month_list, schema=CONV_SCHEMA))
+            added = store.read("conversions", CONV_SCHEMA, month_list, batch=batch_id)
+            store.write(fact_counts(stages, added), "counts", batch_id)
+            result = funnel_from_counts(store.read("counts", COUNT_SCHEMA, month_list))
             (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("mes").parquet(store.path("result")))
     finally:
@@ -272,8 +286,7 @@ def read_conversion_result(spark: SparkSession, base: str) -> DataFrame:
     cols = ["mes", "campana", "pais", "canal", *STAGE_COLS, "pct_open_rate", "conv_costos",
             "conv_pricing", "pct_conv_seccion"]
     if not is_dir(spark, path):
-        return spark.createDataFrame([], funnel_from_facts(
-            spark.createDataFrame([], STAGE_SCHEMA), spark.createDataFrame([], CONV_SCHEMA)).schema)
+        return funnel_from_counts(spark.createDataFrame([], COUNT_SCHEMA))
     return (spark.read.option("basePath", path).parquet(path)
             .withColumn("mes", F.col("mes").cast("string")).select(*cols))
 
