@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.functions.classify import is_detractor, is_promoter
-from tablero.functions.dates import in_days, month_key
+from tablero.functions.dates import in_days, month_key, parse_start
 from tablero.functions.numbers import ratio_half_up, round_half_up
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH, business, campaigns, cx, surveys, topics
@@ -193,6 +194,40 @@ def monthly_kpi_report(spark: SparkSession, root: str, period: Period | str,
     return spark.createDataFrame(counts, "card string, period string, filas bigint")
 
 
+# Column that dates the rows of each source.
+SOURCE_DAYS = {"campaign_events": "ds_dt", "page_tracks": "ds", "payments": "created_at",
+               "nps_responses": "response_date", "support_tickets": "created_at"}
+
+
+def report_source_check(spark: SparkSession, root: str, period: Period | str) -> DataFrame:
+    """Whether each source has the month's data: rows in the month and the one
+    before, days of the month without rows, and the latest day.  Surveys are
+    listed one by one, and sources without rows too."""
+    p = Period.parse(period)
+    days = [read_table(spark, root, name, [day]).select(
+        F.lit(name).alias("fuente"), F.lit(None).cast("string").alias("survey"), F.to_date(day).alias("dia"))
+        for name, day in SOURCE_DAYS.items()]
+    days.append(read_table(spark, root, "survey_responses", ["survey", "start_date"]).select(
+        F.lit("survey_responses").alias("fuente"), "survey",
+        F.to_date(parse_start(F.col("start_date"))).alias("dia")))
+    counted = reduce(DataFrame.unionByName, days).groupBy("fuente", "survey", "dia").agg(
+        F.count(F.lit(1)).alias("n"))
+    day, n = F.col("dia"), F.col("n")
+    now, before = day.between(p.start, p.end), day.between(p.previous.start, p.previous.end)
+    figures = counted.groupBy(F.col("fuente").alias("_fuente"), F.col("survey").alias("_survey")).agg(
+        F.sum(F.when(now, n)).alias("filas"), F.sum(F.when(before, n)).alias("filas_mes_anterior"),
+        F.count_if(now).alias("con_datos"), F.max("dia").alias("ultimo_dia"))
+    listed = [(name, None) for name in SOURCE_DAYS] + [("survey_responses", s.name) for s in surveys.SURVEYS]
+    zero = F.lit(0).cast("long")
+    return (spark.createDataFrame(listed, "fuente string, survey string")
+            .join(figures, (F.col("fuente") == F.col("_fuente"))
+                  & F.col("survey").eqNullSafe(F.col("_survey")), "left")
+            .select("fuente", "survey", F.coalesce("filas", zero).alias("filas"),
+                    F.coalesce("filas_mes_anterior", zero).alias("filas_mes_anterior"),
+                    (F.lit(p.end.day) - F.coalesce("con_datos", zero)).cast("int").alias("dias_sin_datos"),
+                    "ultimo_dia"))
+
+
 # Example SQL over the report tables with the period bound as parameters:
 # payments and amount per day of the report month.
 DAILY_PAYMENTS_SQL = """
@@ -247,6 +282,10 @@ def monthly_kpi_report_job(spark: SparkSession, root: str, month: str = DEFAULT_
                               store or stable_path(spark, "monthly_kpi_report", key))
 
 
+def report_source_check_job(spark: SparkSession, root: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    return report_source_check(spark, root, month)
+
+
 def period_query_job(spark: SparkSession, root: str, month: str = DEFAULT_MONTH,
                      sql: str = DAILY_PAYMENTS_SQL) -> DataFrame:
     return period_query(spark, root, sql, month)

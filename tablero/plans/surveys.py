@@ -28,8 +28,8 @@ from tablero.operators.relational import with_share, with_share_of_many
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH
 from tablero.session import path_exists, scratch_path, stable_path
-from tablero.sources.survey_exports import (as_landed, merge_responses, read_export_archives,
-                                            stored_records)
+from tablero.sources.survey_exports import (EXPORT_COLUMNS, as_landed, merge_responses,
+                                            read_export_archives, select_exports, stored_records)
 from tablero.sources.tables import read_table
 
 # Accepted spellings of a finished response, and status values of previews.
@@ -451,6 +451,31 @@ def export_ces_monthly_job(spark, root, store: str | None = None) -> DataFrame:
     return export_ces_monthly(_merged_exports(spark, root, store))
 
 
+def survey_export_range(exports: DataFrame, first: dt.date, last: dt.date,
+                        questions: Sequence[str] | None = None) -> DataFrame:
+    """Answers to ``questions`` (default: all) of the responses that began between
+    two days, a row for each answer; archives of other days are not opened."""
+    asked = [c for c in EXPORT_COLUMNS if c.startswith("Q") and (questions is None or c in questions)]
+    merged = merge_responses(read_export_archives(select_exports(exports, first, last)), keep_file=True)
+    start = parse_start(F.col("StartDate"))
+    answers = F.array(*[F.struct(F.lit(c).alias("pregunta"), F.col(c).alias("respuesta")) for c in asked])
+    # A column that the file does not have is NULL, an empty cell is ''.
+    return (merged.filter((F.trim("ResponseId") != "") & ts_in_days(start, first, last))
+            .select("survey", F.col("ResponseId").alias("response_id"), start.alias("start_ts"), "file_id",
+                    F.inline(answers))
+            .filter(F.col("respuesta").isNotNull())
+            .select("survey", "response_id", "pregunta", F.nullif("respuesta", F.lit("")).alias("respuesta"),
+                    "start_ts", "file_id"))
+
+
+def survey_export_range_job(spark, root, first: dt.date | None = None, last: dt.date | None = None,
+                            questions: Sequence[str] | None = None) -> DataFrame:
+    month = Period.parse(DEFAULT_MONTH)
+    exports = read_table(spark, root, "survey_exports",
+                         ["file_id", "survey", "range_start", "range_end", "exported_at", "archive"])
+    return survey_export_range(exports, first or month.start, last or month.end, questions)
+
+
 def survey_export_records_job(spark, root) -> DataFrame:
     """Every response record of every export archive, before merging, with
     its file, export time and position: the audit trail of re-exports."""

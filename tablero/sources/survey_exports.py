@@ -184,15 +184,17 @@ def read_export_folder(spark: SparkSession, path: str, survey: Column | str,
     return files.mapInPandas(lambda it: _decode(it, zipped=zipped), RECORD_SCHEMA)
 
 
-def merge_responses(records: DataFrame) -> DataFrame:
-    """One row per (survey, ResponseId) with the newest export's values.
+def merge_responses(records: DataFrame, keep_file: bool = False) -> DataFrame:
+    """One row per (survey, ResponseId) with the newest export's values, and the
+    ``file_id`` they are from if ``keep_file``.
 
     Re-exports repeat earlier responses, sometimes with changed cells; the
     record from the latest ``exported_at`` wins (then the larger file id,
     then the later record).  ``max_by`` keeps the winner while aggregating,
     so a response exported many times never sorts as a group."""
     order = F.struct("exported_at", "file_id", "record_no")
-    payload = F.struct(*[F.col(f"`{c}`") for c in EXPORT_COLUMNS if c != "ResponseId"])
+    payload = F.struct(*[F.col(f"`{c}`") for c in EXPORT_COLUMNS if c != "ResponseId"],
+                       *(["file_id"] if keep_file else []))
     merged = records.groupBy("survey", "ResponseId").agg(F.max_by(payload, order).alias("_r"))
     return merged.select("survey", "ResponseId", "_r.*")
 

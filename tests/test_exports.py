@@ -1,12 +1,15 @@
 import csv
 import datetime as dt
 import io
+import os
 import unicodedata
 import zipfile
 from collections import defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from tablero.plans import surveys as sv
 from tablero.sources import survey_exports as se
@@ -126,3 +129,53 @@ def test_cells_of_any_length(spark):
     df = spark.createDataFrame([(1, "fees", None, bytearray(packed.getvalue()))],
                                "file_id long, survey string, exported_at timestamp_ntz, archive binary")
     assert [len(r.Q1) for r in se.read_export_archives(df).collect()] == [200_000]
+
+
+def test_known_archives_are_not_decoded_again(spark, root, tmp_path):
+    exports = spark.read.parquet(f"{root}/survey_exports.parquet")
+    store = str(tmp_path / "store")
+    old = exports.filter(F.col("file_id") % 2 == 0)
+    assert se.stored_records(old, store).count() == se.read_export_archives(old).count()
+    want = se.read_export_archives(exports).count()
+    assert se.stored_records(exports, store).count() == want
+    runs = os.listdir(store)
+    assert se.stored_records(exports, store).count() == want
+    assert os.listdir(store) == runs and len(runs) == 2
+    # What is no longer exported does not count.
+    assert se.stored_records(old, store).count() == se.read_export_archives(old).count()
+
+
+@pytest.mark.parametrize("first, last, questions", [
+    (dt.date(2026, 3, 1), dt.date(2026, 3, 31), None),
+    (dt.date(2025, 3, 5), dt.date(2025, 4, 2), ["Q1", "Q3"])])
+def test_export_range_matches_brute_force(spark, root, first, last, questions):
+    newest = {}
+    for r in pq.read_table(f"{root}/survey_exports.parquet").to_pylist():
+        if r["range_end"] < first or r["range_start"] > last:
+            continue
+        with zipfile.ZipFile(io.BytesIO(r["archive"])) as zf:
+            text = zf.read(zf.namelist()[0]).decode("utf-8-sig")
+        for i, rec in enumerate(se.csv_records(text)):
+            key, rank = (r["survey"], rec["ResponseId"]), (r["exported_at"], r["file_id"], i)
+            if rec["ResponseId"].strip() and (key not in newest or newest[key][0] < rank):
+                newest[key] = (rank, rec)
+    want = []
+    for (survey, response), ((_, file_id, _), rec) in newest.items():
+        try:
+            start = dt.datetime.strptime(rec["StartDate"], "%Y-%m-%d %H:%M:%S")
+        except ValueError:
+            continue
+        if first <= start.date() <= last:
+            want += [(survey, response, c, v or None, start, file_id) for c, v in rec.items()
+                     if c.startswith("Q") and (questions is None or c in questions)]
+    exports = spark.read.parquet(f"{root}/survey_exports.parquet")
+    got = [tuple(r) for r in sv.survey_export_range(exports, first, last, questions).collect()]
+    assert want and sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_archives_outside_the_range_stay_closed(spark):
+    day = dt.date(2026, 1, 1)
+    broken = spark.createDataFrame(
+        [(1, "fees", day, day, None, bytearray(b"no zip"))],
+        "file_id long, survey string, range_start date, range_end date, exported_at timestamp_ntz, archive binary")
+    assert sv.survey_export_range(broken, dt.date(2026, 3, 1), dt.date(2026, 3, 31)).collect() == []

@@ -6,12 +6,13 @@ import os
 import duckdb
 import pytest
 
-from tablero.plans import business, campaigns, cx, expected_sql, report, sql_names, surveys, topics
+from tablero.plans import (business, campaigns, customers, cx, expected_sql, report, sql_names, surveys,
+                           topics)
 from tablero.streaming import jobs as streams
 from tests.compare import assert_same_rows
 from tests.conftest import PROJECT_TABLES
 
-MODULES = [business, cx, campaigns, surveys, topics, report, streams]
+MODULES = [business, cx, campaigns, customers, surveys, topics, report, streams]
 
 
 def _job(name):
