@@ -139,3 +139,11 @@ def test_dimension_from_rows_matches_table(spark, root):
     a = cp.campaign_funnel(dim, events, tracks, "2026-03").collect()
     b = cp.campaign_funnel(table, events, tracks, "2026-03").collect()
     assert sorted(a) == sorted(b)
+
+
+def test_trend_over_whole_months(spark, root):
+    campaigns, events, _ = cp._tables(spark, root)
+    first = {whole: {(r.pais, r.canal): r.enviados for r in
+                     cp.campaign_trend(campaigns, events, "2026-03", whole_months=whole)
+                     .filter("mes = '2025-10'").collect()} for whole in (False, True)}
+    assert sum(first[True].values()) > sum(first[False].values())
