@@ -6,9 +6,8 @@ type create/processed, delivered shown/delivered, opened open.  A same-day
 conversion is an opener who, on the day of an open, also visited a target
 section (before or after the open).
 
-Scale notes.  The dimension is small and checked for size; its ids are pushed
-into the event scan and it is broadcast, so events are never shuffled to meet
-it.  Distinct users are counted by first collapsing to one row per
+Scale notes.  Spark broadcasts the dimension as long as its size in bytes
+allows, so events are not shuffled to meet it.  Distinct users are counted by first collapsing to one row per
 (group, user) with a flag per stage, then summing flags; this avoids the
 row-multiplying ``Expand`` of several ``countDistinct`` and spreads a hot
 campaign over all its users.
