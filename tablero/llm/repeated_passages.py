@@ -1,14 +1,16 @@
 """Passages that repeat across documents, found by content-defined chunks.
 
 A gear hash rolls over the bytes of a text and cuts it wherever the last 16
-bytes hash to a given pattern.  Cuts depend on these bytes alone, so text that
-is inserted or removed elsewhere moves no cut inside a passage, and equal
-passages hold equal chunks.  Chunks are matched by digest; neighbouring chunks
-that other documents hold too make up a repeated passage.
+bytes hash to a given pattern, or to the lowest value of a window.  Cuts depend
+on nearby bytes alone, so text that is inserted or removed elsewhere moves no cut
+inside a passage.  The characters after each cut make a block; blocks are matched
+by digest, and the passages they make up are extended, character by character, as
+far as the other document goes along.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,20 +19,26 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablero.llm.frames import settle
 from tablero.sources.tables import read_table
 
-# A passage is reported from this many characters on.  The chunks at its ends
-# may reach beyond it, so a passage is sure to be found at about three times that.
+# A passage is reported from this many characters on.  One that is longer by WINDOW
+# and the 16 bytes of the hash holds a whole block, so it is always found.
 MIN_CHARS = 80
 
-# A chunk of fewer characters than this says little about where it comes from.
-TELLING = 16
+# Every stretch of this many bytes has a cut.
+WINDOW = 64
+
+# No passage goes on for this many characters beyond its outer blocks: there would
+# be another cut, and so another block.
+REACH = WINDOW + 16
 
 # One cut in 32 positions on average: five bits of the hash must be zero.  They
 # are the upper bits of a 16-bit sum, which depend on the last 16 bytes only.
 CUT_BITS = 5
 
 PASSAGES = "array<struct<start:int,end:int,other:bigint,later:boolean>>"
+EDGES = "array<struct<run:int,ahead:boolean,at:int,other:bigint,other_at:int,later:boolean>>"
 
 
 def gear_table() -> np.ndarray:
@@ -38,41 +46,83 @@ def gear_table() -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(bytes([b]), 1) & 0xFFFF for b in range(256)], np.uint16)
 
 
+def rolling_hash(data: np.ndarray, gear: np.ndarray) -> np.ndarray:
+    """The hash of the 16 bytes up to each position.
+
+    It is the sum of their numbers, each shifted by its distance; doubling the span
+    four times gives it for all positions at once."""
+    rolled = gear[data]
+    for span in (1, 2, 4, 8):
+        rolled[span:] += rolled[:-span] << np.uint16(span)
+    return rolled
+
+
 def chunk_ends(data: np.ndarray, gear: np.ndarray) -> np.ndarray:
     """End positions (exclusive) of the chunks of ``data`` (bytes of UTF-8).
 
-    The hash of each position is the sum of the numbers of the last 16 bytes,
-    each shifted by its distance; doubling the span four times gives it for all
-    positions at once.  No cut parts a character."""
+    No cut parts a character."""
     if not len(data):
         return np.zeros(0, np.int64)
-    rolled = gear[data]
-    for span in (1, 2, 4, 8):
-        rolled[span:] += rolled[:-span] << np.uint16(span)
-    cut = rolled >> np.uint16(16 - CUT_BITS) == 0
+    cut = rolling_hash(data, gear) >> np.uint16(16 - CUT_BITS) == 0
     cut[:-1] &= (data[1:] & 0xC0) != 0x80
     cut[-1] = True
     return np.flatnonzero(cut) + 1
 
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``end`` (characters) and ``digest`` of each chunk."""
+def block_starts(data: np.ndarray, gear: np.ndarray) -> np.ndarray:
+    """Where blocks of ``data`` start: at its first byte, after each cut, and after
+    the lowest hash of each window, so that no long stretch is without one."""
+    ends = chunk_ends(data, gear)
+    if len(data) > WINDOW:
+        whole = np.ones(len(data), bool)
+        whole[:-1] = (data[1:] & 0xC0) != 0x80
+        rolled = np.where(whole, rolling_hash(data, gear), np.uint16(0xFFFF))
+        lowest = rolled
+        span = 1
+        while span < WINDOW:  # lowest of the window that starts at each position
+            lowest = np.minimum(lowest[:-span], lowest[span:])
+            span *= 2
+        # A position is chosen if it is the lowest of any window that holds it.
+        highest = np.concatenate([np.zeros(WINDOW - 1, np.uint16), lowest, np.zeros(WINDOW - 1, np.uint16)])
+        span = 1
+        while span < WINDOW:
+            highest = np.maximum(highest[:-span], highest[span:])
+            span *= 2
+        ends = np.union1d(ends, np.flatnonzero((rolled == highest) & whole) + 1)
+    return np.r_[0, ends[ends < len(data)]].astype(np.int64)
+
+
+def blocks(docs: DataFrame, chars: int) -> DataFrame:
+    """``doc_id``, ``start`` (in characters) and ``digest`` of each block of ``chars``
+    characters, and ``lead``: where the document holds the same block first."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gear = gear_table()
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                if len(text) < chars:
+                    continue
                 raw = text.encode()
                 data = np.frombuffer(raw, np.uint8)
-                ends = chunk_ends(data, gear)
-                starts = np.r_[0, ends[:-1]].astype(np.int64)
-                chars = np.r_[0, np.cumsum((data & 0xC0) != 0x80)]
-                digests = [xxhash.xxh64_intdigest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-                yield pd.DataFrame({"doc_id": doc_id, "start": chars[starts].astype(np.int32),
-                                    "end": chars[ends].astype(np.int32),
+                begins = block_starts(data, gear)
+                if len(raw) == len(text):
+                    starts = begins[begins + chars <= len(raw)]
+                    begins, ends = starts, starts + chars
+                else:
+                    places = np.r_[np.flatnonzero((data & 0xC0) != 0x80), len(data)]
+                    starts = np.searchsorted(places, begins)
+                    starts = starts[starts + chars < len(places)]
+                    begins, ends = places[starts], places[starts + chars]
+                digests = [xxhash.xxh64_intdigest(raw[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
+                first: dict[int, int] = {}
+                lead = [first.setdefault(d, at) for d, at in zip(digests, starts.tolist())]
+                yield pd.DataFrame({"doc_id": doc_id, "start": starts.astype(np.int32),
+                                    "lead": np.array(lead, np.int32),
                                     "digest": np.array(digests, np.uint64).view(np.int64)})
-    known = docs.select(F.col("doc_id").cast("long"), "text").filter(
-        "doc_id is not null and text <> ''")
-    return known.mapInPandas(_gathered(cut), "doc_id long, start int, end int, digest long")
+    return _known(docs).mapInPandas(_gathered(cut), "doc_id long, start int, lead int, digest long")
+
+
+def _known(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null and text <> ''")
 
 
 def _gathered(cut, rows: int = 100_000):
@@ -94,55 +144,109 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Documents that share a passage with another: ``doc_id``, ``passages``.
 
     Each passage has ``start`` and ``end`` in characters, one ``other`` document
-    that holds its first chunk, and ``later``: whether smaller ``doc_id``s
+    that holds its beginning, and ``later``: whether smaller ``doc_id``s
     hold all of it, so that this copy can go.  A passage ends where ``later``
     changes.  Rows with the same id count as one document; rows
     without an id, null and empty texts have no passages."""
-    pieces = chunks(docs)
+    pieces = blocks(docs, min_chars)
     shared = (pieces.groupBy("digest")
-              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .agg(F.min("doc_id").alias("first"), F.min_by("lead", "doc_id").alias("first_at"),
+                   F.max("doc_id").alias("last"), F.max_by("lead", "doc_id").alias("last_at"))
               .filter("first <> last"))
+    later = F.col("first") < F.col("doc_id")
     held = (pieces.join(shared, "digest")
-            .select("doc_id", F.struct("start", "end", F.when(
-                F.col("first") == F.col("doc_id"), F.col("last")).otherwise(F.col("first"))
-                .alias("other"), (F.col("first") < F.col("doc_id")).alias("later")).alias("piece"))
+            .select("doc_id", F.struct(
+                "start", F.when(later, F.col("first")).otherwise(F.col("last")).alias("other"),
+                F.when(later, F.col("first_at")).otherwise(F.col("last_at")).alias("other_at"),
+                later.alias("later")).alias("piece"))
             .groupBy("doc_id").agg(F.collect_set("piece").alias("pieces")))
 
-    @F.pandas_udf(PASSAGES)
+    @F.pandas_udf(EDGES)
     def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([join_pieces(pieces, min_chars) for pieces in batch])
-    return (held.select("doc_id", joined("pieces").alias("passages"))
-            .filter(F.size("passages") > 0))
+            yield pd.Series([run_edges(pieces, min_chars) for pieces in batch])
 
-
-def join_pieces(pieces, min_chars: int) -> list[dict]:
-    """Neighbouring pieces joined; those shorter than ``min_chars`` go.
-
-    Pieces of a few characters are found anywhere: they may lie inside a passage,
-    but not begin or end it, nor tell which document it comes from."""
-    runs: list[list] = []
-    for piece in sorted(pieces, key=lambda p: (p["start"], p["end"])):
-        if not runs or piece["start"] > runs[-1][-1]["end"]:
-            runs.append([])
-        runs[-1].append(piece)
+    @F.pandas_udf(PASSAGES)
+    def extended(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([extend_runs(edges) for edges in batch])
+    edges = settle(held.select("doc_id", F.explode(joined("pieces")).alias("e")).select("doc_id", "e.*"))
+    near = surroundings(docs, edges.select("doc_id", "at", "ahead").union(
+        edges.select("other", "other_at", "ahead")))
+    theirs = near.select(F.col("doc_id").alias("other"), F.col("at").alias("other_at"), "ahead",
+                         F.col("low").alias("their_low"), F.col("high").alias("their_high"))
+    return (edges.join(near, ["doc_id", "at", "ahead"]).join(theirs, ["other", "other_at", "ahead"])
+            .groupBy("doc_id").agg(F.collect_list(F.struct(
+                "run", "ahead", "at", "other", "later", F.least("low", "their_low").alias("low"),
+                F.greatest("high", "their_high").alias("high"))).alias("edges"))
+            .select("doc_id", extended("edges").alias("passages")))
+
+
+def run_edges(pieces, chars: int) -> list[dict]:
+    """Both edges of each run of overlapping blocks, and where the other document
+    has them.  Blocks that smaller ids hold and the rest make separate runs."""
+    edges: list[dict] = []
+    open_runs: dict[bool, dict] = {}
+    for piece in sorted(pieces, key=lambda p: p["start"]):
+        start, later = int(piece["start"]), bool(piece["later"])
+        end = open_runs.get(later)
+        if end is None or start > end["at"]:
+            run = len(edges) // 2
+            end = open_runs[later] = {"run": run, "ahead": True, "later": later}
+            edges += [{"run": run, "ahead": False, "at": start, "other": int(piece["other"]),
+                       "other_at": int(piece["other_at"]), "later": later}, end]
+        end.update(at=start + chars, other=int(piece["other"]), other_at=int(piece["other_at"]) + chars)
+    return edges
+
+
+def surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The text next to each place (``doc_id``, ``at``, ``ahead``): what follows it, or
+    what stands before it, read backwards.
+
+    ``low`` and ``high`` are the same unless rows that share an id differ; what both
+    begin with is common to all of them."""
+    @F.pandas_udf("array<struct<at:int,ahead:boolean,near:string>>")
+    def read(texts: pd.Series, places: pd.Series) -> pd.Series:
+        return pd.Series([[{"at": p["at"], "ahead": p["ahead"],
+                            "near": text[p["at"]:p["at"] + REACH] if p["ahead"]
+                            else text[max(p["at"] - REACH, 0):p["at"]][::-1]} for p in asked]
+                          for text, asked in zip(texts, places)])
+    asked = places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("at", "ahead")).alias("places"))
+    return settle(_known(docs).join(asked, "doc_id").select("doc_id", F.explode(read("text", "places")).alias("n"))
+                  .groupBy("doc_id", "n.at", "n.ahead").agg(F.min("n.near").alias("low"), F.max("n.near").alias("high")))
+
+
+def extend_runs(edges) -> list[dict]:
+    """Passages from the edges of runs, each moved as far as both texts agree."""
+    runs: dict[int, dict] = {}
+    for edge in edges:
+        run = runs.setdefault(int(edge["run"]), {"later": bool(edge["later"])})
+        reach = len(os.path.commonprefix([edge["low"], edge["high"]]))
+        if edge["ahead"]:
+            run["end"] = int(edge["at"]) + reach
+        else:
+            run |= {"start": int(edge["at"]) - reach, "other": int(edge["other"])}
+    removable = _merged([r for r in runs.values() if r["later"]])
+    rest = []
+    for run in _merged([r for r in runs.values() if not r["later"]]):
+        at = run["start"]
+        for gone in removable:  # what smaller ids hold is told once
+            if gone["end"] > at and gone["start"] < run["end"]:
+                if gone["start"] > at:
+                    rest.append(run | {"start": at, "end": gone["start"]})
+                at = gone["end"]
+        if at < run["end"]:
+            rest.append(run | {"start": at})
+    return sorted(removable + rest, key=lambda p: p["start"])
+
+
+def _merged(runs: list[dict]) -> list[dict]:
     found: list[dict] = []
-    for run in runs:
-        run = [p for p in run if p["end"] - p["start"] >= TELLING]
-        if not run or run[-1]["end"] - run[0]["start"] < min_chars:
-            continue
-        parts: list[dict] = []
-        for piece in run:
-            if not parts or parts[-1]["later"] != piece["later"]:
-                parts.append({"start": int(piece["start"]), "other": int(piece["other"]), "later": bool(piece["later"])})
-            parts[-1]["end"] = int(piece["end"])
-        begun = len(found)
-        for part in parts:
-            part["later"] = part["later"] and part["end"] - part["start"] >= min_chars
-            if len(found) > begun and found[-1]["later"] == part["later"]:
-                found[-1]["end"] = part["end"]
-            else:
-                found.append(part)
+    for run in sorted(runs, key=lambda r: (r["start"], r["end"])):
+        if found and run["start"] <= found[-1]["end"]:
+            found[-1]["end"] = max(found[-1]["end"], run["end"])
+        else:
+            found.append(dict(run))
     return found
 
 

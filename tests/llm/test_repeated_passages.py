@@ -50,3 +50,17 @@ def test_repeats_within_one_document_and_empty_table(spark):
     docs = spark.createDataFrame([(1, line * 50, "x"), (1, line * 50, "x")], SCHEMA)
     assert repeated_passages(docs).count() == 0
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_every_passage_of_fifty_words_is_found_whole(spark):
+    rng = random.Random(50)
+    rows, spans = [], {}
+    for i in range(400):
+        passage = prose(rng, 51) + ("é" if i % 2 else "")
+        before, after = prose(rng, 20), prose(rng, 20)
+        rows += [(i, before + "<" + passage + ">" + after, "x"), (1000 + i, "ü(" + passage + ")" + prose(rng, 9), "x")]
+        spans[i] = (len(before) + 1, len(before) + 1 + len(passage), 1000 + i, False)
+        spans[1000 + i] = (2, 2 + len(passage), i, True)
+    found = {r.doc_id: [tuple(p) for p in r.passages] for r in
+             repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: [(start, end, other, later)] for i, (start, end, other, later) in spans.items()}
