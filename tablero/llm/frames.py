@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablero.session import checkpoint_root
+from tablero.session import checkpoint_root, scratch_path
 
 
 def settle(df: DataFrame) -> DataFrame:
@@ -16,6 +16,14 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``settle``, for large tables: the copy is a compressed table of columns, of
+    which later steps read those they need."""
+    path = scratch_path(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def remainder(key: str, divisor: int) -> Column:
     """``crc32`` of a key written as text, modulo ``divisor``: a fixed split of
     the documents into training and held-out rows."""
