@@ -155,10 +155,11 @@ def align(texts: list[str], pair: TokenizerPair) -> list[tuple]:
     return rows
 
 
-def slices(texts: pd.Series) -> Iterator[list[str]]:
+def slices(values: pd.Series) -> Iterator[list]:
+    """Texts (null: empty) or packed links, in lists of about SLICE characters or bytes."""
     held, size = [], 0
-    for text in texts:
-        held.append(text or "")
+    for value in values:
+        held.append("" if value is None else value)
         size += len(held[-1])
         if size >= SLICE:
             yield held
@@ -192,8 +193,9 @@ def link_counts(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = pd.Series(dtype="int64")
         for batch in batches:
-            links, n = np.unique(np.frombuffer(b"".join(batch["links"]), link_type), return_counts=True)
-            held = held.add(pd.Series(n, links.astype(np.int64)), fill_value=0)
+            for part in slices(batch["links"]):
+                links, n = np.unique(np.frombuffer(b"".join(part), link_type), return_counts=True)
+                held = held.add(pd.Series(n, links.astype(np.int64)), fill_value=0)
         yield pd.DataFrame({"link": held.index.astype("int64"), "n": held.to_numpy().astype("int64")})
     return (aligned.select("links").mapInPandas(count, "link long, n long")
             .groupBy("link").agg(F.sum("n").alias("n")))
@@ -213,13 +215,16 @@ def weigh_links(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
     sent = aligned.sparkSession.sparkContext.broadcast(
         (counts["link"].to_numpy().astype(link_type), counts["n"].to_numpy(), best.to_numpy()))
 
-    @F.pandas_udf("n_best long, count_sum long")
-    def weigh(links: pd.Series) -> pd.DataFrame:
+    def weigh_part(links: list[bytes]) -> np.ndarray:
         known, n, best = sent.value
         at = np.searchsorted(known, np.frombuffer(b"".join(links), link_type))
-        ends = links.map(len).to_numpy().cumsum() // np.dtype(link_type).itemsize
-        sums = [np.diff(np.r_[0, x[at].cumsum()][np.r_[0, ends]]) for x in (best, n)]
-        return pd.DataFrame({"n_best": sums[0], "count_sum": sums[1]})
+        ends = np.cumsum([0, *map(len, links)]) // np.dtype(link_type).itemsize
+        return np.stack([np.diff(np.r_[0, x[at].cumsum()][ends]) for x in (best, n)], axis=1)
+
+    @F.pandas_udf("n_best long, count_sum long")
+    def weigh(links: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(np.concatenate([weigh_part(part) for part in slices(links)]),
+                            columns=["n_best", "count_sum"])
     weighed = aligned.withColumn("weights", weigh("links"))
     return weighed.withColumns({c: F.col("weights")[c] for c in ("n_best", "count_sum")}).drop("weights")
 
