@@ -3,7 +3,10 @@
 Each stage takes the session, the documents that the stage before kept, and the
 folder of the other tables.  Its result is written to the shared checkpoint
 folder and read again, so a lost executor costs one stage at most.  All stages
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``, and columns of other names too.
+
+Ids may be missing or repeated: stages that pick documents number the rows.  A null
+text is kept as an ordinary one, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablero.llm import bpe, mixing, secret_scan, simhash, toxicity
+from tablero.llm.frames import stored
 from tablero.session import scratch_path
 from tablero.sources.tables import read_table
 
@@ -24,26 +28,39 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return docs.filter(toxicity.toxicity(spark, model, F.col("text")) < 0.5)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Each row as ``doc`` with a number, ``row``.  The rows are written first, since
+    numbers could change if a task had to run again."""
+    return stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All but the copies: of each group of near-duplicates the smallest id stays,
-    and so do documents without an id."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.filter("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest id.
+    Documents without an id come last, those that share an id in any order."""
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
+    kept = (rows.select("row", order.alias("order")).join(groups.select(F.col("doc_id").alias("row"), "component_id"), "row")
+            .groupBy("component_id").agg(F.min("order")["row"].alias("row")))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with secrets in their texts masked."""
+    """All documents, with secrets in their texts masked and ``n_chars``, if there is
+    such a column, counted anew."""
     network = secret_scan.train(secret_scan.rule_findings(docs))
     masked = secret_scan.mask(docs, network)
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    taken = mixing.mix(docs).select(F.col("doc_id").alias("taken_id"), "copies").filter("copies > 0")
-    return (docs.join(taken, F.col("doc_id") == F.col("taken_id"))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns))
+    rows = numbered(docs)
+    taken = mixing.mix(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), keep=["row"])
+    taken = taken.filter("copies > 0").select("row", F.sequence(F.lit(1), "copies").alias("copies"))
+    return rows.join(taken, "row").select("doc", F.explode("copies")).select("doc.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

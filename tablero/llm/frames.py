@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from tablero.session import checkpoint_root, scratch_path
 
+# Up to so many ids and labels are sent to all executors instead of shuffling the texts.
+BROADCAST_ROWS = 200_000
+
 
 def settle(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and go on from its copy in the shared checkpoint
@@ -32,27 +35,24 @@ def remainder(key: str, divisor: int) -> Column:
 
 def labelled_sample(keys: DataFrame, texts: DataFrame, per_label: int,
                     max_chars: int) -> pd.DataFrame:
-    """Whole texts with their label, about ``per_label`` for each label.
+    """Passages of texts with their label, about ``per_label`` for each label.
 
     ``keys`` holds (doc_id, label), ``texts`` (doc_id, text).  Rows are drawn by
-    a hash of the id, so a rerun draws the same ones.  The sample is what a
-    classifier is fitted on: it is bounded by ``per_label`` texts of at most
-    ``max_chars`` characters per label, whatever the size of the corpus.  Rows
+    a hash of the id, so a rerun draws the same ones.  A text of more than
+    ``max_chars`` characters gives a passage of that size from a place that the hash
+    picks.  The sample is what a classifier is fitted on: it is bounded by
+    ``per_label`` passages for each label, whatever the size of the corpus.  Rows
     without an id, a label or a text are not drawn."""
-    keys = keys.select(F.col("doc_id"), F.col("label")).dropna()
-    counts = {r["label"]: r["n"] for r in
-              keys.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    if not counts:
-        return pd.DataFrame({"doc_id": [], "label": [], "text": []})
-    draw = F.pmod(F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample")),
-                  F.lit(1_000_003)) / F.lit(1_000_003)
-    drawn = F.lit(False)
-    for label, n in counts.items():
-        drawn = drawn | ((F.col("label") == F.lit(label)) & (draw < min(1.0, per_label / n)))
-    chosen = keys.filter(drawn).toPandas().drop_duplicates("doc_id")
-    found = (texts.select("doc_id", "text")
-             .filter(F.col("doc_id").isin([k.item() if hasattr(k, "item") else k
-                                           for k in chosen["doc_id"]]))
-             .filter(F.col("text").isNotNull() & (F.length("text") <= max_chars))
-             .toPandas().drop_duplicates("doc_id"))
-    return chosen.merge(found, on="doc_id").sort_values("doc_id").reset_index(drop=True)
+    keys = keys.select("doc_id", "label").dropna().groupBy("doc_id").agg(F.min("label").alias("label"))
+    counts = keys.groupBy("label").agg(F.count("*").alias("n"))
+    hashed = F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample"))
+    drawn = settle(keys.join(counts, "label")
+                   .filter(F.pmod(hashed, F.lit(1_000_003)) * F.col("n") < F.lit(per_label * 1_000_003))
+                   .select("doc_id", "label"))
+    if drawn.count() <= BROADCAST_ROWS:
+        drawn = F.broadcast(drawn)
+    start = F.pmod(hashed, F.greatest(F.length("text") - max_chars, F.lit(0)) + 1) + 1
+    found = texts.select("doc_id", "text").filter("text is not null").join(drawn, "doc_id").select(
+        "doc_id", "label", F.substring("text", start.cast("int"), F.lit(max_chars)).alias("text"))
+    found = found.groupBy("doc_id", "label").agg(F.min("text").alias("text"))  # ids may repeat
+    return found.toPandas().sort_values("doc_id").reset_index(drop=True)

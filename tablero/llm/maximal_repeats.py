@@ -283,16 +283,17 @@ def repeated_strings(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Parts (``start``, ``end`` in bytes) of ``texts`` that strings of ``length`` bytes
     cover which occur again.  Parts may overlap."""
     found = stored(text_anchors(texts, length))
-    shared = (found.groupBy("key").agg(F.count("*").alias("n"), F.min("stretch").alias("least"), F.max("stretch").alias("most"))
-              .filter("n > 1").select("key", (F.col("least") != F.col("most")).alias("mixed")))
+    # Keys are settled before they are joined: Spark then splits an anchor with very many rows.
+    shared = settle(found.groupBy("key").agg(F.count("*").alias("n"), F.min("stretch").alias("least"), F.max("stretch").alias("most"))
+                    .filter("n > 1").select("key", (F.col("least") != F.col("most")).alias("mixed")))
     again = stored(found.join(shared, "key"))
     kinds = settle(again.filter("mixed").groupBy("key", "stretch").agg(
         F.count("*").alias("n"), F.min(F.struct(*WHERE, "first", "last")).alias("lead")))
     once = kinds.filter("n = 1").select("key", "stretch")
     whole = again.join(once, ["key", "stretch"], "left_anti").select(
         *WHERE, F.col("first").alias("start"), (F.col("last") + length).alias("end"))
-    open_keys = (kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.count_if(F.col("n") == 1).alias("open"))
-                 .filter("open > 0").select("key", (F.col("kinds") > GATHERED).alias("crowded")))
+    open_keys = settle(kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.count_if(F.col("n") == 1).alias("open"))
+                       .filter("open > 0").select("key", (F.col("kinds") > GATHERED).alias("crowded")))
     leads = kinds.join(open_keys, "key").select("key", "crowded", (F.col("n") == 1).alias("once"), "lead.*")
     strings = stored(_strings(texts, leads, length))
     parts = [whole, _parts_by_suffix_array(strings.filter("not crowded"), length)]

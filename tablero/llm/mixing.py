@@ -11,6 +11,8 @@ two documents that are left at the end are rounded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -116,20 +118,20 @@ def balancer(last: bool):
 
 
 def mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
-        most: float = MOST_COPIES) -> DataFrame:
+        most: float = MOST_COPIES, keep: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document: ``doc_id``, ``size`` (words),
     ``source_size``, ``target`` (both of its source) and ``copies``.
 
     Null texts and those without words have size 0 and may be taken or not.
     Null is a source of its own.  Repeated rows are documents of their own.
     Draws come from a hash of ``doc_id``, so a rerun takes the same documents.
-    Other columns of ``docs`` are not read; no documents give no rows."""
-    sizes = settle(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")))
+    The columns to ``keep`` come first, others are not read; no documents give no rows."""
+    sizes = settle(docs.select(*keep, "doc_id", "source", word_count(F.col("text")).alias("size")))
     targets = settle(source_targets(sizes, weights, share, most))
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     known = targets.select(F.col("source").alias("from"), "source_size", "docs", "target")
     units = sizes.join(known, F.col("source").eqNullSafe(F.col("from"))).select(
-        "doc_id", "source", "size", "source_size", "target", "docs",
+        *keep, "doc_id", "source", "size", "source_size", "target", "docs",
         F.floor(ratio).alias("whole"), (ratio - F.floor(ratio)).alias("chance"),
         (F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / (1 << 30)).alias("draw"))
 
@@ -137,7 +139,7 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     settled, last = [], False
     while not last:
         last = most_docs <= UNITS
-        part = F.pmod(F.xxhash64("draw", "doc_id"), F.ceil(F.col("docs") / UNITS))
+        part = F.pmod(F.xxhash64("draw", "doc_id", *keep), F.ceil(F.col("docs") / UNITS))
         dealt = units.withColumn("part", part)
         out = dealt.groupBy("source", "part").applyInPandas(
             balancer(last), dealt.schema).drop("part")
@@ -154,7 +156,7 @@ def mix(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     taken = settled[0]
     for rows in settled[1:]:
         taken = taken.union(rows)
-    return taken.select("doc_id", "size", "source_size", "target",
+    return taken.select(*keep, "doc_id", "size", "source_size", "target",
                         (F.col("whole") + F.col("chance")).cast("int").alias("copies"))
 
 

@@ -5,6 +5,7 @@ import pandas as pd
 
 from tablero.llm.language import CodeLengths, identify, train
 from tests.conftest import data_dir
+from tablero.llm.frames import labelled_sample
 from tablero.llm.language import document_languages
 
 
@@ -57,3 +58,12 @@ def test_held_out_accuracy(spark):
     held = found.filter("held_out and lang_pred <> 'und'").join(truth, "doc_id").toPandas()
     assert (held["lang_pred"] == held["lang"]).mean() > 0.96
     assert held["score"].between(0, 1).all() and found.count() == truth.count()
+
+
+def test_a_label_with_long_texts_only_is_learned(spark):
+    docs = spark.createDataFrame([(i, "a", "short words " * 5) for i in range(20)]
+                                 + [(100 + i, "b", "langsam " * 9000) for i in range(3)],
+                                 "doc_id long, label string, text string")
+    sample = labelled_sample(docs.select("doc_id", "label"), docs.select("doc_id", "text"), 10, 20_000)
+    assert set(sample["label"]) == {"a", "b"}
+    assert sample["text"].str.len().max() == 20_000
