@@ -27,6 +27,11 @@ PRIME = (1 << 31) - 1
 BASES = (1_000_003, 716_197_391)  # two hashes side by side tell 62 bits
 SPAN = 24
 BINS = 64
+NONE = np.uint64(1 << 32)  # above all hashes of a sketch
+
+# Texts are hashed this many characters at a time; the longest has BLOCK squared.
+BLOCK_BITS = 16
+BLOCK = 1 << BLOCK_BITS
 
 
 def _mod(x: np.ndarray) -> np.ndarray:
@@ -37,36 +42,44 @@ def _mod(x: np.ndarray) -> np.ndarray:
 
 
 class Powers:
-    """Powers of the bases and of their inverses, as far as any text needs."""
+    """Powers of the bases and of their inverses: those up to a block's size, and those
+    of whole blocks, which together give any."""
 
     def __init__(self):
-        self.up = [np.ones(1, np.uint64) for _ in BASES]
-        self.down = [np.ones(1, np.uint64) for _ in BASES]
+        steps = [(b, pow(b, -1, PRIME)) for b in BASES]
+        self.low = [[self._row(x, 1) for x in pair] for pair in steps]
+        self.high = [[self._row(x, BLOCK) for x in pair] for pair in steps]
+
+    @staticmethod
+    def _row(base: int, step: int) -> np.ndarray:
+        row, base = np.ones(1, np.uint64), pow(base, step, PRIME)
+        while len(row) < BLOCK:
+            row = np.concatenate([row, _mod(row * np.uint64(pow(base, len(row), PRIME)))])
+        return row
 
-    def reach(self, size: int) -> None:
-        for rows, bases in ((self.up, BASES), (self.down, [pow(b, -1, PRIME) for b in BASES])):
-            for i, base in enumerate(bases):
-                while len(rows[i]) < size:
-                    rows[i] = np.concatenate([rows[i], _mod(rows[i] * np.uint64(pow(base, len(rows[i]), PRIME)))])
+    def at(self, which: int, down: int, places) -> np.ndarray:
+        low, high = self.low[which][down], self.high[which][down]
+        return _mod(low[places & (BLOCK - 1)] * high[places >> BLOCK_BITS])
 
 
 class PrefixHashes:
-    """Hashes of all prefixes of a text (by code points)."""
+    """Hashes of all prefixes of a text (by code points), eight bytes for each."""
 
     def __init__(self, text: str, powers: Powers):
-        codes = np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
-        self.size, self.powers = len(codes), powers
-        powers.reach(self.size + 1)
-        self.sums = []
-        for up in powers.up:
-            sums = np.zeros(self.size + 1, np.uint64)
-            np.cumsum(_mod(codes * up[:self.size]), out=sums[1:])
-            self.sums.append(_mod(sums))
+        self.size, self.powers = len(text), powers
+        self.sums = [np.zeros(self.size + 1, np.uint32) for _ in BASES]
+        for start in range(0, self.size, BLOCK):
+            codes = np.frombuffer(text[start:start + BLOCK].encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
+            for which, sums in enumerate(self.sums):
+                up = _mod(powers.low[which][0][:len(codes)] * powers.high[which][0][start >> BLOCK_BITS])
+                found = np.cumsum(_mod(codes * up)) + np.uint64(sums[start])
+                sums[start + 1:start + 1 + len(codes)] = _mod(found)
 
     def span(self, start, end, which: int = 0) -> np.ndarray:
         """Hash of the spans from ``start`` to ``end`` (numbers or arrays)."""
-        sums = self.sums[which]
-        return _mod(_mod(sums[end] + np.uint64(PRIME) - sums[start]) * self.powers.down[which][start])
+        sums, start = self.sums[which], np.asarray(start)
+        ahead = sums[end].astype(np.uint64) + np.uint64(PRIME) - sums[start]
+        return _mod(_mod(ahead) * self.powers.at(which, 1, start))
 
     def key(self, start: int, end: int) -> int:
         """Both hashes of one span as one number."""
@@ -85,18 +98,16 @@ class PrefixHashes:
 
     def sketch(self) -> np.ndarray:
         """The least span hash of each bin as a number from 1 to 65535; 0 if none."""
-        if not self.size:
-            return np.zeros(BINS, np.uint16)
-        starts = slice(0, max(1, self.size - SPAN + 1))
-        ends = slice(min(SPAN, self.size), self.size + 1)
-        sums = self.sums[0]
-        hashes = _mod(_mod(sums[ends] + np.uint64(PRIME) - sums[starts]) * self.powers.down[0][starts])
-        mixed = np.sort(((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32))
-        edges = np.arange(BINS, dtype=np.uint64) << np.uint64(32 - 6)
-        first = np.searchsorted(mixed, edges.astype(np.uint32))
-        least = mixed[np.minimum(first, len(mixed) - 1)]
-        full = (first < len(mixed)) & (least >> np.uint32(32 - 6) == np.arange(BINS))
-        return np.where(full, 1 + least % 65535, 0).astype(np.uint16)
+        least = np.full(BINS, NONE, np.uint64)
+        for start in range(0, max(1, self.size - SPAN + 1) if self.size else 0, BLOCK):
+            starts = np.arange(start, min(start + BLOCK, max(1, self.size - SPAN + 1)))
+            hashes = self.span(starts, np.minimum(starts + SPAN, self.size))
+            mixed = np.sort((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32))
+            first = np.searchsorted(mixed, np.arange(BINS, dtype=np.uint64) << np.uint64(32 - 6))
+            found = mixed[np.minimum(first, len(mixed) - 1)]
+            full = (first < len(mixed)) & (found >> np.uint64(32 - 6) == np.arange(BINS))
+            least = np.where(full, np.minimum(least, found), least)
+        return np.where(least < NONE, 1 + least % 65535, 0).astype(np.uint16)
 
     def fingerprint(self) -> str:
         """16 hex digits for the whole text, then four for each bin."""
@@ -130,8 +141,10 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
 
     A text is shuffled once; only one row for each range is sent twice.  Rows
     without an id come last, rows with equal ids by their text."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    # Ranges may be cut by rounded ids; the order within them is that of the ids themselves.
     rank = F.coalesce(F.col("doc_id").cast("double"), F.lit(float("-inf")))
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), rank.alias("rank"))
+    docs = docs.withColumn("rank", rank)
     cuts = sorted(set(docs.filter("doc_id is not null").approxQuantile(
         "rank", [i / parts for i in range(1, parts)], 0.2 / parts))) if parts > 1 else []
     if cuts:
@@ -140,20 +153,21 @@ def with_next(docs: DataFrame, parts: int) -> DataFrame:
         docs = docs.withColumn("part", len(cuts) - F.col("range").cast("int")).drop("range")
     else:
         docs = docs.withColumn("part", F.lit(0))
-    # The first id of each range goes to the range before it as well.
-    heads = {r["part"]: r["head"] for r in docs.groupBy("part").agg(F.max("rank").alias("head")).collect()}
+    # The first row of each range goes to the range before it as well.
+    heads = {r["part"]: r["head"] for r in docs.groupBy("part").agg(F.max("doc_id").alias("head")).collect()}
     order = sorted(heads)
     before = dict(zip(order, [*order[-1:], *order[:-1]]))
 
     def by_part(known: dict, kind: str) -> Column:
         return F.get(F.array(*[F.lit(known.get(p)).cast(kind) for p in range(len(cuts) + 1)]), F.col("part"))
-    guest = F.when(F.col("rank") == by_part(heads, "double"), by_part(before, "int"))
+    guest = F.when(F.col("doc_id").eqNullSafe(by_part(heads, "long")), by_part(before, "int"))
     places = F.array(F.struct(F.col("part"), F.lit(False).alias("guest")),
                      F.struct(guest.alias("part"), F.lit(True).alias("guest")))
-    return (docs.select("doc_id", "text", "rank", F.explode(
+    return (docs.select("doc_id", "text", F.explode(
                 F.filter(places, lambda p: p["part"].isNotNull())).alias("place"))
-            .select("doc_id", "text", "rank", "place.part", "place.guest")
-            .repartition("part").sortWithinPartitions("part", "guest", F.desc("rank"), "text"))
+            .select("doc_id", "text", "place.part", "place.guest")
+            .repartitionById(len(cuts) + 1, "part")
+            .sortWithinPartitions("part", "guest", F.desc_nulls_last("doc_id"), "text"))
 
 
 EDITED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "

@@ -1,5 +1,8 @@
 import hashlib
 import random
+import tracemalloc
+
+import pandas as pd
 
 from tablero.llm.prefix_hashes import (EDITED, Powers, PrefixHashes, compare_edited, fingerprints, likeness,
                                        with_next)
@@ -54,3 +57,25 @@ def test_missing_ids_repeated_rows_and_empty_table(spark):
     assert with_next(docs.limit(0), 4).mapInPandas(compare_edited, EDITED).count() == 0
     marks = fingerprints(docs).filter("doc_id = 3").collect()
     assert marks[0].fingerprint == marks[1].fingerprint != ""
+
+
+def test_large_and_negative_ids_keep_their_order(spark):
+    ids = [*range(2**60, 2**60 + 40), *range(-2**62, -2**62 + 40), 0, -1, 5]
+    docs = spark.createDataFrame([(i, f"text of {i} " * 3) for i in ids], "doc_id long, text string").repartition(7)
+    order = sorted(ids, reverse=True)
+    for parts in (1, 8):
+        found = {r.doc_id: r for r in with_next(docs, parts).mapInPandas(compare_edited, EDITED).collect()}
+        for i, after in zip(order, order[1:] + order[:1]):
+            text, following = f"text of {i} " * 3, f"text of {after} " * 3
+            edited = text[:len(text) - len(text) // 3] + following[:len(text) // 3]
+            assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+
+
+def test_a_very_long_text_takes_bounded_memory():
+    text = "lorem ipsum dolor " * 1_111_111  # 20 million characters
+    batch = pd.DataFrame({"doc_id": [1, 1], "text": [text, text], "part": [0, 0], "guest": [False, True]})
+    tracemalloc.start()
+    assert len(next(compare_edited(iter([batch])))) == 1
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1e9
