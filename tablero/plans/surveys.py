@@ -28,8 +28,8 @@ from tablero.operators.relational import with_share, with_share_of_many
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH
 from tablero.session import path_exists, scratch_path, stable_path
-from tablero.sources.survey_exports import (EXPORT_COLUMNS, as_landed, merge_responses,
-                                            read_export_archives, select_exports, stored_records)
+from tablero.sources.survey_exports import (as_landed, merge_responses, read_export_archives,
+                                            select_exports, stored_records, with_known_columns)
 from tablero.sources.tables import read_table
 
 # Accepted spellings of a finished response, and status values of previews.
@@ -98,10 +98,13 @@ def is_preview(col: Column | None = None) -> Column:
 
 
 def valid_responses(df: DataFrame) -> DataFrame:
-    """Finished, non-preview responses with a parseable start, as ``start_ts``."""
-    return (df.filter(is_finished() & ~is_preview())
-            .withColumn("start_ts", parse_start(F.col("start_date")))
-            .filter(F.col("start_ts").isNotNull()))
+    """Finished, non-preview responses with a parseable start, as ``start_ts``.  A table
+    without ``finished`` or ``status`` is not tested for it."""
+    if "finished" in df.columns:
+        df = df.filter(is_finished())
+    if "status" in df.columns:
+        df = df.filter(~is_preview())
+    return df.withColumn("start_ts", parse_start(F.col("start_date"))).filter("start_ts is not null")
 
 
 def start_text_between(first, last) -> Column:
@@ -438,8 +441,27 @@ def _merged_exports(spark: SparkSession, root: str, store: str | None) -> DataFr
 
 
 def survey_response_merge_job(spark, root, store: str | None = None) -> DataFrame:
-    """One row per (survey, ResponseId) of all exports, with the newest values."""
-    return _merged_exports(spark, root, store)
+    """One row per (survey, response_id) of all exports, with the newest values."""
+    return _listed(_merged_exports(spark, root, store))
+
+
+def _listed(records: DataFrame) -> DataFrame:
+    """Records with the columns that surveys share, and all cells as a list."""
+    return with_known_columns(records).withColumn("cells", F.map_entries("cells"))
+
+
+def survey_grid(records: DataFrame) -> DataFrame:
+    """Every cell of the valid responses of landed exports, whatever columns a file has.
+
+    A response must be finished and no preview; a file without the column for one of
+    these tests is not tested for it.  Dates do not matter, and responses that several
+    files repeat all stay."""
+    def tested(column: str, passed: Column) -> Column:
+        return ~F.map_contains_key("cells", column) | passed
+    cells = F.col("cells")
+    return (records.filter(tested("Finished", is_finished(cells["Finished"])) & tested("Status", ~is_preview(cells["Status"])))
+            .select("file_id", "survey", (F.col("record_no") + 1).alias("registro"),
+                    F.explode("cells").alias("columna", "valor")))
 
 
 def export_ces_monthly(merged: DataFrame) -> DataFrame:
@@ -455,15 +477,15 @@ def survey_export_range(exports: DataFrame, first: dt.date, last: dt.date,
                         questions: Sequence[str] | None = None) -> DataFrame:
     """Answers to ``questions`` (default: all) of the responses that began between
     two days, a row for each answer; archives of other days are not opened."""
-    asked = [c for c in EXPORT_COLUMNS if c.startswith("Q") and (questions is None or c in questions)]
     merged = merge_responses(read_export_archives(select_exports(exports, first, last)), keep_file=True)
-    start = parse_start(F.col("StartDate"))
-    answers = F.array(*[F.struct(F.lit(c).alias("pregunta"), F.col(c).alias("respuesta")) for c in asked])
-    # A column that the file does not have is NULL, an empty cell is ''.
-    return (merged.filter((F.trim("ResponseId") != "") & ts_in_days(start, first, last))
-            .select("survey", F.col("ResponseId").alias("response_id"), start.alias("start_ts"), "file_id",
-                    F.inline(answers))
-            .filter(F.col("respuesta").isNotNull())
+    start = parse_start(F.col("cells")["StartDate"])
+    asked = F.col("pregunta").startswith("Q")
+    if questions is not None:
+        asked &= F.col("pregunta").isin(list(questions))
+    return (merged.filter((F.trim("response_id") != "") & ts_in_days(start, first, last))
+            .select("survey", "response_id", start.alias("start_ts"), "file_id",
+                    F.explode("cells").alias("pregunta", "respuesta"))
+            .filter(asked)
             .select("survey", "response_id", "pregunta", F.nullif("respuesta", F.lit("")).alias("respuesta"),
                     "start_ts", "file_id"))
 
@@ -481,4 +503,4 @@ def survey_export_records_job(spark, root) -> DataFrame:
     its file, export time and position: the audit trail of re-exports."""
     exports = read_table(spark, root, "survey_exports",
                          ["file_id", "survey", "exported_at", "archive"])
-    return read_export_archives(exports)
+    return _listed(read_export_archives(exports))

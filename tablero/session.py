@@ -74,7 +74,7 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
 
 # Layout version of the stores and checkpoints kept under stable paths; a
 # change of layout gets fresh folders instead of reading incompatible state.
-STORE_LAYOUT = "v2"
+STORE_LAYOUT = "v3"
 
 
 def stable_path(spark: SparkSession, *parts: str) -> str:

@@ -7,8 +7,9 @@ blank cells.  Spark's CSV reader cannot drop records 2 and 3 positionally, so
 each file is decoded on an executor (``mapInPandas``): a file is the unit of
 parallelism, and only one file is held in memory at a time.
 
-All exports are mapped to one schema with the export's column names; a column
-a survey does not have is NULL.
+Surveys ask different questions, so a record keeps all cells of its file in a map
+from column name to cell.  ``with_known_columns`` turns those that every export
+shares into columns; one that a file does not have is NULL.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (LongType, MapType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 from tablero.session import list_dirs, make_dir, path_exists
 
@@ -34,7 +36,7 @@ from tablero.session import list_dirs, make_dir, path_exists
 # this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Export columns, in the order the survey tool writes them.
+# Columns of the surveys at hand, in the order the survey tool writes them.
 EXPORT_COLUMNS = ["StartDate", "EndDate", "Status", "Progress", "Duration (in seconds)",
                   "Finished", "RecordedDate", "ResponseId", "Q1", "Q2", "Q3", "Q2_6_TEXT"]
 HEADER_RECORDS = 3
@@ -48,7 +50,7 @@ LANDED_NAMES = {"StartDate": "start_date", "EndDate": "end_date", "Status": "sta
 
 _META = [StructField("file_id", LongType()), StructField("survey", StringType()),
          StructField("exported_at", TimestampNTZType()), StructField("record_no", LongType())]
-RECORD_SCHEMA = StructType(_META + [StructField(c, StringType()) for c in EXPORT_COLUMNS])
+RECORD_SCHEMA = StructType(_META + [StructField("cells", MapType(StringType(), StringType()))])
 STORED_SCHEMA = StructType([StructField("digest", LongType()), *RECORD_SCHEMA])
 
 
@@ -96,11 +98,10 @@ def _open_text(payload: bytes, zipped: bool):
 
 
 def _frames(records: Iterator[dict[str, str]], meta: tuple) -> Iterator[pd.DataFrame]:
-    file_id, survey, exported_at = meta
-    chunk: list[list[str | None]] = []
+    chunk: list[dict[str, str]] = []
     start = 0
     for record in records:
-        chunk.append([record.get(c) for c in EXPORT_COLUMNS])
+        chunk.append(record)
         if len(chunk) == RECORDS_PER_BATCH:
             yield _frame(chunk, start, meta)
             start += len(chunk)
@@ -109,14 +110,10 @@ def _frames(records: Iterator[dict[str, str]], meta: tuple) -> Iterator[pd.DataF
         yield _frame(chunk, start, meta)
 
 
-def _frame(rows: list, start: int, meta: tuple) -> pd.DataFrame:
+def _frame(records: list[dict[str, str]], start: int, meta: tuple) -> pd.DataFrame:
     file_id, survey, exported_at = meta
-    frame = pd.DataFrame.from_records(rows, columns=EXPORT_COLUMNS)
-    frame.insert(0, "record_no", range(start, start + len(rows)))
-    frame.insert(0, "exported_at", exported_at)
-    frame.insert(0, "survey", survey)
-    frame.insert(0, "file_id", file_id)
-    return frame
+    return pd.DataFrame({"file_id": file_id, "survey": survey, "exported_at": exported_at,
+                         "record_no": range(start, start + len(records)), "cells": records})
 
 
 def _decode(batches: Iterator[pd.DataFrame], zipped: bool) -> Iterator[pd.DataFrame]:
@@ -128,10 +125,15 @@ def _decode(batches: Iterator[pd.DataFrame], zipped: bool) -> Iterator[pd.DataFr
                     yield frame.assign(digest=row.digest) if "digest" in batch else frame
 
 
+def with_known_columns(records: DataFrame) -> DataFrame:
+    """Records with the cells of ``EXPORT_COLUMNS`` as columns of their own, too."""
+    return records.select("*", *[F.col("cells")[c].alias(c) for c in EXPORT_COLUMNS])
+
+
 def read_export_archives(exports: DataFrame) -> DataFrame:
     """Response records of the ``survey_exports`` table (one zip per row)."""
-    files = exports.select("file_id", "survey", "exported_at", F.col("archive").alias("content"))
-    return files.mapInPandas(lambda it: _decode(it, zipped=True), RECORD_SCHEMA)
+    return read_export_files(exports.select(
+        "file_id", "survey", "exported_at", F.col("archive").alias("content")), zipped=True)
 
 
 def select_exports(exports: DataFrame, first: dt.date | None = None, last: dt.date | None = None,
@@ -178,9 +180,14 @@ def read_export_folder(spark: SparkSession, path: str, survey: Column | str,
     survey, as a literal or as an expression over the file ``path``."""
     files = spark.read.format("binaryFile").load(path)
     survey_col = F.lit(survey) if isinstance(survey, str) else survey
-    files = files.select(F.xxhash64("path").alias("file_id"), survey_col.alias("survey"),
-                         F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
-                         "content")
+    return read_export_files(files.select(
+        F.xxhash64("path").alias("file_id"), survey_col.alias("survey"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"), "content"), zipped)
+
+
+def read_export_files(files: DataFrame, zipped: bool = False) -> DataFrame:
+    """Response records of export files given as rows (``file_id``, ``survey``,
+    ``exported_at``, ``content``)."""
     return files.mapInPandas(lambda it: _decode(it, zipped=zipped), RECORD_SCHEMA)
 
 
@@ -193,13 +200,12 @@ def merge_responses(records: DataFrame, keep_file: bool = False) -> DataFrame:
     then the later record).  ``max_by`` keeps the winner while aggregating,
     so a response exported many times never sorts as a group."""
     order = F.struct("exported_at", "file_id", "record_no")
-    payload = F.struct(*[F.col(f"`{c}`") for c in EXPORT_COLUMNS if c != "ResponseId"],
-                       *(["file_id"] if keep_file else []))
-    merged = records.groupBy("survey", "ResponseId").agg(F.max_by(payload, order).alias("_r"))
-    return merged.select("survey", "ResponseId", "_r.*")
+    payload = F.struct("cells", *(["file_id"] if keep_file else []))
+    merged = records.groupBy("survey", F.col("cells")["ResponseId"].alias("response_id")).agg(
+        F.max_by(payload, order).alias("newest"))
+    return merged.select("survey", "response_id", "newest.*")
 
 
 def as_landed(records: DataFrame) -> DataFrame:
-    """Rename export columns to the landed spreadsheet names."""
-    return records.select("survey", *[F.col(f"`{c}`").alias(LANDED_NAMES[c])
-                                      for c in EXPORT_COLUMNS])
+    """Records under the column names of the landed spreadsheet."""
+    return records.select("survey", *[F.col("cells")[c].alias(LANDED_NAMES[c]) for c in EXPORT_COLUMNS])

@@ -80,7 +80,7 @@ def test_export_effort_matches_brute_force(spark, root, tmp_path):
 
 def test_merge_keeps_one_row_per_response(spark, root, tmp_path):
     merged = sv.survey_response_merge_job(spark, root, str(tmp_path / "store"))
-    assert merged.count() == merged.select("survey", "ResponseId").distinct().count()
+    assert merged.count() == merged.select("survey", "response_id").distinct().count()
 
 
 def test_csv_folder_round_trip(spark, root, tmp_path):
@@ -90,10 +90,9 @@ def test_csv_folder_round_trip(spark, root, tmp_path):
         with zipfile.ZipFile(io.BytesIO(r["archive"])) as zf:
             (folder / f"{r['file_id']}.csv").write_bytes(zf.read(zf.namelist()[0]))
     exports = spark.read.parquet(f"{root}/survey_exports.parquet")
-    cols = se.EXPORT_COLUMNS
-    from_zip = se.read_export_archives(exports).select(*[f"`{c}`" for c in cols])
-    from_csv = se.read_export_folder(spark, str(folder), "any").select(*[f"`{c}`" for c in cols])
-    assert sorted(from_zip.collect()) == sorted(from_csv.collect())
+    from_zip = se.read_export_archives(exports).select("cells").collect()
+    from_csv = se.read_export_folder(spark, str(folder), "any").select("cells").collect()
+    assert sorted(map(str, from_zip)) == sorted(map(str, from_csv))
 
 
 def test_header_only_and_short_records():
@@ -128,7 +127,7 @@ def test_cells_of_any_length(spark):
         z.writestr("a.csv", out.getvalue())
     df = spark.createDataFrame([(1, "fees", None, bytearray(packed.getvalue()))],
                                "file_id long, survey string, exported_at timestamp_ntz, archive binary")
-    assert [len(r.Q1) for r in se.read_export_archives(df).collect()] == [200_000]
+    assert [len(r.cells["Q1"]) for r in se.read_export_archives(df).collect()] == [200_000]
 
 
 def test_known_archives_are_not_decoded_again(spark, root, tmp_path):
@@ -179,3 +178,46 @@ def test_archives_outside_the_range_stay_closed(spark):
         [(1, "fees", day, day, None, bytearray(b"no zip"))],
         "file_id long, survey string, range_start date, range_end date, exported_at timestamp_ntz, archive binary")
     assert sv.survey_export_range(broken, dt.date(2026, 3, 1), dt.date(2026, 3, 31)).collect() == []
+
+
+def _archive(rows):
+    out, packed = io.StringIO(), io.BytesIO()
+    csv.writer(out).writerows(rows)
+    with zipfile.ZipFile(packed, "w") as z:
+        z.writestr("a.csv", out.getvalue())
+    return bytearray(packed.getvalue())
+
+
+def test_every_question_column_survives(spark):
+    # Export made up for this test, with questions that no other survey has.
+    names = ["ResponseId", "StartDate", "Q1", "Q4", "Q17_3_TEXT", "Finished"]
+    day = dt.date(2026, 3, 1)
+    exports = spark.createDataFrame(
+        [(1, "new", day, day, dt.datetime(2026, 3, 2), _archive(
+            [names, names, names, ["r1", "2026-03-01 10:00:00", "a", "b", "", "1"], ["r2", "2026-03-01 11:00:00", "c"]]))],
+        "file_id long, survey string, range_start date, range_end date, exported_at timestamp_ntz, archive binary")
+    found = sv.survey_export_range(exports, day, day).collect()
+    assert {(r.response_id, r.pregunta, r.respuesta) for r in found} == {
+        ("r1", "Q1", "a"), ("r1", "Q4", "b"), ("r1", "Q17_3_TEXT", None),
+        ("r2", "Q1", "c"), ("r2", "Q4", None), ("r2", "Q17_3_TEXT", None)}
+    grid = sv.survey_grid(se.read_export_archives(exports)).collect()
+    assert {r.registro for r in grid} == {1} and {r.columna: r.valor for r in grid}["Q4"] == "b"
+
+
+def test_a_file_is_tested_only_for_the_columns_it_has(spark):
+    # Exports made up for this test.
+    rows = [["r1", "True", "Survey Preview"], ["r2", "False", "IP Address"], ["r3", "VERDADERO", "IP Address"]]
+    names = ["ResponseId", "Finished", "Status"]
+    files = [(i, "s", None, _archive([[r[c] for c in kept] for r in [names, names, names, *rows]]))
+             for i, kept in enumerate([(0, 1, 2), (0, 1), (0, 2), (0,)])]
+    exports = spark.createDataFrame(files, "file_id long, survey string, exported_at timestamp_ntz, archive binary")
+    grid = sv.survey_grid(se.read_export_archives(exports)).filter("columna = 'ResponseId'").collect()
+    kept = [sorted(r.valor for r in grid if r.file_id == i) for i in range(4)]
+    assert kept == [["r3"], ["r1", "r3"], ["r2", "r3"], ["r1", "r2", "r3"]]
+
+
+def test_valid_responses_without_a_status_column(spark):
+    rows = spark.createDataFrame([("a", "1", "2026-03-01 10:00:00"), ("b", "0", "2026-03-01 10:00:00")],
+                                 "response_id string, finished string, start_date string")
+    assert [r.response_id for r in sv.valid_responses(rows).collect()] == ["a"]
+    assert sv.valid_responses(rows.drop("finished")).count() == 2
