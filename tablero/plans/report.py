@@ -20,6 +20,7 @@ from tablero.plans import DEFAULT_MONTH, business, campaigns, cx, surveys, topic
 from tablero.plans.business import MONEY, money_mean
 from tablero.session import list_dirs, make_dir, stable_path
 from tablero.sources.tables import read_table, table_path
+from tablero.sources.versioned_store import VersionedStore
 
 PROJECT_TABLES = ["payments", "nps_responses", "support_tickets", "campaigns", "campaign_events",
                   "page_tracks", "survey_responses", "survey_exports", "theme_replies",
@@ -86,8 +87,8 @@ def monthly_kpis(payments: DataFrame, nps: DataFrame, tickets: DataFrame,
         "tiempo_resolucion_promedio_hs")
 
 
-KPI_COLUMNS = ["mes", "transacciones", "revenue_total", "ticket_promedio", "nps_respuestas",
-               "nps", "tickets", "tiempo_resolucion_promedio_hs"]
+KPI_COLUMNS = (f"mes string, transacciones bigint, revenue_total {MONEY}, ticket_promedio double, "
+               "nps_respuestas bigint, nps double, tickets bigint, tiempo_resolucion_promedio_hs double")
 
 
 def _month_range(first: dt.date, last: dt.date) -> list[Period]:
@@ -109,18 +110,21 @@ def kpi_backfill(spark: SparkSession, payments: DataFrame, nps: DataFrame, ticke
     """Write one partition per month of the headline figures into ``store``.
 
     Without ``months``, every month from the earliest to the latest with data
-    is computed anew.  A log beside the partitions holds what each run has done,
-    so that a run which was stopped is resumed where it left off.  Given ``months``, exactly those are
-    recomputed and replace their own partitions only (dynamic overwrite).
-    Months are written in contiguous chunks whose date range is pushed into
-    the scans; each chunk commits atomically."""
+    is computed anew, and stored months outside that range are emptied.  A log
+    beside the partitions holds what each run has done, so that a run which was
+    stopped is resumed where it left off.  Given ``months``, exactly those are
+    recomputed and replace their own partitions only.  Months are written in
+    contiguous chunks whose date range is pushed into the scans; a chunk's months
+    become valid at once."""
+    kept = _kpi_months(spark, store)
     if months is None:
         bounds = (payments.select(F.to_date("created_at").alias("d"))
                   .unionByName(nps.select(F.to_date("response_date").alias("d")))
                   .unionByName(tickets.select(F.to_date("created_at").alias("d")))
                   .agg(F.min("d"), F.max("d")).first())
         if bounds[0] is None:
-            return spark.createDataFrame([], monthly_kpis(payments, nps, tickets, []).schema)
+            kept.replace(monthly_kpis(payments, nps, tickets, []), "mes", kept.parts())
+            return read_kpi_store(spark, store)
         runs = f"{store.rstrip('/')}/_runs"
         known = sorted(list_dirs(spark, runs))
         done = set(list_dirs(spark, f"{runs}/{known[-1]}")) if known else {FINISHED}
@@ -139,18 +143,23 @@ def kpi_backfill(spark: SparkSession, payments: DataFrame, nps: DataFrame, ticke
                                nps.filter(in_days(nps, "response_date", first, last)),
                                tickets.filter(in_days(tickets, "created_at", first, last)),
                                [p.key for p in chunk])
-        (figures.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("mes").parquet(store))
+        kept.replace(figures, "mes", [p.key for p in chunk])
         for p in chunk if log else []:
             make_dir(spark, f"{log}/{p.key}")
     if log:
+        gone = set(kept.parts()) - {p.key for p in _month_range(bounds[0], bounds[1])}
+        if gone:
+            kept.replace(monthly_kpis(payments, nps, tickets, []), "mes", gone)
         make_dir(spark, f"{log}/{FINISHED}")
     return read_kpi_store(spark, store)
 
 
+def _kpi_months(spark: SparkSession, store: str) -> VersionedStore:
+    return VersionedStore(spark, f"{store.rstrip('/')}/months")
+
+
 def read_kpi_store(spark: SparkSession, store: str) -> DataFrame:
-    df = spark.read.option("basePath", store).parquet(store)
-    return df.withColumn("mes", F.col("mes").cast("string")).select(*KPI_COLUMNS)
+    return _kpi_months(spark, store).read(KPI_COLUMNS)
 
 
 MONTHLY_CARDS = {
@@ -170,15 +179,22 @@ MONTHLY_CARDS = {
 
 
 def write_period_snapshot(df: DataFrame, path: str, period: Period | str) -> None:
-    """Store ``df`` as the ``period=YYYY-MM`` partition of ``path``, replacing
-    that partition only, also when ``df`` is empty."""
-    df.write.mode("overwrite").parquet(f"{path}/period={Period.parse(period).key}")
+    """Store ``df`` as the part of ``path`` for one month, replacing that month only, also
+    when ``df`` is empty.  Readers see the old rows until the new ones are complete."""
+    key = Period.parse(period).key
+    VersionedStore(df.sparkSession, path).replace(df, f"'{key}'", [key])
+
+
+def read_period_snapshot(spark: SparkSession, path: str, period: Period | str) -> DataFrame | None:
+    """The stored rows of one month, or None if there are none."""
+    folder = VersionedStore(spark, path).parts().get(Period.parse(period).key)
+    return spark.read.parquet(folder) if folder else None
 
 
 def monthly_kpi_report(spark: SparkSession, root: str, period: Period | str,
                        store: str, parallelism: int = 4) -> DataFrame:
-    """Run every monthly card for ``period`` and store each under
-    ``<store>/<card>/period=YYYY-MM``; a rerun replaces only that month.
+    """Run every monthly card for ``period`` and store each under ``<store>/<card>``;
+    a rerun replaces only that month (see ``read_period_snapshot``).
     Cards are independent Spark jobs and are submitted ``parallelism`` at a
     time.  Returns the stored row count of each card."""
     p = Period.parse(period)
@@ -186,8 +202,8 @@ def monthly_kpi_report(spark: SparkSession, root: str, period: Period | str,
     def run(card: str) -> tuple[str, str, int]:
         path = f"{store.rstrip('/')}/{card}"
         write_period_snapshot(MONTHLY_CARDS[card](spark, root, p.key), path, p)
-        stored = f"{path}/period={p.key}"
-        return card, p.key, spark.read.parquet(stored).count()
+        stored = read_period_snapshot(spark, path, p)
+        return card, p.key, stored.count() if stored else 0
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         counts = list(pool.map(run, MONTHLY_CARDS))

@@ -52,7 +52,20 @@ def test_an_empty_rerun_replaces_the_stored_month(spark, tmp_path):
     for month in ("2026-02", "2026-03"):
         report.write_period_snapshot(rows, path, month)
     report.write_period_snapshot(rows.limit(0), path, "2026-03")
-    assert [r.period for r in spark.read.parquet(path).collect()] == ["2026-02"]
+    assert report.read_period_snapshot(spark, path, "2026-02").count() == 1
+    assert report.read_period_snapshot(spark, path, "2026-03") is None
+
+
+def test_a_full_backfill_returns_only_months_with_data(spark, root, tmp_path):
+    sources = report._sources(spark, root)
+    store = str(tmp_path / "kpis")
+    assert report.kpi_backfill(spark, *sources, store).count() == 18
+    recent = [df.filter(F.col(day) >= "2026-01-01")
+              for df, day in zip(sources, ("created_at", "response_date", "created_at"))]
+    months = [r.mes for r in report.kpi_backfill(spark, *recent, store).orderBy("mes").collect()]
+    assert months == [f"2026-{m:02d}" for m in range(1, 7)]
+    none = [df.limit(0) for df in sources]
+    assert report.kpi_backfill(spark, *none, store).collect() == []
 
 
 def test_monthly_report_replaces_only_its_month(spark, root, tmp_path):
@@ -61,9 +74,8 @@ def test_monthly_report_replaces_only_its_month(spark, root, tmp_path):
     report.monthly_kpi_report(spark, root, "2026-03", store)
     again = report.monthly_kpi_report(spark, root, "2026-03", store)
     assert again.filter(F.col("filas") < 0).count() == 0
-    stored = spark.read.parquet(f"{store}/revenue_mom")
-    counts = {r.period: r["count"] for r in stored.groupBy("period").count().collect()}
-    assert counts == {"2026-02": 2, "2026-03": 2}
+    for month in ("2026-02", "2026-03"):
+        assert report.read_period_snapshot(spark, f"{store}/revenue_mom", month).count() == 2
     assert first["revenue_mom"] == 2
 
 
