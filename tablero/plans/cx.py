@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tablero.functions.classify import is_detractor, is_neutral, is_promoter
 from tablero.functions.dates import in_days, month_key
-from tablero.functions.numbers import ratio_half_up, round_half_up
+from tablero.functions.numbers import ratio_half_up
+from tablero.operators.quantiles import exact_quantiles
 from tablero.operators.relational import with_share
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH
@@ -90,10 +91,19 @@ def nps_by_touchpoint(nps: DataFrame) -> DataFrame:
             .select("mes", "touchpoint", "respuestas_totales", *_share_cols()))
 
 
+def mean_hours(hours: Column) -> Column:
+    """Mean of the hours, rounded to one decimal with halves away from zero.
+
+    Hours are summed as decimals, so 0.6 and 0.7 make 0.65 and thus 0.7, and the order
+    of the rows does not matter.  Null and non-finite hours do not count."""
+    exact = hours.try_cast("decimal(24,6)")
+    return ratio_half_up((F.sum(exact) * 1_000_000).cast("decimal(38,0)"), F.count(exact) * 1_000_000, 1)
+
+
 def _ticket_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("tickets"),
-        round_half_up(F.avg("resolution_time_hours"), 1).alias("tiempo_resolucion_promedio_hs"))
+        mean_hours(F.col("resolution_time_hours")).alias("tiempo_resolucion_promedio_hs"))
 
 
 def tickets_by_reason(tickets: DataFrame, period: Period | str) -> DataFrame:
@@ -125,16 +135,14 @@ def tickets_by_reason_mom(tickets: DataFrame, period: Period | str) -> DataFrame
 
 
 def ticket_resolution_quantiles(tickets: DataFrame) -> DataFrame:
-    """Exact interpolated median and 90th percentile of resolution hours.
-
-    ``percentile`` keeps one counter per distinct value of a group, merged
-    across partitions, so memory follows the distinct values, not the rows."""
+    """Exact interpolated median and 90th percentile of resolution hours."""
     hours = F.col("resolution_time_hours")
-    q = F.percentile(hours, F.array(F.lit(0.5), F.lit(0.9)))
-    return (tickets.groupBy(month_key(F.col("created_at")).alias("mes"), "motivo")
-            .agg(F.count(hours).alias("n"), q.alias("_q"), F.max(hours).alias("max_hs"))
-            .select("mes", "motivo", "n",
-                    F.col("_q")[0].alias("p50_hs"), F.col("_q")[1].alias("p90_hs"), "max_hs"))
+    rows = tickets.select(month_key(F.col("created_at")).alias("mes"), "motivo", hours)
+    counts = rows.groupBy("mes", "motivo").agg(F.count(hours).alias("n"), F.max(hours).alias("max_hs"))
+    found = exact_quantiles(rows, ["mes", "motivo"], "resolution_time_hours", {"p50_hs": 0.5, "p90_hs": 0.9})
+    found = found.withColumnsRenamed({"mes": "_mes", "motivo": "_motivo"})
+    same = (F.col("mes") == F.col("_mes")) & F.col("motivo").eqNullSafe(F.col("_motivo"))
+    return counts.join(found, same, "left").select("mes", "motivo", "n", "p50_hs", "p90_hs", "max_hs")
 
 
 def tickets_by_channel_status(tickets: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tablero.functions.classify import is_detractor, is_promoter
 from tablero.functions.dates import in_days, month_key, parse_start
-from tablero.functions.numbers import ratio_half_up, round_half_up
+from tablero.functions.numbers import ratio_half_up
 from tablero.period import Period
 from tablero.plans import DEFAULT_MONTH, business, campaigns, cx, surveys, topics
 from tablero.plans.business import MONEY, money_mean
@@ -73,7 +73,7 @@ def monthly_kpis(payments: DataFrame, nps: DataFrame, tickets: DataFrame,
         F.count_if(is_detractor(score)).alias("_d"))
     tic = tickets.groupBy(month_key(F.col("created_at")).alias("mes")).agg(
         F.count(F.lit(1)).alias("tickets"),
-        round_half_up(F.avg("resolution_time_hours"), 1).alias("tiempo_resolucion_promedio_hs"))
+        cx.mean_hours(F.col("resolution_time_hours")).alias("tiempo_resolucion_promedio_hs"))
     joined = (spine.join(pay, "mes", "left").join(rep, "mes", "left").join(tic, "mes", "left"))
     n = F.coalesce(F.col("nps_respuestas"), F.lit(0))
     return joined.select(

@@ -16,7 +16,8 @@ WITH b AS (
            count(*) FILTER (WHERE score >= 9) - count(*) FILTER (WHERE score IS NULL OR score < 7) AS pd
     FROM nps_responses GROUP BY 1
 ), t AS (
-    SELECT strftime(created_at, '%Y-%m') AS mes, count(*) AS n, avg(resolution_time_hours) AS h
+    SELECT strftime(created_at, '%Y-%m') AS mes, count(*) AS n, sum(CAST(CAST(resolution_time_hours AS DECIMAL(24,6)) * 1000000 AS HUGEINT)) AS h,
+           1000000 * count(resolution_time_hours) AS hn
     FROM support_tickets GROUP BY 1
 )
 SELECT m.mes, coalesce(p.n, 0) AS transacciones, CAST(p.s AS DECIMAL(38,2)) AS revenue_total,
@@ -24,5 +25,5 @@ SELECT m.mes, coalesce(p.n, 0) AS transacciones, CAST(p.s AS DECIMAL(38,2)) AS r
        coalesce(r.n, 0) AS nps_respuestas,
        CASE WHEN r.n > 0 THEN sign(r.pd) * ((abs(r.pd) * 2000 + r.n) // (2 * r.n)) / 10::DOUBLE END AS nps,
        coalesce(t.n, 0) AS tickets,
-       CAST(round(CAST(CAST(t.h AS VARCHAR) AS DECIMAL(38,20)), 1) AS DOUBLE) AS tiempo_resolucion_promedio_hs
+       CAST((20 * t.h + t.hn) // (2 * nullif(t.hn, 0)) AS DOUBLE) / 10 AS tiempo_resolucion_promedio_hs
 FROM m LEFT JOIN p USING (mes) LEFT JOIN r USING (mes) LEFT JOIN t USING (mes)

@@ -59,3 +59,10 @@ def test_approx_quantiles_close_to_exact(spark, root):
         assert hours.min() <= r.p50_hs <= r.p90_hs <= hours.max()
         e = exact[(r.mes, r.motivo)]
         assert r.n < 30 or (abs(r.p50_hs - e.p50_hs) <= 0.15 * e.p50_hs and abs(r.p90_hs - e.p90_hs) <= 0.15 * e.p90_hs)
+
+
+def test_mean_hours_are_exact_decimals(spark):
+    rows = spark.createDataFrame([("a", 0.6), ("a", 0.7), ("b", 0.0), ("c", None), ("d", float("nan")), ("d", 2.25)],
+                                 "motivo string, h double")
+    found = {r.motivo: r.m for r in rows.groupBy("motivo").agg(cx.mean_hours(F.col("h")).alias("m")).collect()}
+    assert found == {"a": 0.7, "b": 0.0, "c": None, "d": 2.3}
