@@ -88,8 +88,9 @@ def section_visits(tracks: DataFrame, first: dt.date | None = None,
     return section_views(tracks).distinct()
 
 
-def section_views(tracks: DataFrame) -> DataFrame:
-    """(user_id, ds, section) of every view of a target section, repeats included.
+def section_views(tracks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """(user_id, ds, section) of every view of a target section, repeats included, and
+    the columns to ``keep``.
 
     Paths match exactly; the pricing section also needs top-level step 101."""
     path = F.col("path")
@@ -98,7 +99,7 @@ def section_views(tracks: DataFrame) -> DataFrame:
                      & top_level_equals(F.col("event_data"), "step", PRICING_STEP),
                      F.lit("pricing")))
     return (tracks.filter(path.isin(COSTOS_PATH, PRICING_PATH))
-            .select(F.col("usr.user_id").alias("user_id"), "ds", section.alias("section"))
+            .select(F.col("usr.user_id").alias("user_id"), "ds", section.alias("section"), *keep)
             .filter(F.col("user_id").isNotNull() & F.col("section").isNotNull()))
 
 
