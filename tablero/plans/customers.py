@@ -9,6 +9,7 @@ their days.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -184,3 +185,95 @@ def user_retention_job(spark: SparkSession, root: str) -> DataFrame:
 
 def section_behaviour_job(spark: SparkSession, root: str) -> DataFrame:
     return section_behaviour(read_table(spark, root, "page_tracks", ["usr", "tracked_at", "path"]))
+
+
+def customer_profile(payments: DataFrame, nps: DataFrame, tickets: DataFrame, events: DataFrame,
+                     tracks: DataFrame) -> DataFrame:
+    """One row per customer with payments, NPS, support, messages and app use.
+
+    Each table is reduced to a row per customer before they meet.  Payments and tickets
+    count as often as they are stored, messages and days once."""
+    kind = F.col("event_type")
+    shown, opened = kind.isin("shown", "delivered"), kind == "open"
+    # One row per event first, so that no distinct count has to hold a user's events.
+    per_event = (events.filter(shown | opened | (kind == "unsubscribe")).groupBy("user_id", "event_id")
+                 .agg(F.max(shown).alias("shown"), F.max(opened).alias("opened"), F.max(kind == "unsubscribe").alias("left")))
+    parts = [
+        payments.groupBy("user_id").agg(F.count("*").alias("pagos"), F.sum("amount").cast(MONEY).alias("revenue_total"),
+                                        F.max("created_at").alias("ultimo_pago")),
+        nps.groupBy("user_id").agg(F.max_by("score", F.struct("response_date", "response_id")).alias("ultimo_score")),
+        tickets.groupBy("user_id").agg(F.count("*").alias("tickets"),
+                                       F.count_if(F.col("status").isin("open", "pending")).alias("tickets_abiertos")),
+        per_event.groupBy("user_id").agg(F.count_if("shown").alias("mensajes"), F.count_if("opened").alias("aperturas"),
+                                         F.max("left").alias("baja")),
+        events.select("user_id").distinct(),  # those with other events only
+        tracks.select(F.col("usr.user_id").alias("user_id"), "ds").distinct().groupBy("user_id").agg(
+            F.count("ds").alias("dias_activos"))]
+    profile = reduce(lambda a, b: a.join(b, "user_id", "full"), [p.filter("user_id is not null") for p in parts])
+    counts = ["pagos", "tickets", "tickets_abiertos", "mensajes", "aperturas", "dias_activos"]
+    return profile.fillna(0, counts).fillna(False, ["baja"]).select(
+        "user_id", "pagos", "revenue_total", "ultimo_pago", "ultimo_score", "tickets", "tickets_abiertos",
+        "mensajes", "aperturas", "baja", "dias_activos")
+
+
+def customer_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    return customer_profile(
+        read_table(spark, root, "payments", ["user_id", "amount", "created_at"]),
+        read_table(spark, root, "nps_responses", ["user_id", "score", "response_date", "response_id"]),
+        read_table(spark, root, "support_tickets", ["user_id", "status"]),
+        read_table(spark, root, "campaign_events", ["user_id", "event_id", "event_type"]),
+        read_table(spark, root, "page_tracks", ["usr", "ds"]))
+
+
+def revenue_bridge(payments: DataFrame) -> DataFrame:
+    """Each month's change in revenue by payers who are new, regained, lost, paying more,
+    less or the same.
+
+    Every month in which a user pays is put beside their month before it and after it, so
+    a user takes part in the month after their last one too, as lost."""
+    month = F.trunc("created_at", "MM")
+    paid = payments.groupBy("user_id", month.alias("month")).agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("paid"))
+    bounds = paid.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
+    own = Window.partitionBy("user_id").orderBy("month")  # one row for each month of a user
+    rows = paid.select("month", "paid", F.lag("month").over(own).alias("before"), F.lag("paid").over(own).alias("paid_before"),
+                       F.lead("month").over(own).alias("after"))
+    none = F.lit(0).cast(MONEY)
+    next_month = F.add_months("month", 1)
+    stays = F.col("before") == F.add_months("month", -1)
+    group = (F.when(F.col("before").isNull(), "nuevo").when(~stays, "recuperado")
+             .when(F.col("paid") > F.col("paid_before"), "sube").when(F.col("paid") < F.col("paid_before"), "baja").otherwise("igual"))
+    here = F.struct(F.col("month"), group.alias("grupo"), F.when(stays, F.col("paid_before")).otherwise(none).alias("anterior"),
+                    F.col("paid").alias("actual"))
+    gone = F.struct(next_month.alias("month"), F.lit("perdido").alias("grupo"), F.col("paid").alias("anterior"), none.alias("actual"))
+    left = F.col("after").isNull() | (F.col("after") > next_month)
+    moves = rows.select(F.inline(F.when(left, F.array(here, gone)).otherwise(F.array(here))))
+    sums = moves.filter((F.col("month") > F.lit(bounds["first"]).cast("date")) & (F.col("month") <= F.lit(bounds["last"]).cast("date"))).groupBy(
+        month_key(F.col("month")).alias("mes"), "grupo").agg(
+        F.count("*").alias("usuarios"), F.sum("anterior").cast(MONEY).alias("revenue_anterior"),
+        F.sum("actual").cast(MONEY).alias("revenue_actual"))
+    return sums.withColumn("cambio", (F.col("revenue_actual") - F.col("revenue_anterior")).cast(MONEY))
+
+
+def revenue_bridge_job(spark: SparkSession, root: str) -> DataFrame:
+    return revenue_bridge(read_table(spark, root, "payments", ["user_id", "amount", "created_at"]))
+
+
+def message_pressure(events: DataFrame) -> DataFrame:
+    """Per month and number of messages a user got in it: how many users, how many of the
+    messages they opened and how many users unsubscribed."""
+    kind = F.col("event_type")
+    shown, opened, left = kind.isin("shown", "delivered"), kind == "open", kind == "unsubscribe"
+    per_event = (events.filter(F.col("user_id").isNotNull() & (shown | opened | left))
+                 .groupBy(month_key(F.col("ds_dt")).alias("mes"), "user_id", "event_id")
+                 .agg(F.max(shown).alias("shown"), F.max(opened).alias("opened"), F.max(left).alias("left")))
+    per_user = per_event.groupBy("mes", "user_id").agg(
+        F.count_if("shown").alias("mensajes"), F.count_if("opened").alias("opens"), F.max("left").alias("left"))
+    n, users = F.col("mensajes"), F.col("usuarios")
+    return (per_user.filter(n > 0).groupBy("mes", "mensajes")
+            .agg(F.count("*").alias("usuarios"), F.sum("opens").alias("aperturas"), F.count_if("left").alias("bajas"))
+            .select("mes", "mensajes", "usuarios", "aperturas", (100 * F.col("aperturas") / (users * n)).alias("pct_apertura"),
+                    "bajas", (100 * F.col("bajas") / users).alias("pct_bajas")))
+
+
+def message_pressure_job(spark: SparkSession, root: str) -> DataFrame:
+    return message_pressure(read_table(spark, root, "campaign_events", ["user_id", "event_id", "event_type", "ds_dt"]))

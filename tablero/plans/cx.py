@@ -8,7 +8,7 @@ from zero; NPS is the difference of the unrounded shares, rounded once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablero.functions.classify import is_detractor, is_neutral, is_promoter
@@ -145,6 +145,45 @@ def ticket_resolution_quantiles(tickets: DataFrame) -> DataFrame:
     return counts.join(found, same, "left").select("mes", "motivo", "n", "p50_hs", "p90_hs", "max_hs")
 
 
+def support_backlog(tickets: DataFrame) -> DataFrame:
+    """Tickets open at the end of each day per channel, their mean age in hours, and the
+    day's new and resolved ones.
+
+    A ticket is resolved its hours after it was created; without hours it stays open if its
+    status says so, and does not count otherwise.  Tickets are added up by the day they
+    come and the day they go; running sums over days, one row each, give the rest."""
+    hours = F.col("resolution_time_hours")
+    known = hours.isNotNull() & ~F.isnan(hours) & (F.abs(hours) < float("inf"))
+    after = F.round(F.greatest(hours, F.lit(0.0)) * 3_600_000_000).cast("bigint")
+    first, last = tickets.agg(F.min(F.to_date("created_at")), F.max(F.to_date("created_at"))).first()
+    since = F.timestamp_diff("MICROSECOND", F.lit(first).cast("timestamp_ntz"), F.col("created_at")).cast("decimal(38,0)")
+    rows = tickets.filter(known | F.col("status").isin("open", "pending")).select(
+        "channel", since.alias("since"), F.to_date("created_at").alias("created"),
+        F.when(known, F.to_date(F.timestamp_add("MICROSECOND", after, F.col("created_at")))).alias("resolved"))
+    moves = rows.select("channel", F.inline(F.array(
+        F.struct(F.col("created").alias("fecha"), F.lit(1).alias("new"), F.lit(0).alias("done"), F.col("since")),
+        F.struct(F.col("resolved").alias("fecha"), F.lit(0).alias("new"), F.lit(1).alias("done"), (-F.col("since")).alias("since")))))
+    by_day = moves.groupBy(F.col("channel").alias("_channel"), F.col("fecha").alias("_fecha")).agg(
+        F.sum("new").alias("new"), F.sum("done").alias("done"), F.sum("since").alias("since"))
+    days = tickets.select("channel").distinct().withColumn(
+        "fecha", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))))
+    running = Window.partitionBy("channel").orderBy("fecha")
+    zero = F.lit(0)
+    counted = days.join(by_day, F.col("channel").eqNullSafe(F.col("_channel")) & (F.col("fecha") == F.col("_fecha")), "left").select(
+        "fecha", "channel", F.coalesce("new", zero).alias("nuevos"), F.coalesce("done", zero).alias("resueltos"),
+        F.sum(F.coalesce("new", zero) - F.coalesce("done", zero)).over(running).alias("abiertos"),
+        F.sum(F.coalesce("since", zero)).over(running).alias("since"))
+    end = (F.date_diff("fecha", F.lit(first).cast("date")) + 1).cast("double") * 24
+    age = end - F.col("since").cast("double") / 3_600_000_000 / F.col("abiertos")
+    return counted.select("fecha", "channel", "nuevos", "resueltos", "abiertos",
+                          F.when(F.col("abiertos") > 0, age).alias("antiguedad_media_hs"))
+
+
+def support_backlog_job(spark: SparkSession, root: str) -> DataFrame:
+    return support_backlog(read_table(spark, root, "support_tickets",
+                                      ["channel", "status", "created_at", "resolution_time_hours"]))
+
+
 def tickets_by_channel_status(tickets: DataFrame) -> DataFrame:
     """Tickets per month, support channel and status, with the share of the
     month and mean resolution hours (NULL for tickets still open)."""

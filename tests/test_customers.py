@@ -6,7 +6,8 @@ from tablero.plans import customers, expected_sql, report
 from tests.compare import assert_same_rows
 
 
-@pytest.mark.parametrize("name", ["nps_after_support", "nps_comment_terms", "user_retention", "section_behaviour"])
+@pytest.mark.parametrize("name", ["nps_after_support", "nps_comment_terms", "user_retention", "section_behaviour",
+                                  "customer_profile", "revenue_bridge", "message_pressure"])
 def test_whole_matches_sql(spark, duck, root, name):
     assert_same_rows(getattr(customers, f"{name}_job")(spark, root), duck, expected_sql(name))
 

@@ -1,8 +1,10 @@
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tablero.plans import cx, expected_sql
 from tests.compare import assert_same_rows
+from tests.conftest import data_dir
 
 MONTHLY = {
     "nps_monthly": cx.nps_monthly_job,
@@ -66,3 +68,13 @@ def test_mean_hours_are_exact_decimals(spark):
                                  "motivo string, h double")
     found = {r.motivo: r.m for r in rows.groupBy("motivo").agg(cx.mean_hours(F.col("h")).alias("m")).collect()}
     assert found == {"a": 0.7, "b": 0.0, "c": None, "d": 2.3}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_backlog_equals_a_comparison_of_all_tickets_and_days(spark, scale):
+    root = data_dir(scale)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW support_tickets AS SELECT * FROM read_parquet('{root}/support_tickets.parquet')")
+    got = cx.support_backlog_job(spark, root)
+    assert_same_rows(got.withColumn("antiguedad_media_hs", F.round("antiguedad_media_hs", 6)), con,
+                     expected_sql("support_backlog"))
