@@ -71,7 +71,9 @@ class PrefixHashes:
         for start in range(0, self.size, BLOCK):
             codes = np.frombuffer(text[start:start + BLOCK].encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1)
             for which, sums in enumerate(self.sums):
-                up = _mod(powers.low[which][0][:len(codes)] * powers.high[which][0][start >> BLOCK_BITS])
+                up = powers.low[which][0][:len(codes)]
+                if start:
+                    up = _mod(up * powers.high[which][0][start >> BLOCK_BITS])
                 found = np.cumsum(_mod(codes * up)) + np.uint64(sums[start])
                 sums[start + 1:start + 1 + len(codes)] = _mod(found)
 
@@ -83,7 +85,11 @@ class PrefixHashes:
 
     def key(self, start: int, end: int) -> int:
         """Both hashes of one span as one number."""
-        return int(self.span(start, end, 0)) << 31 | int(self.span(start, end, 1))
+        found = 0
+        for sums, low, high in zip(self.sums, self.powers.low, self.powers.high):
+            down = int(low[1][start & (BLOCK - 1)]) * int(high[1][start >> BLOCK_BITS])
+            found = found << 31 | (int(sums[end]) - int(sums[start])) * down % PRIME
+        return found
 
     def common_extension(self, start: int, other: PrefixHashes, there: int) -> int:
         """How many characters agree from ``start`` here and ``there`` in the other."""
@@ -99,9 +105,14 @@ class PrefixHashes:
     def sketch(self) -> np.ndarray:
         """The least span hash of each bin as a number from 1 to 65535; 0 if none."""
         least = np.full(BINS, NONE, np.uint64)
-        for start in range(0, max(1, self.size - SPAN + 1) if self.size else 0, BLOCK):
-            starts = np.arange(start, min(start + BLOCK, max(1, self.size - SPAN + 1)))
-            hashes = self.span(starts, np.minimum(starts + SPAN, self.size))
+        width, sums = min(SPAN, self.size), self.sums[0]
+        low, high = self.powers.low[0][1], self.powers.high[0][1]
+        for start in range(0, self.size - width + 1 if self.size else 0, BLOCK):
+            end = min(start + BLOCK, self.size - width + 1)
+            ahead = _mod(sums[start + width:end + width].astype(np.uint64) + np.uint64(PRIME) - sums[start:end])
+            hashes = _mod(ahead * low[:end - start])
+            if start:
+                hashes = _mod(hashes * high[start >> BLOCK_BITS])
             mixed = np.sort((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32))
             first = np.searchsorted(mixed, np.arange(BINS, dtype=np.uint64) << np.uint64(32 - 6))
             found = mixed[np.minimum(first, len(mixed) - 1)]
