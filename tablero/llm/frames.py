@@ -27,6 +27,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def join_uneven(many: DataFrame, one: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join of ``many`` with ``one``, which has each key once and in ``n`` the number
+    of rows of ``many`` that have it.  Both are read repeatedly, so they should be stored.
+
+    Keys with over a thousandth of all rows, of which there are less than a thousand, are
+    sent to all executors, so that no task gets all rows of a frequent key."""
+    total = one.agg(F.sum("n")).first()[0] or 0
+    frequent = F.broadcast(one.filter(F.col("n") * 1000 > total).drop("n"))
+    rare = one.filter(F.col("n") * 1000 <= total).drop("n")
+    return many.join(frequent, keys).unionByName(many.join(frequent, keys, "left_anti").join(rare, keys))
+
+
 def remainder(key: str, divisor: int) -> Column:
     """``crc32`` of a key written as text, modulo ``divisor``: a fixed split of
     the documents into training and held-out rows."""

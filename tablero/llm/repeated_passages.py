@@ -1,44 +1,44 @@
 """Passages that repeat across documents, found by content-defined chunks.
 
-A gear hash rolls over the bytes of a text and cuts it wherever the last 16
-bytes hash to a given pattern, or to the lowest value of a window.  Cuts depend
-on nearby bytes alone, so text that is inserted or removed elsewhere moves no cut
-inside a passage.  The characters after each cut make a block; blocks are matched
-by digest, and the passages they make up are extended, character by character, as
-far as the other document goes along.
+A gear hash rolls over a text.  A chunk starts where the hash is the lowest of some
+window, and ends at the lowest hash of a short stretch further on.  Both depend on
+nearby text alone, so text that is inserted or removed elsewhere changes no chunk
+inside a passage.  Chunks vary in length, overlap, and are deduplicated by digest.
+Chunks that another document holds too make up passages, whose ends are then moved
+as far as any of the documents with the same chunk goes along.
 """
 
 from __future__ import annotations
 
+import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablero.llm.frames import settle
+from tablero.llm.frames import join_uneven, settle, stored
 from tablero.sources.tables import read_table
 
-# A passage is reported from this many characters on.  One that is longer by WINDOW
-# and the 16 bytes of the hash holds a whole block, so it is always found.
+# Chunks, and so passages, have at least this many characters.  A passage that is longer
+# by WINDOW, SPREAD and the 16 bytes of the hash holds a whole chunk: it is always found.
 MIN_CHARS = 80
 
-# Every stretch of this many bytes has a cut.
+# Every stretch of this many characters has the start of a chunk.
 WINDOW = 64
 
-# No passage goes on for this many characters beyond its outer blocks: there would
-# be another cut, and so another block.
-REACH = WINDOW + 16
+# A chunk ends at one of this many places.
+SPREAD = 32
 
-# One cut in 32 positions on average: five bits of the hash must be zero.  They
-# are the upper bits of a 16-bit sum, which depend on the last 16 bytes only.
-CUT_BITS = 5
+# No passage goes on for this many characters beyond its outer chunks: there would be
+# room for another chunk.
+REACH = WINDOW + SPREAD + 16
 
 PASSAGES = "array<struct<start:int,end:int,other:bigint,later:boolean>>"
-EDGES = "array<struct<run:int,ahead:boolean,at:int,other:bigint,other_at:int,later:boolean>>"
+CONTEXT = ["digest", "ahead", "near"]
 
 
 def gear_table() -> np.ndarray:
@@ -57,44 +57,32 @@ def rolling_hash(data: np.ndarray, gear: np.ndarray) -> np.ndarray:
     return rolled
 
 
-def chunk_ends(data: np.ndarray, gear: np.ndarray) -> np.ndarray:
-    """End positions (exclusive) of the chunks of ``data`` (bytes of UTF-8).
-
-    No cut parts a character."""
-    if not len(data):
-        return np.zeros(0, np.int64)
-    cut = rolling_hash(data, gear) >> np.uint16(16 - CUT_BITS) == 0
-    cut[:-1] &= (data[1:] & 0xC0) != 0x80
-    cut[-1] = True
-    return np.flatnonzero(cut) + 1
-
-
-def block_starts(data: np.ndarray, gear: np.ndarray) -> np.ndarray:
-    """Where blocks of ``data`` start: at its first byte, after each cut, and after
-    the lowest hash of each window, so that no long stretch is without one."""
-    ends = chunk_ends(data, gear)
-    if len(data) > WINDOW:
-        whole = np.ones(len(data), bool)
-        whole[:-1] = (data[1:] & 0xC0) != 0x80
-        rolled = np.where(whole, rolling_hash(data, gear), np.uint16(0xFFFF))
-        lowest = rolled
-        span = 1
+def chunk_bounds(hashes: np.ndarray, chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the chunks of a text, in characters, from the hash up to and
+    including each character.  Neither starts nor ends ever go back."""
+    starts = np.zeros(1, np.int64)
+    if len(hashes) > WINDOW:
+        lowest, span = hashes, 1
         while span < WINDOW:  # lowest of the window that starts at each position
             lowest = np.minimum(lowest[:-span], lowest[span:])
             span *= 2
         # A position is chosen if it is the lowest of any window that holds it.
-        highest = np.concatenate([np.zeros(WINDOW - 1, np.uint16), lowest, np.zeros(WINDOW - 1, np.uint16)])
-        span = 1
+        rim = np.zeros(WINDOW - 1, np.uint16)
+        highest, span = np.concatenate([rim, lowest, rim]), 1
         while span < WINDOW:
             highest = np.maximum(highest[:-span], highest[span:])
             span *= 2
-        ends = np.union1d(ends, np.flatnonzero((rolled == highest) & whole) + 1)
-    return np.r_[0, ends[ends < len(data)]].astype(np.int64)
+        starts = np.r_[0, np.flatnonzero(hashes == highest) + 1]
+    starts = starts[starts + chars <= len(hashes)]
+    padded = np.r_[hashes, np.full(SPREAD - 1, 0xFFFF, np.uint16)]
+    if not len(starts):
+        return starts, starts
+    choices = np.lib.stride_tricks.sliding_window_view(padded, SPREAD)[starts + chars - 1]
+    return starts, starts + chars + choices.argmin(axis=1)
 
 
-def blocks(docs: DataFrame, chars: int) -> DataFrame:
-    """``doc_id``, ``start`` (in characters) and ``digest`` of each block of ``chars``
-    characters, and ``lead``: where the document holds the same block first."""
+def chunks(docs: DataFrame, chars: int) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` (in characters) and ``digest`` of each chunk."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         gear = gear_table()
         for batch in batches:
@@ -103,22 +91,18 @@ def blocks(docs: DataFrame, chars: int) -> DataFrame:
                     continue
                 raw = text.encode()
                 data = np.frombuffer(raw, np.uint8)
-                begins = block_starts(data, gear)
+                hashes = rolling_hash(data, gear)
                 if len(raw) == len(text):
-                    starts = begins[begins + chars <= len(raw)]
-                    begins, ends = starts, starts + chars
+                    starts, ends = chunk_bounds(hashes, chars)
+                    places = zip(starts.tolist(), ends.tolist())
                 else:
-                    places = np.r_[np.flatnonzero((data & 0xC0) != 0x80), len(data)]
-                    starts = np.searchsorted(places, begins)
-                    starts = starts[starts + chars < len(places)]
-                    begins, ends = places[starts], places[starts + chars]
-                digests = [xxhash.xxh64_intdigest(raw[a:b]) for a, b in zip(begins.tolist(), ends.tolist())]
-                first: dict[int, int] = {}
-                lead = [first.setdefault(d, at) for d, at in zip(digests, starts.tolist())]
-                yield pd.DataFrame({"doc_id": doc_id, "start": starts.astype(np.int32),
-                                    "lead": np.array(lead, np.int32),
+                    offsets = np.r_[np.flatnonzero((data & 0xC0) != 0x80), len(data)]
+                    starts, ends = chunk_bounds(hashes[offsets[1:] - 1], chars)
+                    places = zip(offsets[starts].tolist(), offsets[ends].tolist())
+                digests = [xxhash.xxh64_intdigest(raw[a:b]) for a, b in places]
+                yield pd.DataFrame({"doc_id": doc_id, "start": starts.astype(np.int32), "end": ends.astype(np.int32),
                                     "digest": np.array(digests, np.uint64).view(np.int64)})
-    return _known(docs).mapInPandas(_gathered(cut), "doc_id long, start int, lead int, digest long")
+    return _known(docs).mapInPandas(_gathered(cut), "doc_id long, start int, end int, digest long")
 
 
 def _known(docs: DataFrame) -> DataFrame:
@@ -144,91 +128,193 @@ def repeated_passages(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Documents that share a passage with another: ``doc_id``, ``passages``.
 
     Each passage has ``start`` and ``end`` in characters, one ``other`` document
-    that holds its beginning, and ``later``: whether smaller ``doc_id``s
+    (as a rule one that holds its beginning), and ``later``: whether smaller ``doc_id``s
     hold all of it, so that this copy can go.  A passage ends where ``later``
     changes.  Rows with the same id count as one document; rows
     without an id, null and empty texts have no passages."""
-    pieces = blocks(docs, min_chars)
-    shared = (pieces.groupBy("digest")
-              .agg(F.min("doc_id").alias("first"), F.min_by("lead", "doc_id").alias("first_at"),
-                   F.max("doc_id").alias("last"), F.max_by("lead", "doc_id").alias("last_at"))
-              .filter("first <> last"))
-    later = F.col("first") < F.col("doc_id")
-    held = (pieces.join(shared, "digest")
-            .select("doc_id", F.struct(
-                "start", F.when(later, F.col("first")).otherwise(F.col("last")).alias("other"),
-                F.when(later, F.col("first_at")).otherwise(F.col("last_at")).alias("other_at"),
-                later.alias("later")).alias("piece"))
-            .groupBy("doc_id").agg(F.collect_set("piece").alias("pieces")))
-
-    @F.pandas_udf(EDGES)
-    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
-            yield pd.Series([run_edges(pieces, min_chars) for pieces in batch])
+    held = shared_chunks(stored(chunks(docs, min_chars)))
+    near = surroundings(docs, held)
+    edges = join_uneven(near.filter("edge"), common_reach(near), CONTEXT)
+    own, first, last = F.col("doc_id"), F.col("first"), F.col("last")
+    same = F.length("near").alias("length")  # another document may hold just this text
+    edges = edges.select("doc_id", F.struct(
+        "ahead", "at", "later", "run",
+        F.when(first < last, F.struct(same, F.when(first < own, first).otherwise(last).alias("holder")))
+        .otherwise(F.col("any")).alias("any"),
+        F.when(first < own, F.struct(same, first.alias("holder"))).otherwise(F.col("smaller")).alias("smaller")
+    ).alias("edge"))
 
     @F.pandas_udf(PASSAGES)
-    def extended(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def joined(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([extend_runs(edges) for edges in batch])
-    edges = settle(held.select("doc_id", F.explode(joined("pieces")).alias("e")).select("doc_id", "e.*"))
-    near = surroundings(docs, edges.select("doc_id", "at", "ahead").union(
-        edges.select("other", "other_at", "ahead")))
-    theirs = near.select(F.col("doc_id").alias("other"), F.col("at").alias("other_at"), "ahead",
-                         F.col("low").alias("their_low"), F.col("high").alias("their_high"))
-    return (edges.join(near, ["doc_id", "at", "ahead"]).join(theirs, ["other", "other_at", "ahead"])
-            .groupBy("doc_id").agg(F.collect_list(F.struct(
-                "run", "ahead", "at", "other", "later", F.least("low", "their_low").alias("low"),
-                F.greatest("high", "their_high").alias("high"))).alias("edges"))
-            .select("doc_id", extended("edges").alias("passages")))
-
-
-def run_edges(pieces, chars: int) -> list[dict]:
-    """Both edges of each run of overlapping blocks, and where the other document
-    has them.  Blocks that smaller ids hold and the rest make separate runs."""
-    edges: list[dict] = []
-    open_runs: dict[bool, dict] = {}
-    for piece in sorted(pieces, key=lambda p: p["start"]):
-        start, later = int(piece["start"]), bool(piece["later"])
-        end = open_runs.get(later)
-        if end is None or start > end["at"]:
-            run = len(edges) // 2
-            end = open_runs[later] = {"run": run, "ahead": True, "later": later}
-            edges += [{"run": run, "ahead": False, "at": start, "other": int(piece["other"]),
-                       "other_at": int(piece["other_at"]), "later": later}, end]
-        end.update(at=start + chars, other=int(piece["other"]), other_at=int(piece["other_at"]) + chars)
-    return edges
-
-
-def surroundings(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The text next to each place (``doc_id``, ``at``, ``ahead``): what follows it, or
-    what stands before it, read backwards.
-
-    ``low`` and ``high`` are the same unless rows that share an id differ; what both
-    begin with is common to all of them."""
-    @F.pandas_udf("array<struct<at:int,ahead:boolean,near:string>>")
-    def read(texts: pd.Series, places: pd.Series) -> pd.Series:
-        return pd.Series([[{"at": p["at"], "ahead": p["ahead"],
-                            "near": text[p["at"]:p["at"] + REACH] if p["ahead"]
-                            else text[max(p["at"] - REACH, 0):p["at"]][::-1]} for p in asked]
-                          for text, asked in zip(texts, places)])
-    asked = places.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("at", "ahead")).alias("places"))
-    return settle(_known(docs).join(asked, "doc_id").select("doc_id", F.explode(read("text", "places")).alias("n"))
-                  .groupBy("doc_id", "n.at", "n.ahead").agg(F.min("n.near").alias("low"), F.max("n.near").alias("high")))
-
-
-def extend_runs(edges) -> list[dict]:
-    """Passages from the edges of runs, each moved as far as both texts agree."""
-    runs: dict[int, dict] = {}
+            yield pd.Series([join_edges(edges) for edges in batch])
+    return edges.groupBy("doc_id").agg(F.collect_list("edge").alias("edges")).select(
+        "doc_id", joined("edges").alias("passages"))
+
+
+def shared_chunks(pieces: DataFrame) -> DataFrame:
+    """The chunks that several documents hold, and whether this copy is ``later`` than one
+    with a smaller id.  Chunks that overlap make a run, named by its start; later ones and the
+    rest make separate runs.
+
+    ``opens`` and ``closes`` mark the chunks near the ends of a run.  Which chunks a passage has
+    depends on the text around it up to WINDOW characters from its ends, so the document that
+    goes along furthest may lack the outermost chunk, but not all of those marked."""
+    shared = settle(pieces.groupBy("digest").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).filter("first <> last"))
+    held = join_uneven(pieces, shared, ["digest"]).select(
+        "doc_id", "start", "end", "digest", (F.col("first") < F.col("doc_id")).alias("later"))
+    along = Window.partitionBy("doc_id", "later").orderBy("start", "end")
+    before = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    so_far = along.rowsBetween(Window.unboundedPreceding, 0)
+    held = held.withColumn("first_of", F.when(before.isNull() | (F.col("start") > before), F.col("start")))
+    held = held.withColumn("run", F.last("first_of", ignorenulls=True).over(so_far)).drop("first_of")
+    run_end = F.max("end").over(Window.partitionBy("doc_id", "later", "run"))
+    return stored(held.select("*", (F.col("start") < F.col("run") + WINDOW + 16).alias("opens"),
+                              (F.col("end") > run_end - WINDOW - SPREAD).alias("closes")))
+
+
+def surroundings(docs: DataFrame, held: DataFrame) -> DataFrame:
+    """The text beside each chunk that is near the end of a run in any document: what follows
+    it (``ahead``), or what stands before it, read backwards.  ``edge`` tells whether it is
+    near that end of a run in this document."""
+    outer = settle(held.groupBy("digest").agg(F.max("opens").alias("any_opens"), F.max("closes").alias("any_closes"),
+                                              F.count("*").alias("n")).filter("any_opens or any_closes"))
+    asked = join_uneven(held, outer, ["digest"]).groupBy("doc_id").agg(F.collect_list(F.struct(
+        "start", "end", "digest", "later", "run", "opens", "closes", "any_opens", "any_closes")).alias("places"))
+
+    @F.pandas_udf("array<struct<digest:bigint,ahead:boolean,near:string,edge:boolean,at:int,later:boolean,run:int>>")
+    def read(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, places in batches:
+            yield pd.Series([list(_beside(text, asked)) for text, asked in zip(texts, places)])
+    return stored(_known(docs).join(asked, "doc_id").select("doc_id", F.explode(read("text", "places")).alias("n"))
+                  .select("doc_id", "n.*"))
+
+
+def _beside(text: str, places) -> Iterator[dict]:
+    for p in places:
+        about = {"digest": p["digest"], "later": p["later"], "run": p["run"]}
+        if p["any_opens"]:
+            at = p["start"]
+            yield about | {"ahead": False, "at": at, "edge": p["opens"], "near": text[max(at - REACH, 0):at][::-1]}
+        if p["any_closes"]:
+            at = p["end"]
+            yield about | {"ahead": True, "at": at, "edge": p["closes"], "near": text[at:at + REACH]}
+
+
+def common_reach(near: DataFrame) -> DataFrame:
+    """For each different text beside a chunk, how far any other document with that chunk
+    goes along, and which (``any``), and the same of those with a smaller id than its
+    ``first`` holder (``smaller``).
+
+    In sorted order the texts that begin alike are neighbours, so one sweep in each direction
+    finds the longest common beginnings.  The order is cut into even ranges, however many
+    texts stand beside one chunk.  What a range must know of those before and after it
+    is at most one entry for each length, which passes through the driver."""
+    order = ["digest", "ahead", "near"]
+    texts = near.groupBy(order).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                    F.count("*").alias("n"))
+    texts = settle(texts.repartitionByRange(*order).sortWithinPartitions(*order)
+                   .withColumn("part", F.spark_partition_id()))
+
+    def ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(batches) or [pd.DataFrame()])
+        if len(frame):
+            rows = _rows(frame)
+            yield pd.DataFrame({"part": [frame["part"].iloc[0]] * 2, "forward": [True, False], "state": [
+                json.dumps(sweep([r for r in rows if r[0] == rows[-1][0]])[1]),
+                json.dumps(sweep([r for r in reversed(rows) if r[0] == rows[0][0]])[1])]})
+    found = texts.mapInPandas(ends, "part int, forward boolean, state string").collect()
+    forward = carried((r.part, json.loads(r.state)) for r in sorted(found) if r.forward)
+    backward = carried((r.part, json.loads(r.state)) for r in sorted(found, reverse=True) if not r.forward)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(batches) or [pd.DataFrame()])
+        if len(frame):
+            rows, part = _rows(frame), int(frame["part"].iloc[0])
+            both = zip(sweep(rows, forward[part])[0], reversed(sweep(rows[::-1], backward[part])[0]))
+            reach = [[max(a, b) for a, b in zip(*found)] for found in both]
+            for i, name in enumerate(["any", "smaller"]):
+                frame[name] = [{"length": r[i][0], "holder": r[i][1]} for r in reach]
+            yield frame.drop(columns="part")
+    best = "struct<length:int,holder:bigint>"
+    return settle(texts.mapInPandas(compare, "digest long, ahead boolean, near string, first long, last long, n long, "
+                                    f"any {best}, smaller {best}"))
+
+
+def _rows(frame: pd.DataFrame) -> list[tuple]:
+    keys = map(list, zip(frame["digest"].tolist(), frame["ahead"].tolist()))
+    return list(zip(keys, frame["near"].tolist(), frame["first"].tolist(), frame["last"].tolist()))
+
+
+def sweep(rows: Iterable[tuple], state: list | None = None) -> tuple[list[tuple], list]:
+    """How far each of the sorted ``rows`` (key, text, first and last holder) agrees with any
+    earlier one of the same key that another document holds, and with one that a smaller id
+    holds, each with that id (0 and 0 if there is none).  Also the state after the last row, from which a further sweep can go on.
+
+    The state keeps the last key and text, and for each length the smallest and largest id
+    among the rows that share just so much with that text."""
+    key, near, shared = state or [None, "", []]
+    shared = list(shared)
+    found = []
+    for row_key, text, first, last in rows:
+        shared = narrowed(shared, len(os.path.commonprefix([near, text]))) if row_key == key else []
+        found.append((
+            next(((n, low if low != first else high) for n, low, high in reversed(shared) if low != first or high != first),
+                 (0, 0)),
+            next(((n, low) for n, low, _ in reversed(shared) if low < first), (0, 0))))
+        shared.append([len(text), first, last])
+        key, near = row_key, text
+    return found, [key, near, shared]
+
+
+def narrowed(shared: list[list[int]], length: int) -> list[list[int]]:
+    """``shared`` for a text that has only ``length`` characters in common with the last."""
+    kept = [s for s in shared if s[0] < length]
+    rest = shared[len(kept):]
+    return kept + [[length, min(s[1] for s in rest), max(s[2] for s in rest)]] if rest else kept
+
+
+def carried(states: Iterable[tuple[int, list]]) -> dict[int, list | None]:
+    """The state in which the sweep enters each range, from the state each range ends with
+    when swept alone."""
+    entering, before = {}, None
+    for part, (key, near, shared) in states:
+        entering[part] = before
+        if before and before[0] == key:  # so all of this range has that key
+            lengths = {}
+            for n, low, high in shared + narrowed(before[2], len(os.path.commonprefix([before[1], near]))):
+                known = lengths.get(n, (low, high))
+                lengths[n] = min(low, known[0]), max(high, known[1])
+            shared = [[n, *ids] for n, ids in sorted(lengths.items())]
+        before = [key, near, shared]
+    return entering
+
+
+def join_edges(edges) -> list[dict]:
+    """Passages from the outer chunks of runs, each moved as far as another document agrees."""
+    low: dict[tuple, tuple] = {}
+    high: dict[tuple, tuple] = {}
     for edge in edges:
-        run = runs.setdefault(int(edge["run"]), {"later": bool(edge["later"])})
-        reach = len(os.path.commonprefix([edge["low"], edge["high"]]))
-        if edge["ahead"]:
-            run["end"] = int(edge["at"]) + reach
+        for by in ("any", "smaller")[:1 + bool(edge["later"])]:
+            key, reach, holder = (bool(edge["later"]), int(edge["run"]), by), edge[by]["length"], int(edge[by]["holder"])
+            if edge["ahead"]:
+                high[key] = max(high.get(key, (0, 0)), (int(edge["at"] + reach), holder))
+            else:
+                low[key] = min(low.get(key, (edge["at"], holder)), (int(edge["at"] - reach), holder))
+    removable, runs = [], []
+    for later, run, by in sorted(low):
+        (start, holder), (end, last_holder) = low[later, run, by], high[later, run, by]
+        passage = {"start": start, "end": end, "other": holder, "later": by == "smaller"}
+        if by == "smaller":
+            removable.append(passage)
+        elif later:  # what only larger ids hold lies before and behind
+            runs += [passage | {"end": low[later, run, "smaller"][0]},
+                     passage | {"start": high[later, run, "smaller"][0], "other": last_holder}]
         else:
-            run |= {"start": int(edge["at"]) - reach, "other": int(edge["other"])}
-    removable = _merged([r for r in runs.values() if r["later"]])
-    rest = []
-    for run in _merged([r for r in runs.values() if not r["later"]]):
+            runs.append(passage)
+    removable, rest = _merged(removable), []
+    for run in runs:
         at = run["start"]
         for gone in removable:  # what smaller ids hold is told once
             if gone["end"] > at and gone["start"] < run["end"]:
@@ -237,7 +323,7 @@ def extend_runs(edges) -> list[dict]:
                 at = gone["end"]
         if at < run["end"]:
             rest.append(run | {"start": at})
-    return sorted(removable + rest, key=lambda p: p["start"])
+    return sorted(removable + _merged(rest), key=lambda p: p["start"])
 
 
 def _merged(runs: list[dict]) -> list[dict]:
